@@ -1,0 +1,29 @@
+"""Projections between the jobs' records."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+PRODUCT_FIELDS = ["userId", "productName", "object", "platform", "timestamp"]
+ALERT_FIELDS = ["userId", "triggerName", "timestamp"]
+
+
+def project_products(clicks: DataFrame, keep=("partition", "offset")) -> DataFrame:
+    """The five product fields of each click, text unchanged."""
+    return clicks.select(*keep, *PRODUCT_FIELDS)
+
+
+def attach_topic(clicks: DataFrame, keep=("partition", "offset")) -> DataFrame:
+    """Carry each click's own destination beside its product payload, unchecked."""
+    return clicks.select(*keep, F.col("productTopic").alias("topic"), *PRODUCT_FIELDS)
+
+
+def project_alert_state(starts: DataFrame, keep=("partition", "offset")) -> DataFrame:
+    """The pending-alert state record (current version) of each START."""
+    return starts.select(*keep, *ALERT_FIELDS, F.lit(None).cast("string").alias("newField"))
+
+
+def project_alerts(states: DataFrame) -> DataFrame:
+    """Alert rows from pending-alert states: user, trigger name, timestamp, due time."""
+    return states.select(*ALERT_FIELDS, "due_at")
