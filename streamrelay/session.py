@@ -6,14 +6,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the stateful streaming operators rely on.
-STREAMING_CONF = {
-    # transformWithState keeps its state in RocksDB.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    # Avro-encoded state lets a state record gain or lose fields across restarts.
-    "spark.sql.streaming.stateStore.encodingFormat": "avro",
-}
+# transformWithState keeps its state in RocksDB.
+STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -37,9 +31,16 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def apply_streaming_conf(spark: SparkSession) -> None:
-    """Set the state store settings the stateful streams need, unless already set."""
-    for key, value in STREAMING_CONF.items():
-        current = spark.conf.get(key, None)
-        if current != value:
-            spark.conf.set(key, value)
+def apply_streaming_conf(spark: SparkSession, encoding: str | None = None) -> None:
+    """Set the state store the stateful streams need, before a query starts.
+
+    ``encoding="avro"`` stores state rows as Avro, which lets a state record
+    gain or lose fields across restarts; it must be chosen before the first
+    checkpoint of a query and kept for its life. Operators that do not
+    support Avro (such as ``dropDuplicatesWithinWatermark``) need the default
+    ``unsaferow``.
+    """
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != STATE_PROVIDER:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_PROVIDER)
+    if encoding is not None:
+        spark.conf.set("spark.sql.streaming.stateStore.encodingFormat", encoding)

@@ -31,7 +31,6 @@ def spark():
         .config("spark.driver.memory", "4g")
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-        .config("spark.sql.streaming.stateStore.encodingFormat", "avro")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
