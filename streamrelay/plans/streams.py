@@ -36,12 +36,14 @@ def _read(spark: SparkSession, path: str, schema, partition_by: str | None = Non
     return reader.parquet(path).select(*schema.fieldNames())
 
 
-def _products(spark: SparkSession, tables_dir: str, name: str, segments=()) -> DataFrame:
+def _products(spark: SparkSession, tables_dir: str, name: str, segments=(),
+              time_mode: str = "EventTime") -> DataFrame:
     run = new_run_dir(spark, name)
     feed = ReplayFeed(spark, inputs.click_records(spark, tables_dir), run, CHUNKS)
     out = f"{run}/products"
-    replay(spark, feed, lambda s, _: pipelines.click_products_stream(s), out, f"{run}/checkpoint",
-           partition_by=["topic"], segments=segments, tail=TAIL)
+    replay(spark, feed, lambda s, _: pipelines.click_products_stream(s, time_mode=time_mode), out,
+           f"{run}/checkpoint", partition_by=["topic"], segments=segments, tail=TAIL,
+           wall_clock=time_mode == "ProcessingTime")
     return _read(spark, out, pipelines.PRODUCT_SCHEMA, "topic")
 
 
@@ -66,18 +68,18 @@ def dedup_ttl_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _alerts(spark: SparkSession, tables_dir: str, name: str, wait_ms: int = config.ALERT_WAIT_MS,
-            segments=(), versions=(1,)) -> DataFrame:
+            segments=(), versions=(1,), time_mode: str = "EventTime") -> DataFrame:
     run = new_run_dir(spark, name)
     feed = ReplayFeed(spark, inputs.trigger_records(spark, tables_dir), run, CHUNKS)
     out = f"{run}/alerts"
 
     def build(stream: DataFrame, segment: int) -> DataFrame:
         version = versions[min(segment, len(versions) - 1)]
-        return pipelines.alerts_stream(stream, wait_ms, state_version=version)
+        return pipelines.alerts_stream(stream, wait_ms, state_version=version, time_mode=time_mode)
 
     # Avro state lets the pending-alert record change version across restarts.
     replay(spark, feed, build, out, f"{run}/checkpoint", segments=segments, tail=TAIL,
-           state_encoding="avro")
+           state_encoding="avro", wall_clock=time_mode == "ProcessingTime")
     return _read(spark, out, pipelines.ALERT_OUTPUT)
 
 
@@ -96,7 +98,59 @@ def timeout_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _alerts(spark, tables_dir, "timeout-stream", wait_ms=LONG_WAIT_MS)
 
 
+def click_to_product_live(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The click job on the wall clock, as deployed live: the TTL counts from processing time.
+
+    A replay runs in minutes, so every repeat of a key falls inside the
+    seven-day TTL and only each key's first APP click is routed.
+    """
+    return _products(spark, tables_dir, "click-live", time_mode="ProcessingTime")
+
+
+def trigger_to_alert_live(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alert job on the wall clock: a START is due ten minutes after it is processed.
+
+    Timers follow the wall clock, so the alerts are those whose ten minutes
+    pass while the replay runs; pending timers do not fire when the input ends.
+    """
+    return _alerts(spark, tables_dir, "alert-live", time_mode="ProcessingTime")
+
+
 def resume_evolved_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The alert stream restarted with its pending-state record at version 2, then back at 1."""
     return _alerts(spark, tables_dir, "alert-evolve", segments=[CHUNKS // 3, 2 * CHUNKS // 3],
                    versions=(1, 2, 1))
+
+
+def click_job_on_kafka(spark: SparkSession, bootstrap: str, checkpoint: str,
+                       starting_offsets: str = "earliest", live: bool = False):
+    """Start the click job from the click topic to per-row product topics.
+
+    ``live`` runs the dedup TTL on the processing-time clock, as a live
+    deployment does; otherwise the record time drives it, as in a replay.
+    Returns the running query.
+    """
+    from streamrelay.sinks import encode
+    from streamrelay.sinks import kafka as kafka_sink
+    from streamrelay.sources.kafka import read_topic
+    from streamrelay.session import apply_streaming_conf
+
+    apply_streaming_conf(spark, "unsaferow")
+    records = read_topic(spark, bootstrap, config.CLICK_TOPIC, starting_offsets)
+    products = pipelines.click_products_stream(records, time_mode="ProcessingTime" if live else "EventTime")
+    return kafka_sink.write_routed(encode.encode_products(products, keep=("topic",)), bootstrap, checkpoint)
+
+
+def alert_job_on_kafka(spark: SparkSession, bootstrap: str, checkpoint: str,
+                       starting_offsets: str = "earliest", live: bool = False):
+    """Start the alert job from the trigger topic to the alert topic; returns the query."""
+    from streamrelay.sinks import encode
+    from streamrelay.sinks import kafka as kafka_sink
+    from streamrelay.sources.kafka import read_topic
+    from streamrelay.session import apply_streaming_conf
+
+    apply_streaming_conf(spark, "avro")
+    records = read_topic(spark, bootstrap, config.TRIGGER_TOPIC, starting_offsets)
+    alerts = pipelines.alerts_stream(records, time_mode="ProcessingTime" if live else "EventTime")
+    encoded = encode.encode_alerts(alerts, keep=())
+    return kafka_sink.write_fixed(encoded, bootstrap, config.ALERT_TOPIC, checkpoint)

@@ -69,7 +69,8 @@ def dedup_app_stream(tagged: DataFrame, ttl_ms: int = config.DEDUP_TTL_MS,
         F.col("timestamp").isNull().alias("ts_missing"),
         F.coalesce(F.col("timestamp"), F.lit(0)).alias("ts_key"),
     )
-    processor = TtlDedupProcessor(ttl_ms, APP_OUTPUT.fieldNames(), ["timestamp", "partition", "offset"])
+    clock = "arrival" if time_mode == "EventTime" else "processing"
+    processor = TtlDedupProcessor(ttl_ms, APP_OUTPUT.fieldNames(), ["timestamp", "partition", "offset"], clock)
     # State keys must be non-null: a null payload timestamp is its own key via ts_missing.
     return app.groupBy("userId", "ts_missing", "ts_key").transformWithStateInPandas(
         processor, APP_OUTPUT, "Append", time_mode
@@ -118,7 +119,8 @@ def alerts_stream(records: DataFrame, wait_ms: int = config.ALERT_WAIT_MS, state
         "userId", "triggerName", "partition", "offset", "status", "timestamp",
         epoch_us(F.col("arrival_ts")).alias("t_us"),
     )
-    processor = TimeoutAlertProcessor(wait_ms, state_version)
+    clock = "arrival" if time_mode == "EventTime" else "processing"
+    processor = TimeoutAlertProcessor(wait_ms, state_version, clock)
     grouped = valid.groupBy("userId", "triggerName")
     init = initial.groupBy("userId", "triggerName") if initial is not None else None
     return grouped.transformWithStateInPandas(processor, ALERT_OUTPUT, "Append", time_mode, init)

@@ -62,10 +62,14 @@ class TtlDedupProcessor(StatefulProcessor):
     State per key: the arrival of the last emitted row. A timer at that
     arrival plus ``ttl`` removes the state once it can no longer block a row.
     Seeds given as initial state (``at_us``) count as earlier emissions.
+    ``clock`` is ``arrival`` (record time, for replays and backfills) or
+    ``processing`` (the wall clock of a live deployment).
     """
 
-    def __init__(self, ttl_ms: int, output_columns: list[str], integer_columns: list[str] = ()):
+    def __init__(self, ttl_ms: int, output_columns: list[str], integer_columns: list[str] = (),
+                 clock: str = "arrival"):
         self.ttl_us = int(ttl_ms) * 1000
+        self.clock = clock
         self.output_columns = list(output_columns)
         # Nullable integer columns arrive as floats in pandas; they leave as Int64.
         self.integer_columns = list(integer_columns)
@@ -88,7 +92,10 @@ class TtlDedupProcessor(StatefulProcessor):
         start = None if stored is None else int(stored[0])
         last = start
         keep = []
-        for i, t in enumerate(pdf["t_us"].tolist()):
+        times = pdf["t_us"].tolist()
+        if self.clock == "processing":
+            times = [timerValues.getCurrentProcessingTimeInMs() * 1000] * len(times)
+        for i, t in enumerate(times):
             if last is None or t >= last + self.ttl_us:
                 last = int(t)
                 keep.append(i)
@@ -125,12 +132,14 @@ class TimeoutAlertProcessor(StatefulProcessor):
     and the last record applied (to skip copies of a record). A timer at the
     due time fires the alert when no row of the key comes first; a row at or
     after the due time first fires the pending alert and is then applied.
+    ``clock`` is ``arrival`` or ``processing``, as for :class:`TtlDedupProcessor`.
     """
 
     ALERT_COLUMNS = ["userId", "triggerName", "timestamp", "due_at"]
 
-    def __init__(self, wait_ms: int, state_version: int = 1):
+    def __init__(self, wait_ms: int, state_version: int = 1, clock: str = "arrival"):
         self.wait_us = int(wait_ms) * 1000
+        self.clock = clock
         self.pending_schema = PENDING_BY_VERSION[state_version]
 
     def init(self, handle: StatefulProcessorHandle) -> None:
@@ -166,12 +175,14 @@ class TimeoutAlertProcessor(StatefulProcessor):
         seen = self.seen.get() if self.seen.exists() else None
         last_seen = None if seen is None else (int(seen[0]), int(seen[1]), int(seen[2]))
         alerts = []
+        now_us = timerValues.getCurrentProcessingTimeInMs() * 1000
         for row in pdf.itertuples(index=False):
             here = (int(row.t_us), int(row.partition), int(row.offset))
             if last_seen is not None and here <= last_seen:
                 continue
             last_seen = here
-            if pending is not None and due <= here[0]:
+            now = here[0] if self.clock == "arrival" else now_us
+            if pending is not None and due <= now:
                 alerts.append(self._alert(pending, due))
                 self._clear(due)
                 pending, due = None, None
@@ -181,7 +192,7 @@ class TimeoutAlertProcessor(StatefulProcessor):
             if row.status == "START":
                 ts = None if pd.isna(row.timestamp) else int(row.timestamp)
                 record = (key[0], key[1], ts) + ((None,) if len(self.pending_schema) == 4 else ())
-                due = here[0] + self.wait_us
+                due = now + self.wait_us
                 self.pending.update(record)
                 self.due.update((due,))
                 self.handle.registerTimer(_ceil_ms(due))

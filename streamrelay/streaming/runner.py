@@ -9,6 +9,8 @@ checkpoint neither loses nor repeats output.
 from __future__ import annotations
 
 import datetime as dt
+import re
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,14 +24,14 @@ BATCH_TIMEOUT_S = 600
 
 
 def start_query(stream: DataFrame, out_dir: str, checkpoint: str,
-                partition_by: Sequence[str] = ()) -> StreamingQuery:
+                partition_by: Sequence[str] = (), interval: str = "0 seconds") -> StreamingQuery:
     """Append a stream to a Parquet file sink with its own checkpoint."""
     writer = (
         stream.writeStream.format("parquet")
         .option("path", out_dir)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
-        .trigger(processingTime="0 seconds")
+        .trigger(processingTime=interval)
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -42,10 +44,36 @@ def _drain(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def _source_offset(progress) -> int:
+    """The file source's log offset a progress report ends at (-1 when none)."""
+    if not progress or not progress.get("sources"):
+        return -1
+    found = re.search(r"logOffset\D*(\d+)", str(progress["sources"][0].get("endOffset")))
+    return int(found.group(1)) if found else -1
+
+
+def _drain_clocked(query: StreamingQuery, before: int) -> int:
+    """Wait until a micro-batch has committed source files beyond offset ``before``.
+
+    A query with wall-clock timers runs micro-batches without new data to
+    fire them, so it is never idle; instead the file source's log offset
+    shows that the newly staged files were taken.
+    """
+    deadline = time.time() + BATCH_TIMEOUT_S
+    while time.time() < deadline:
+        if query.exception() is not None:
+            raise query.exception()
+        done = max([_source_offset(p) for p in query.recentProgress] + [-1])
+        if done > before:
+            return done
+        time.sleep(0.2)
+    raise TimeoutError("micro-batch did not finish in time")
+
+
 def replay(spark: SparkSession, feed: ReplayFeed, build: Callable[[DataFrame, int], DataFrame],
            out_dir: str, checkpoint: str, partition_by: Sequence[str] = (),
            segments: Sequence[int] = (), tail: dt.timedelta | None = None,
-           state_encoding: str = "unsaferow") -> None:
+           state_encoding: str = "unsaferow", wall_clock: bool = False) -> None:
     """Replay every chunk of ``feed`` through the query ``build`` makes, then stop.
 
     ``build(stream, segment)`` returns the streaming result; ``segments``
@@ -53,24 +81,38 @@ def replay(spark: SparkSession, feed: ReplayFeed, build: Callable[[DataFrame, in
     from the same checkpoint (the segment number lets a restart change the
     query, e.g. its state schema). ``tail`` stages two tick records that far
     past the last record, so that event-time timers all run out.
-    ``state_encoding`` is the state store row format for the whole run.
+    ``state_encoding`` is the state store row format for the whole run;
+    ``wall_clock`` marks a query whose timers follow processing time.
     """
     apply_streaming_conf(spark, state_encoding)
     stops = sorted(set(segments))
     segment = 0
-    query = start_query(build(feed.stream(), segment), out_dir, checkpoint, partition_by)
+    interval = "1 second" if wall_clock else "0 seconds"
+    offset = -1
+
+    def start(seg: int) -> StreamingQuery:
+        return start_query(build(feed.stream(), seg), out_dir, checkpoint, partition_by, interval)
+
+    def drain(q: StreamingQuery) -> None:
+        nonlocal offset
+        if wall_clock:
+            offset = _drain_clocked(q, offset)
+        else:
+            _drain(q)
+
+    query = start(segment)
     try:
         while feed.stage_next():
-            _drain(query)
+            drain(query)
             if stops and feed.staged == stops[0]:
                 stops.pop(0)
                 query.stop()
                 segment += 1
-                query = start_query(build(feed.stream(), segment), out_dir, checkpoint, partition_by)
+                query = start(segment)
         if tail is not None:
             feed.finish(tail, 0)
-            _drain(query)
+            drain(query)
             feed.finish(tail, 1)
-            _drain(query)
+            drain(query)
     finally:
         query.stop()
