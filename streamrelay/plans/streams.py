@@ -20,7 +20,7 @@ from streamrelay.streaming.replay import ReplayFeed
 from streamrelay.streaming.runner import replay
 
 # Chunks the replay cuts a table into (one or more micro-batches each).
-CHUNKS = 6
+CHUNKS = 4
 
 # Ticks after the last record: far enough for every timer to run out.
 TAIL = dt.timedelta(days=30)

@@ -39,9 +39,23 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Read a landed topic table with the fixed record schema.
 
     Columns outside the schema are not read; a column of another type fails
-    the read instead of being coerced silently.
+    the read instead of being coerced silently. See :func:`spread`.
     """
-    return spark.read.schema(RECORD_SCHEMA).parquet(path)
+    return spread(spark, spark.read.schema(RECORD_SCHEMA).parquet(path))
+
+
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Give a scan that arrives in fewer splits than the cluster has cores a round-robin spread.
+
+    Decoding record values is the heaviest per-row work of the jobs. A large
+    table arrives in many splits and is decoded in parallel as it is read; a
+    table stored as a few large row groups would otherwise be decoded by a
+    few tasks. Filters and column pruning still reach the scan below the spread.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def with_arrival(records: DataFrame) -> DataFrame:

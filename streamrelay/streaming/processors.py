@@ -27,8 +27,9 @@ from pyspark.sql.streaming.stateful_processor import (
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 LAST_EMITTED = StructType([StructField("at_us", LongType())])
-DUE = StructType([StructField("due_us", LongType())])
-SEEN = StructType([
+# Due time of the pending alert (null when idle) and the last record applied.
+PROGRESS = StructType([
+    StructField("due_us", LongType()),
     StructField("t", LongType()),
     StructField("partition", IntegerType()),
     StructField("offset", LongType()),
@@ -88,7 +89,7 @@ class TtlDedupProcessor(StatefulProcessor):
         pdf = _sorted(rows)
         if pdf.empty:
             return
-        stored = self.last.get() if self.last.exists() else None
+        stored = self.last.get()
         start = None if stored is None else int(stored[0])
         last = start
         keep = []
@@ -108,15 +109,14 @@ class TtlDedupProcessor(StatefulProcessor):
 
     def handleExpiredTimer(self, key, timerValues: TimerValues,
                            expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
-        if self.last.exists():
-            at = int(self.last.get()[0])
-            if at + self.ttl_us <= expiredTimerInfo.getExpiryTimeInMs() * 1000:
-                self.last.clear()
+        stored = self.last.get()
+        if stored is not None and int(stored[0]) + self.ttl_us <= expiredTimerInfo.getExpiryTimeInMs() * 1000:
+            self.last.clear()
         return iter([])
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues: TimerValues) -> None:
         at = int(initialState["at_us"].max())
-        stored = self.last.get() if self.last.exists() else None
+        stored = self.last.get()
         old = None if stored is None else int(stored[0])
         if old is None or at > old:
             self._set_last(old, at)
@@ -145,8 +145,7 @@ class TimeoutAlertProcessor(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.pending = handle.getValueState("pending", self.pending_schema)
-        self.due = handle.getValueState("due", DUE)
-        self.seen = handle.getValueState("seen", SEEN)
+        self.progress = handle.getValueState("progress", PROGRESS)
 
     def _alert(self, record, due_us: int) -> dict:
         return {
@@ -156,24 +155,24 @@ class TimeoutAlertProcessor(StatefulProcessor):
             "due_at": pd.Timestamp(int(due_us), unit="us", tz="UTC"),
         }
 
-    def _clear(self, due_us: int) -> None:
-        self.handle.deleteTimer(_ceil_ms(due_us))
-        self.pending.clear()
-        self.due.clear()
-
     def _frame(self, alerts: list[dict]) -> pd.DataFrame:
         pdf = pd.DataFrame(alerts, columns=self.ALERT_COLUMNS)
         pdf["timestamp"] = pdf["timestamp"].astype("Int64")
         return pdf
 
+    def _record(self, key, timestamp) -> tuple:
+        extra = (None,) * (len(self.pending_schema) - 3)
+        return (key[0], key[1], timestamp) + extra
+
     def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
         pdf = _sorted(rows)
         if pdf.empty:
             return
-        pending = self.pending.get() if self.pending.exists() else None
-        due = int(self.due.get()[0]) if self.due.exists() else None
-        seen = self.seen.get() if self.seen.exists() else None
-        last_seen = None if seen is None else (int(seen[0]), int(seen[1]), int(seen[2]))
+        progress = self.progress.get()
+        due = None if progress is None or progress[0] is None else int(progress[0])
+        pending = self.pending.get() if due is not None else None
+        last_seen = None if progress is None else (int(progress[1]), int(progress[2]), int(progress[3]))
+        first_due = due
         alerts = []
         now_us = timerValues.getCurrentProcessingTimeInMs() * 1000
         for row in pdf.itertuples(index=False):
@@ -184,41 +183,46 @@ class TimeoutAlertProcessor(StatefulProcessor):
             now = here[0] if self.clock == "arrival" else now_us
             if pending is not None and due <= now:
                 alerts.append(self._alert(pending, due))
-                self._clear(due)
-                pending, due = None, None
-            if pending is not None:
-                self._clear(due)
-                pending, due = None, None
+            # Any valid row ends the pending alert: it fired above, or is cancelled or replaced.
+            pending, due = None, None
             if row.status == "START":
                 ts = None if pd.isna(row.timestamp) else int(row.timestamp)
-                record = (key[0], key[1], ts) + ((None,) if len(self.pending_schema) == 4 else ())
-                due = now + self.wait_us
-                self.pending.update(record)
-                self.due.update((due,))
+                pending = self._record(key, ts)
+                due = here[0] + self.wait_us if self.clock == "arrival" else now_us + self.wait_us
+        if last_seen is None:
+            return
+        if due != first_due:
+            if first_due is not None:
+                self.handle.deleteTimer(_ceil_ms(first_due))
+            if due is not None:
                 self.handle.registerTimer(_ceil_ms(due))
-                pending = record
-        if last_seen is not None:
-            self.seen.update(last_seen)
+        if pending is not None:
+            self.pending.update(pending)
+        elif first_due is not None:
+            self.pending.clear()
+        self.progress.update((due,) + last_seen)
         if alerts:
             yield self._frame(alerts)
 
     def handleExpiredTimer(self, key, timerValues: TimerValues,
                            expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
-        if self.pending.exists() and self.due.exists():
-            due = int(self.due.get()[0])
-            if _ceil_ms(due) <= expiredTimerInfo.getExpiryTimeInMs():
-                record = self.pending.get()
-                self.pending.clear()
-                self.due.clear()
+        progress = self.progress.get()
+        if progress is None or progress[0] is None:
+            return
+        due = int(progress[0])
+        if _ceil_ms(due) <= expiredTimerInfo.getExpiryTimeInMs():
+            record = self.pending.get()
+            self.pending.clear()
+            self.progress.update((None,) + tuple(progress[1:]))
+            if record is not None:
                 yield self._frame([self._alert(record, due)])
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues: TimerValues) -> None:
         row = initialState.iloc[-1]
         ts = None if pd.isna(row["timestamp"]) else int(row["timestamp"])
-        record = (key[0], key[1], ts) + ((None,) if len(self.pending_schema) == 4 else ())
         due = int(row["due_us"])
-        self.pending.update(record)
-        self.due.update((due,))
+        self.pending.update(self._record(key, ts))
+        self.progress.update((due, -(2**62), -1, -1))
         self.handle.registerTimer(_ceil_ms(due))
 
     def close(self) -> None:

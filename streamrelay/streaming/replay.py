@@ -1,11 +1,11 @@
 """Replay a landed topic table as a file stream, in arrival order.
 
 The table is cut into chunks along ``record_ts`` (rows of one instant stay
-in one chunk) and each chunk is staged into the stream's source folder only
-when the previous one has been processed, so the stream sees records in
-order of ``(arrival, partition, offset)`` whatever the micro-batch sizes.
-Chunks are written to a staging folder first and then renamed into place,
-so a running query never lists a half-written chunk.
+in one chunk), written once to a staging folder partitioned by chunk, and
+each chunk is moved into the stream's source folder only when the previous
+one has been processed, so the stream sees records in order of
+``(arrival, partition, offset)`` whatever the micro-batch sizes. A move is a
+rename, so a running query never lists a half-written chunk.
 
 After the last chunk, :meth:`ReplayFeed.finish` stages two tick records
 (null value, so they decode to nothing) dated after every due time: they
@@ -39,6 +39,11 @@ def _mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
 def _rename(spark: SparkSession, src: str, dst: str) -> None:
     """Move a folder with the Hadoop file system of the path (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
@@ -66,10 +71,16 @@ class ReplayFeed:
         chunk = F.lit(0)
         for c in cuts:
             chunk = chunk + F.when(t > F.lit(c), 1).otherwise(0)
-        self.records = records.select(*RECORD_SCHEMA.fieldNames()).withColumn("chunk", chunk.cast("int"))
         self.chunks = len(cuts) + 1
         self.staged = 0
         _mkdirs(spark, self.source_dir)
+        # All chunks are cut in one pass and parked in the staging folder.
+        (
+            records.select(*RECORD_SCHEMA.fieldNames())
+            .withColumn("chunk", chunk.cast("int"))
+            .write.partitionBy("chunk")
+            .parquet(self.staging_dir)
+        )
         bounds = records.agg(F.max("record_ts").alias("hi"), F.first("topic").alias("topic")).first()
         self._last_ts = bounds["hi"]
         self._topic = bounds["topic"]
@@ -83,23 +94,25 @@ class ReplayFeed:
             .drop("chunk")
         )
 
-    def _stage(self, df: DataFrame, index: int) -> None:
-        tmp = f"{self.staging_dir}/chunk={index}"
-        df.drop("chunk").write.mode("overwrite").parquet(tmp)
-        _rename(self.spark, tmp, f"{self.source_dir}/chunk={index}")
+    def _move(self, index: int) -> None:
+        _rename(self.spark, f"{self.staging_dir}/chunk={index}", f"{self.source_dir}/chunk={index}")
 
     def stage_next(self) -> bool:
-        """Stage the next chunk; False when every chunk is staged."""
-        if self.staged >= self.chunks:
-            return False
-        self._stage(self.records.where(F.col("chunk") == self.staged), self.staged)
-        self.staged += 1
-        return True
+        """Stage the next non-empty chunk; False when every chunk is staged."""
+        while self.staged < self.chunks:
+            index = self.staged
+            self.staged += 1
+            if _exists(self.spark, f"{self.staging_dir}/chunk={index}"):
+                self._move(index)
+                return True
+        return False
 
     def finish(self, after: dt.timedelta, index: int) -> None:
         """Stage a tick record dated ``after`` past the last record (one call per tick)."""
         tick_ts = self._last_ts + after
+        chunk = self.chunks + index
         tick = self.spark.createDataFrame(
-            [(self._topic, -1, -1 - index, tick_ts, None, None, self.chunks + index)], SOURCE_SCHEMA
+            [(self._topic, -1, -1 - index, tick_ts, None, None)], RECORD_SCHEMA
         )
-        self._stage(tick, self.chunks + index)
+        tick.coalesce(1).write.parquet(f"{self.staging_dir}/chunk={chunk}")
+        self._move(chunk)

@@ -85,6 +85,12 @@ def replay(spark: SparkSession, feed: ReplayFeed, build: Callable[[DataFrame, in
     ``wall_clock`` marks a query whose timers follow processing time.
     """
     apply_streaming_conf(spark, state_encoding)
+    # On the record clock, timers that fall due are fired by the next batch
+    # with data (the closing ticks give the last ones a batch), so batches
+    # without data only add overhead. Wall-clock timers need them.
+    no_data_key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    no_data_before = spark.conf.get(no_data_key, "true")
+    spark.conf.set(no_data_key, "true" if wall_clock else "false")
     stops = sorted(set(segments))
     segment = 0
     interval = "1 second" if wall_clock else "0 seconds"
@@ -116,3 +122,4 @@ def replay(spark: SparkSession, feed: ReplayFeed, build: Callable[[DataFrame, in
             drain(query)
     finally:
         query.stop()
+        spark.conf.set(no_data_key, no_data_before)
