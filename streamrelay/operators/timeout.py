@@ -13,11 +13,13 @@ State machine per key ``(userId, triggerName)``, rows in order of
 A row arriving exactly at the due time comes too late: the timer fires first.
 
 Batch form: the machine only ever looks one valid row ahead, so a START's
-fate is decided by ``lead`` over the key's rows: it fires when the next row
-is absent or arrives at or after the due time (and the due time has passed
-``as_of``, when a cut-off is given). One shuffle on the key, no Python.
-Saved pending alerts enter as START-like rows ordered ahead of the key's rows,
-due at their saved timer instead of arrival + wait.
+fate is decided by the next row of its key: it fires when that row is absent
+or arrives at or after the due time (and the due time has passed ``as_of``,
+when a cut-off is given). The next row is found with ``lead`` over bounded
+time slices of the key (see :func:`_starts_with_next`): one shuffle, no
+Python, and no task holds more than one slice of one key.
+Saved pending alerts are decided by the first row of their key, due at their
+saved timer instead of arrival + wait.
 """
 
 from __future__ import annotations
@@ -32,9 +34,73 @@ from streamrelay.functions.timecols import epoch_us, us_to_ts
 
 KEYS = ("userId", "triggerName")
 
+# Narrowest time slice a key's rows are ordered in (one task per key and slice).
+SLICE_US = 3_600 * 1_000_000
+
+
+def _slice_width(wait_us: int, slice_us: int | None) -> int:
+    """Slices are at least four waits wide, so copies into the previous slice stay few."""
+    return max(int(slice_us or SLICE_US), 4 * wait_us)
+
+
+def _starts_with_next(rows: DataFrame, keys: list[str], wait_us: int, slice_us: int) -> DataFrame:
+    """Each START with the arrival and status of the next distinct row of its key, when that
+    row arrives within one wait; otherwise the next row is left null.
+
+    A key may hold a large share of all rows, so its rows are not put in one
+    window: they are ordered within (key, time slice), which bounds a task
+    by the rows of one key in one slice. Only a row less than one wait after
+    a START can decide it, and slices are at least one wait wide, so such a
+    row lies in the START's slice or early in the next one: every row within
+    one wait of its slice's start is also copied into the previous slice.
+    Copies of a record (equal arrival, partition and offset) sit next to
+    each other; all but the first are dropped.
+    """
+    into = F.pmod(F.col("_t"), F.lit(slice_us))
+    slice_ = ((F.col("_t") - into) / F.lit(slice_us)).cast("bigint")
+    early = into < F.lit(wait_us)
+    placed = rows.select(
+        "*",
+        F.explode(
+            F.when(early, F.array(F.struct(slice_.alias("s"), F.lit(False).alias("look")),
+                                  F.struct((slice_ - 1).alias("s"), F.lit(True).alias("look"))))
+            .otherwise(F.array(F.struct(slice_.alias("s"), F.lit(False).alias("look"))))
+        ).alias("_place"),
+    ).select("*", F.col("_place.s").alias("_slice"), F.col("_place.look").alias("_look")).drop("_place")
+    w = Window.partitionBy(*keys, "_slice").orderBy("_t", "partition", "offset")
+    copy = (
+        F.lag("partition").over(w).eqNullSafe(F.col("partition"))
+        & F.lag("offset").over(w).eqNullSafe(F.col("offset"))
+        & F.lag("_t").over(w).eqNullSafe(F.col("_t"))
+    )
+    distinct_rows = placed.withColumn("_copy", copy).where(~F.col("_copy")).drop("_copy")
+    with_next = distinct_rows.select(
+        "*",
+        F.lead("_t").over(w).alias("_next_t"),
+        F.lead("status").over(w).alias("next_status"),
+    )
+    return with_next.where(~F.col("_look") & (F.col("status") == F.lit("START"))).drop("_slice", "_look")
+
+
+def _seeds_with_next(rows: DataFrame, seeds: DataFrame, keys: list[str]) -> DataFrame:
+    """Saved pending alerts with the first valid row of their key (if any)."""
+    first = rows.groupBy(*keys).agg(F.min(F.struct("_t", "partition", "offset", "status")).alias("_f"))
+    return seeds.join(first, keys, "left").select(
+        *keys,
+        F.lit(None).cast("bigint").alias("_t"),
+        F.lit(None).cast("int").alias("partition"),
+        F.lit(None).cast("bigint").alias("offset"),
+        F.lit("START").alias("status"),
+        F.col("timestamp").cast("bigint").alias("timestamp"),
+        epoch_us(F.col("due_at")).alias("_due"),
+        F.col("_f._t").alias("_next_t"),
+        F.col("_f.status").alias("next_status"),
+    )
+
 
 def timeout_marked(valid: DataFrame, wait_ms: int = config.ALERT_WAIT_MS, as_of=None,
-                   seeds: DataFrame | None = None, keys: Sequence[str] = KEYS) -> DataFrame:
+                   seeds: DataFrame | None = None, keys: Sequence[str] = KEYS,
+                   slice_us: int | None = None) -> DataFrame:
     """Every START with its fate: ``outcome`` is fired, cancelled, replaced or pending.
 
     ``valid`` holds valid triggers (``keys``, ``arrival_ts``, ``partition``,
@@ -43,6 +109,8 @@ def timeout_marked(valid: DataFrame, wait_ms: int = config.ALERT_WAIT_MS, as_of=
     ``seeds`` holds saved pending alerts (``keys``, ``timestamp``, ``due_at``).
     Output: ``keys``, ``partition``, ``offset``, ``start_at``, ``timestamp``,
     ``due_at``, ``next_at``, ``next_status``, ``outcome``; STOP rows are dropped.
+    ``next_at`` and ``next_status`` name the key's next row when it arrives
+    within the wait (the only case in which it matters).
     """
     keys = list(keys)
     wait_us = int(wait_ms) * 1000
@@ -52,7 +120,6 @@ def timeout_marked(valid: DataFrame, wait_ms: int = config.ALERT_WAIT_MS, as_of=
     t = epoch_us(F.col("arrival_ts"))
     base = rows.select(
         *keys,
-        F.lit(1).alias("_kind"),
         t.alias("_t"),
         "partition",
         "offset",
@@ -60,32 +127,9 @@ def timeout_marked(valid: DataFrame, wait_ms: int = config.ALERT_WAIT_MS, as_of=
         "timestamp",
         (t + F.lit(wait_us)).alias("_due"),
     )
+    nxt = _starts_with_next(base, keys, wait_us, _slice_width(wait_us, slice_us))
     if seeds is not None:
-        base = base.unionByName(
-            seeds.select(
-                *keys,
-                F.lit(0).alias("_kind"),
-                F.lit(None).cast("bigint").alias("_t"),
-                F.lit(None).cast("int").alias("partition"),
-                F.lit(None).cast("bigint").alias("offset"),
-                F.lit("START").alias("status"),
-                F.col("timestamp").cast("bigint").alias("timestamp"),
-                epoch_us(F.col("due_at")).alias("_due"),
-            )
-        )
-    w = Window.partitionBy(*keys).orderBy("_kind", "_t", "partition", "offset")
-    # Copies of one record sit next to each other in key order; keep the first.
-    copy = (
-        (F.col("_kind") == 1)
-        & F.lag("partition").over(w).eqNullSafe(F.col("partition"))
-        & F.lag("offset").over(w).eqNullSafe(F.col("offset"))
-    )
-    distinct_rows = base.withColumn("_copy", copy).where(~F.col("_copy"))
-    nxt = distinct_rows.select(
-        "*",
-        F.lead("_t").over(w).alias("_next_t"),
-        F.lead("status").over(w).alias("next_status"),
-    ).where(F.col("status") == F.lit("START"))
+        nxt = nxt.unionByName(_seeds_with_next(base, seeds, keys))
     in_time = F.col("_next_t").isNotNull() & (F.col("_next_t") < F.col("_due"))
     if as_of is None:
         due_passed = F.lit(True)

@@ -101,3 +101,17 @@ def test_backfill(spark, case):
     hi = model.us(dt.datetime(2026, 3, 17, tzinfo=UTC))
     week = {a for a in expected if lo <= a[3] < hi}
     assert alert_rows(q.trigger_to_alert_backfill(spark, tables)) == week
+
+
+def test_slicing_does_not_change_outcomes(spark, case):
+    from streamrelay.operators.timeout import timeout_marked
+    from streamrelay.plans import triggers as job
+    tables, _ = case
+    decoded = q._decoded(spark, tables)
+    valid = job.valid_triggers(decoded)
+    cols = ["partition", "offset", "outcome"]
+    coarse = rows_of(timeout_marked(valid), cols)
+    # Slices of exactly four waits: many STARTs see their next row across a slice edge.
+    fine = rows_of(timeout_marked(valid, slice_us=1), cols)
+    wide = rows_of(timeout_marked(valid, slice_us=10**12), cols)
+    assert coarse == fine == wide
