@@ -12,7 +12,11 @@ by ``(arrival, partition, offset)`` and folded with the built-in ``aggregate``
 higher-order function. The fold keeps only the positions of emitted rows,
 whose count is bounded by ``span / ttl + 1`` whatever the key's size, so the
 fold does constant work per row. Copies of one record (identical rows) are
-collapsed inside the group, which saves a separate shuffle for them.
+collapsed by ``collect_set`` on the map side, so even a record landed very
+many times costs one element per map task.
+
+A key too large for one task (one user's clicks without a payload
+timestamp, say) takes the bucket walk instead; see :func:`ttl_dedup_marked`.
 
 A saved state (one row per key with the arrival of its last emission) is
 folded in as a forced emission ahead of the key's rows.
@@ -22,11 +26,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamrelay import config
 from streamrelay.functions.timecols import epoch_us, us_to_ts
+from streamrelay.operators.joins import join_small
+
+# Rows of one key beyond which it is not gathered into one task.
+HOT_KEY_ROWS = 1_000_000
+
+# Share of the input sampled to find such keys.
+HOT_SAMPLE_FRACTION = 0.001
 
 
 def _fold_emissions(xs: Column, ttl_us: int) -> Column:
@@ -55,16 +66,154 @@ def _fold_emissions(xs: Column, ttl_us: int) -> Column:
 
 
 def ttl_dedup_marked(rows: DataFrame, keys: Sequence[str], ttl_ms: int = config.DEDUP_TTL_MS,
-                     carry: Sequence[str] = (), seeds: DataFrame | None = None) -> DataFrame:
+                     carry: Sequence[str] = (), seeds: DataFrame | None = None,
+                     hot_keys: DataFrame | None = None) -> DataFrame:
     """Every row of ``rows`` with ``emitted`` and ``emitted_at`` (last emission before it).
 
     ``rows`` needs the ``keys``, ``arrival_ts``, ``partition`` and ``offset``
     columns; ``carry`` names further columns to keep. ``seeds`` holds the keys
     and ``emitted_at`` of a saved state. A null key value is a key of its own.
     ``emitted_at`` is the row's own arrival when it is emitted.
+
+    ``hot_keys`` lists keys too large to gather in one task (see
+    :func:`sampled_hot_keys`); their rows take the bucket walk of
+    :func:`_walk_marked`, all other keys the fold. Both give the same rows.
+    """
+    if hot_keys is None:
+        return _fold_marked(rows, keys, ttl_ms, carry, seeds)
+    keys = list(keys)
+    tagged_keys = _nonnull_keys(hot_keys.select(*keys).distinct(), keys)
+    if tagged_keys.isEmpty():
+        return _fold_marked(rows, keys, ttl_ms, carry, seeds)
+    tagged_rows = _nonnull_keys(rows, keys)
+    kid = ["_k_" + k for k in keys] + ["_k_null"]
+    hot = join_small(tagged_rows, tagged_keys.select(*kid), kid, "left_semi").drop(*kid)
+    cold = join_small(tagged_rows, tagged_keys.select(*kid), kid, "left_anti").drop(*kid)
+    hot_seeds = cold_seeds = None
+    if seeds is not None:
+        tagged_seeds = _nonnull_keys(seeds, keys)
+        hot_seeds = join_small(tagged_seeds, tagged_keys.select(*kid), kid, "left_semi").drop(*kid)
+        cold_seeds = join_small(tagged_seeds, tagged_keys.select(*kid), kid, "left_anti").drop(*kid)
+    out = _fold_marked(cold, keys, ttl_ms, carry, cold_seeds)
+    walked = _walk_marked(hot, keys, ttl_ms, carry, hot_seeds)
+    return out.unionByName(walked.select(*out.columns))
+
+
+def _nonnull_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Add key columns that are never null (``_k_*``) plus a mask of which were null.
+
+    Joins on them match a null key value with a null, as grouping does.
+    """
+    mask = F.concat(*[F.when(F.col(k).isNull(), F.lit("1")).otherwise(F.lit("0")) for k in keys])
+    cols = [F.coalesce(F.col(k).cast("string"), F.lit("")).alias("_k_" + k) for k in keys]
+    return df.select("*", *cols, mask.alias("_k_null"))
+
+
+def sampled_hot_keys(sampled: DataFrame, keys: Sequence[str], fraction: float = HOT_SAMPLE_FRACTION,
+                     hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Keys estimated, from rows sampled at ``fraction``, to hold more than ``hot_rows`` rows.
+
+    A key is flagged when its sampled count reaches half of its expected
+    count at ``hot_rows``, so a truly hot key is missed only with negligible
+    chance; a flagged key that is not hot only takes the slower, equally
+    exact path.
+    """
+    cut = max(1, int(hot_rows * fraction * 0.5))
+    return sampled.groupBy(*keys).count().where(F.col("count") >= cut).select(*keys)
+
+
+def _walk_marked(rows: DataFrame, keys: list[str], ttl_ms: int, carry: Sequence[str],
+                 seeds: DataFrame | None) -> DataFrame:
+    """The bucket walk for keys too large for one task; same output as the fold.
+
+    Time is cut into buckets one TTL wide. A key emits at most once per
+    bucket, and its emission in bucket b is the first row at or after
+    ``max(start of b, previous emission + ttl)`` when the previous emission
+    fell in bucket b - 1, else the first row of b. So the walk visits the
+    non-empty buckets in order, and each step is one ``min`` per key over
+    that bucket's rows: a partial aggregate, so a key's rows are reduced by
+    every task that holds some. The narrow rows are checkpointed to the
+    shared checkpoint folder first, so each step reads only its bucket.
+    Seeds are emissions of their own bucket, ahead of that bucket's rows.
     """
     ttl_us = int(ttl_ms) * 1000
     carry = [c for c in carry if c not in keys and c not in ("arrival_ts", "partition", "offset")]
+    t = epoch_us(F.col("arrival_ts"))
+    narrow = rows.select(
+        *keys, t.alias("_t"), "partition", "offset", F.lit(1).alias("_kind"),
+        *[F.col(c) for c in carry],
+    )
+    if seeds is not None:
+        seed_rows = seeds.select(
+            *keys, epoch_us(F.col("emitted_at")).alias("_t"),
+            F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"),
+            F.lit(0).alias("_kind"),
+            *[F.lit(None).cast(narrow.schema[c].dataType).alias(c) for c in carry],
+        )
+        narrow = narrow.unionByName(seed_rows)
+    # Copies of a record are identical rows: one of each is kept.
+    narrow = _nonnull_keys(narrow.distinct(), keys).withColumn(
+        "_b", F.floor(F.col("_t") / F.lit(ttl_us)).cast("bigint")
+    ).checkpoint()
+    kid = ["_k_" + k for k in keys] + ["_k_null"]
+    # Bucket numbers: at most span / ttl + 1 values reach the driver.
+    buckets = [r["_b"] for r in narrow.select("_b").distinct().orderBy("_b").collect()]
+    latest = None    # per key: the latest emission so far
+    frontier = None  # per key: the emission of the previous bucket
+    previous = None
+    table = None     # per key and bucket: the bucket's emission and the one before it
+    for b in buckets:
+        rows_b = narrow.where(F.col("_b") == F.lit(b))
+        start = F.lit(b * ttl_us)
+        if frontier is not None and previous == b - 1:
+            rows_b = join_small(rows_b, frontier, kid, "left")
+            threshold = F.coalesce(F.col("_last") + F.lit(ttl_us), start)
+        else:
+            threshold = start
+        candidates = rows_b.where((F.col("_kind") == 0) | (F.col("_t") >= threshold))
+        e_b = candidates.groupBy(*kid).agg(
+            F.min(F.struct("_kind", "_t", "partition", "offset")).alias("_e")
+        ).select(*kid, F.col("_e._t").alias("_e_t"), F.col("_e.partition").alias("_e_partition"),
+                 F.col("_e.offset").alias("_e_offset"))
+        present = narrow.where(F.col("_b") == F.lit(b)).select(*kid).distinct()
+        info = present.join(e_b, kid, "left")
+        if latest is not None:
+            info = info.join(latest, kid, "left").withColumnRenamed("_latest", "_prev_t")
+        else:
+            info = info.withColumn("_prev_t", F.lit(None).cast("bigint"))
+        info = info.withColumn("_b", F.lit(b).cast("bigint")).checkpoint()
+        table = info if table is None else table.unionByName(info)
+        emitted_now = e_b.select(*kid, F.col("_e_t").alias("_now"))
+        if latest is None:
+            latest = emitted_now.select(*kid, F.col("_now").alias("_latest"))
+        else:
+            latest = latest.join(emitted_now, kid, "full").select(
+                *kid, F.coalesce(F.col("_now"), F.col("_latest")).alias("_latest"))
+        latest = latest.checkpoint()
+        frontier = e_b.select(*kid, F.col("_e_t").alias("_last")).checkpoint()
+        previous = b
+    if table is None:
+        return _fold_marked(rows, keys, ttl_ms, carry, seeds)
+    marked = join_small(narrow.where(F.col("_kind") == 1), table, [*kid, "_b"], "left")
+    emitted = (
+        (F.col("_t") == F.col("_e_t"))
+        & F.col("partition").eqNullSafe(F.col("_e_partition"))
+        & F.col("offset").eqNullSafe(F.col("_e_offset"))
+    )
+    emitted_at = F.when(F.col("_e_t") <= F.col("_t"), F.col("_e_t")).otherwise(F.col("_prev_t"))
+    return marked.select(
+        *keys, "partition", "offset", us_to_ts(F.col("_t")).alias("arrival_ts"),
+        *[F.col(c) for c in carry],
+        F.coalesce(emitted, F.lit(False)).alias("emitted"),
+        us_to_ts(emitted_at).alias("emitted_at"),
+    )
+
+
+def _fold_marked(rows: DataFrame, keys: Sequence[str], ttl_ms: int = config.DEDUP_TTL_MS,
+                 carry: Sequence[str] = (), seeds: DataFrame | None = None) -> DataFrame:
+    """The fold form of :func:`ttl_dedup_marked`: one group per key."""
+    ttl_us = int(ttl_ms) * 1000
+    carry = [c for c in carry if c not in keys and c not in ("arrival_ts", "partition", "offset")]
     payload = F.struct(*[F.col(c) for c in carry]) if carry else F.lit(None).cast("int")
     elems = rows.select(
         *keys,
@@ -88,9 +237,8 @@ def ttl_dedup_marked(rows: DataFrame, keys: Sequence[str], ttl_ms: int = config.
             ).alias("_x"),
         )
         elems = elems.unionByName(seed_elems)
-    grouped = elems.groupBy(*keys).agg(
-        F.array_sort(F.array_distinct(F.collect_list("_x"))).alias("_xs")
-    )
+    # A set drops copies of a record map-side, before the shuffle.
+    grouped = elems.groupBy(*keys).agg(F.array_sort(F.collect_set("_x")).alias("_xs"))
     folded = grouped.select(*keys, "_xs", _fold_emissions(F.col("_xs"), ttl_us).alias("_emit"))
     exploded = folded.select(*keys, "_xs", "_emit", F.posexplode("_xs").alias("_pos", "_x"))
     prev_emit = F.array_max(F.filter("_emit", lambda e: e <= F.col("_pos")))
@@ -108,20 +256,22 @@ def ttl_dedup_marked(rows: DataFrame, keys: Sequence[str], ttl_ms: int = config.
 
 
 def ttl_dedup(rows: DataFrame, keys: Sequence[str], ttl_ms: int = config.DEDUP_TTL_MS,
-              carry: Sequence[str] = (), seeds: DataFrame | None = None) -> DataFrame:
+              carry: Sequence[str] = (), seeds: DataFrame | None = None,
+              hot_keys: DataFrame | None = None) -> DataFrame:
     """The emitted rows of :func:`ttl_dedup_marked`."""
-    marked = ttl_dedup_marked(rows, keys, ttl_ms, carry, seeds)
+    marked = ttl_dedup_marked(rows, keys, ttl_ms, carry, seeds, hot_keys)
     return marked.where("emitted").drop("emitted", "emitted_at")
 
 
-def dedup_state_at(rows: DataFrame, keys: Sequence[str], as_of, ttl_ms: int = config.DEDUP_TTL_MS) -> DataFrame:
+def dedup_state_at(rows: DataFrame, keys: Sequence[str], as_of, ttl_ms: int = config.DEDUP_TTL_MS,
+                   hot_keys: DataFrame | None = None) -> DataFrame:
     """Keys whose last emission at ``as_of`` still suppresses repeats.
 
     Only rows that arrived at or before ``as_of`` count. One row per live key
     with ``emitted_at``, the arrival of its last emitted row.
     """
     cut = rows.where(F.col("arrival_ts") <= F.lit(as_of).cast("timestamp"))
-    marked = ttl_dedup_marked(cut, keys, ttl_ms)
+    marked = ttl_dedup_marked(cut, keys, ttl_ms, hot_keys=hot_keys)
     last = marked.where("emitted").groupBy(*keys).agg(F.max("emitted_at").alias("emitted_at"))
     horizon = F.lit(as_of).cast("timestamp") - F.expr(f"INTERVAL {int(ttl_ms)} MILLISECONDS")
     return last.where(F.col("emitted_at") > horizon)

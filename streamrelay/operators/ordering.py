@@ -21,12 +21,11 @@ def late_records(records: DataFrame, slice_offsets: int = SLICE_OFFSETS) -> Data
     One topic partition may hold a large share of all records, so it is not
     scanned by one task: offsets are cut into fixed slices, each slice computes
     its running maximum in its own task, and a small per-slice table carries
-    the maximum of all earlier slices (broadcast behind a size check). A
-    ``RANGE`` frame over the offset skips copies of a record, which share it.
+    the maximum of all earlier slices (broadcast behind a size check).
     """
-    sliced = records.select(
-        "topic", "partition", "offset", "record_ts",
-        F.floor(F.col("offset") / F.lit(slice_offsets)).cast("bigint").alias("_slice"),
+    # Copies of a record collapse map-side before the ordered scan.
+    sliced = records.select("topic", "partition", "offset", "record_ts").distinct().select(
+        "*", F.floor(F.col("offset") / F.lit(slice_offsets)).cast("bigint").alias("_slice"),
     )
     in_slice = Window.partitionBy("topic", "partition", "_slice").orderBy("offset").rangeBetween(
         Window.unboundedPreceding, -1
@@ -45,4 +44,4 @@ def late_records(records: DataFrame, slice_offsets: int = SLICE_OFFSETS) -> Data
         F.col("record_ts") < F.col("prior_max_ts")
     )
     lag_ms = F.floor((epoch_us(F.col("prior_max_ts")) - epoch_us(F.col("record_ts"))) / 1000).cast("bigint")
-    return late.distinct().select("*", lag_ms.alias("lag_ms"))
+    return late.select("*", lag_ms.alias("lag_ms"))

@@ -53,8 +53,7 @@ def _starts_with_next(rows: DataFrame, keys: list[str], wait_us: int, slice_us:
     a START can decide it, and slices are at least one wait wide, so such a
     row lies in the START's slice or early in the next one: every row within
     one wait of its slice's start is also copied into the previous slice.
-    Copies of a record (equal arrival, partition and offset) sit next to
-    each other; all but the first are dropped.
+    ``rows`` holds one row per record (see :func:`timeout_marked`).
     """
     into = F.pmod(F.col("_t"), F.lit(slice_us))
     slice_ = ((F.col("_t") - into) / F.lit(slice_us)).cast("bigint")
@@ -68,13 +67,7 @@ def _starts_with_next(rows: DataFrame, keys: list[str], wait_us: int, slice_us:
         ).alias("_place"),
     ).select("*", F.col("_place.s").alias("_slice"), F.col("_place.look").alias("_look")).drop("_place")
     w = Window.partitionBy(*keys, "_slice").orderBy("_t", "partition", "offset")
-    copy = (
-        F.lag("partition").over(w).eqNullSafe(F.col("partition"))
-        & F.lag("offset").over(w).eqNullSafe(F.col("offset"))
-        & F.lag("_t").over(w).eqNullSafe(F.col("_t"))
-    )
-    distinct_rows = placed.withColumn("_copy", copy).where(~F.col("_copy")).drop("_copy")
-    with_next = distinct_rows.select(
+    with_next = placed.select(
         "*",
         F.lead("_t").over(w).alias("_next_t"),
         F.lead("status").over(w).alias("next_status"),
@@ -127,6 +120,9 @@ def timeout_marked(valid: DataFrame, wait_ms: int = config.ALERT_WAIT_MS, as_of=
         "timestamp",
         (t + F.lit(wait_us)).alias("_due"),
     )
+    # Copies of a record are identical rows; they collapse map-side here, so
+    # even a record landed very many times reaches one task once per map task.
+    base = base.distinct()
     nxt = _starts_with_next(base, keys, wait_us, _slice_width(wait_us, slice_us))
     if seeds is not None:
         nxt = nxt.unionByName(_seeds_with_next(base, seeds, keys))

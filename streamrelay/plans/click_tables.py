@@ -42,6 +42,11 @@ def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode.decoded(inputs.clicks_with_reason(inputs.click_records(spark, tables_dir)))
 
 
+def _hot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dedup keys too large for one task, estimated from a sample of the click records."""
+    return job.hot_dedup_keys(inputs.click_records(spark, tables_dir))
+
+
 def _distinct(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
     with_reason = inputs.clicks_with_reason(inputs.click_records(spark, tables_dir))
     return inputs.distinct_decoded(with_reason, columns).select(*columns)
@@ -84,7 +89,7 @@ def split_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _app_marked(spark: SparkSession, tables_dir: str, seeds: DataFrame | None = None) -> DataFrame:
     tagged = job.routed_branches(_decoded(spark, tables_dir))
-    return job.app_marked(tagged, config.DEDUP_TTL_MS, seeds)
+    return job.app_marked(tagged, config.DEDUP_TTL_MS, seeds, _hot(spark, tables_dir))
 
 
 def dedup_ttl(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,24 +111,25 @@ def dedup_state_at(spark: SparkSession, tables_dir: str, as_of: str = STATE_AS_O
     """Dedup keys still live at ``as_of`` and when each was last emitted."""
     tagged = job.routed_branches(_decoded(spark, tables_dir))
     rows = job.app_candidates(tagged)
-    return live_dedup_state(rows, job.DEDUP_KEYS, as_of).select("userId", "timestamp", "emitted_at")
+    return live_dedup_state(rows, job.DEDUP_KEYS, as_of, hot_keys=_hot(spark, tables_dir)).select(
+        "userId", "timestamp", "emitted_at")
 
 
 def union_branches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """WEB clicks plus emitted APP clicks, each with its branch; repeats kept."""
-    kept = job.kept_clicks(_decoded(spark, tables_dir))
+    kept = job.kept_clicks(_decoded(spark, tables_dir), hot_keys=_hot(spark, tables_dir))
     return kept.select("partition", "offset", "branch")
 
 
 def attach_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept clicks with their own destination, unchecked."""
-    kept = job.kept_clicks(_decoded(spark, tables_dir))
+    kept = job.kept_clicks(_decoded(spark, tables_dir), hot_keys=_hot(spark, tables_dir))
     return kept.select("partition", "offset", F.col("productTopic").alias("topic"))
 
 
 def click_to_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routed product rows of the whole click table."""
-    return job.click_to_product(_decoded(spark, tables_dir))
+    return job.click_to_product(_decoded(spark, tables_dir), hot_keys=_hot(spark, tables_dir))
 
 
 def project_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,7 +140,7 @@ def project_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 def click_to_product_seeded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The click job with dedup state restored from the saved snapshot."""
     seeds = job.seeds_from_snapshot(inputs.dedup_snapshot(spark, tables_dir))
-    return job.click_to_product(_decoded(spark, tables_dir), seeds=seeds)
+    return job.click_to_product(_decoded(spark, tables_dir), seeds=seeds, hot_keys=_hot(spark, tables_dir))
 
 
 def click_to_product_backfill(spark: SparkSession, tables_dir: str,
@@ -148,7 +154,7 @@ def click_to_product_backfill(spark: SparkSession, tables_dir: str,
     lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
     # Arrivals after the window cannot change it; they are not read.
     history = _decoded(spark, tables_dir).where(F.col("arrival_ts") < hi)
-    kept = job.kept_clicks(history)
+    kept = job.kept_clicks(history, hot_keys=_hot(spark, tables_dir))
     window = kept.where((F.col("arrival_ts") >= lo) & (F.col("arrival_ts") < hi))
     rows = _window_products(window)
     path = new_run_dir(spark, "click-backfill")
@@ -170,7 +176,8 @@ def click_to_product_from_offsets(spark: SparkSession, tables_dir: str) -> DataF
     """The click job from the group's committed offsets; commits the next offsets after."""
     records = inputs.click_records(spark, tables_dir)
     selected = select_from_offsets(records, inputs.consumer_offsets(spark, tables_dir))
-    products = job.click_to_product(decode.decoded(inputs.clicks_with_reason(selected)))
+    products = job.click_to_product(decode.decoded(inputs.clicks_with_reason(selected)),
+                                    hot_keys=job.hot_dedup_keys(selected))
     path = new_run_dir(spark, "click-from-offsets")
     products.write.parquet(f"{path}/products")
     files.append_commits(commit_rows(next_offsets(selected)), f"{path}/consumer_offsets")
@@ -194,7 +201,7 @@ def routed_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_topic_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routed products per topic and UTC day of arrival, split by platform, with users."""
-    kept = job.kept_clicks(_decoded(spark, tables_dir))
+    kept = job.kept_clicks(_decoded(spark, tables_dir), hot_keys=_hot(spark, tables_dir))
     rows = _window_products(kept)
     return rows.groupBy("topic", "day").agg(
         F.count(F.lit(1)).alias("records"),

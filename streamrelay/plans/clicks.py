@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from streamrelay import config
 from streamrelay.functions.topics import is_valid_topic
-from streamrelay.operators.dedup import ttl_dedup, ttl_dedup_marked
+from streamrelay.operators.dedup import HOT_SAMPLE_FRACTION, sampled_hot_keys, ttl_dedup, ttl_dedup_marked
 from streamrelay.operators.filters import filter_clicks
 from streamrelay.operators.split import branch, platform_routes, split_by_predicates
+from streamrelay.sources import decode
 
 DEDUP_KEYS = ["userId", "timestamp"]
 CLICK_FIELDS = [
@@ -50,22 +51,33 @@ def app_candidates(tagged: DataFrame) -> DataFrame:
     return branch(tagged, "APP").drop("route").where(F.col("userId").isNotNull())
 
 
+def hot_dedup_keys(records: DataFrame, fraction: float = HOT_SAMPLE_FRACTION) -> DataFrame:
+    """APP dedup keys too large for one task, estimated from a sample of the raw records.
+
+    Only the sample is decoded, so finding hot keys costs a small fraction of
+    the job; the keys found take the dedup's bucket walk.
+    """
+    sample = records.sample(fraction=fraction, seed=17)
+    decoded = decode.decoded(decode.decode_clicks_with_reason(sample))
+    return sampled_hot_keys(app_candidates(routed_branches(decoded)), DEDUP_KEYS, fraction)
+
+
 def app_branch(tagged: DataFrame, ttl_ms: int = config.DEDUP_TTL_MS,
-               seeds: DataFrame | None = None) -> DataFrame:
+               seeds: DataFrame | None = None, hot_keys: DataFrame | None = None) -> DataFrame:
     """APP clicks emitted by the TTL dedup on ``(userId, timestamp)``."""
     carry = ["topic", "object", "platform", "productName", "productTopic"]
-    return ttl_dedup(app_candidates(tagged), DEDUP_KEYS, ttl_ms, carry, seeds)
+    return ttl_dedup(app_candidates(tagged), DEDUP_KEYS, ttl_ms, carry, seeds, hot_keys)
 
 
 def app_marked(tagged: DataFrame, ttl_ms: int = config.DEDUP_TTL_MS,
-               seeds: DataFrame | None = None) -> DataFrame:
+               seeds: DataFrame | None = None, hot_keys: DataFrame | None = None) -> DataFrame:
     """Every APP click with a user, marked ``emitted`` or not, with ``emitted_at``."""
     carry = ["topic", "object", "platform", "productName", "productTopic"]
-    return ttl_dedup_marked(app_candidates(tagged), DEDUP_KEYS, ttl_ms, carry, seeds)
+    return ttl_dedup_marked(app_candidates(tagged), DEDUP_KEYS, ttl_ms, carry, seeds, hot_keys)
 
 
 def kept_clicks(clicks: DataFrame, ttl_ms: int = config.DEDUP_TTL_MS,
-                seeds: DataFrame | None = None) -> DataFrame:
+                seeds: DataFrame | None = None, hot_keys: DataFrame | None = None) -> DataFrame:
     """WEB clicks plus emitted APP clicks, before the destination check.
 
     Both branches go through one grouping, so the source is scanned and
@@ -99,7 +111,17 @@ def kept_clicks(clicks: DataFrame, ttl_ms: int = config.DEDUP_TTL_MS,
             F.lit(None).cast("bigint").alias("_k_offset"),
             "emitted_at",
         )
-    kept = ttl_dedup(grouped, key_cols, ttl_ms, carry, seed_rows)
+    hot_groups = None
+    if hot_keys is not None:
+        hot_groups = hot_keys.select(
+            F.lit("APP").alias("route"),
+            F.col("userId").alias("_k_user"),
+            F.col("timestamp").alias("_k_ts"),
+            F.lit(None).cast("string").alias("_k_topic"),
+            F.lit(None).cast("int").alias("_k_partition"),
+            F.lit(None).cast("bigint").alias("_k_offset"),
+        )
+    kept = ttl_dedup(grouped, key_cols, ttl_ms, carry, seed_rows, hot_groups)
     return kept.select("topic", *CLICK_FIELDS, F.col("route").alias("branch"))
 
 
@@ -112,9 +134,9 @@ def products(kept: DataFrame) -> DataFrame:
 
 
 def click_to_product(clicks: DataFrame, ttl_ms: int = config.DEDUP_TTL_MS,
-                     seeds: DataFrame | None = None) -> DataFrame:
+                     seeds: DataFrame | None = None, hot_keys: DataFrame | None = None) -> DataFrame:
     """The click job on decoded clicks: one product row per routed click."""
-    return products(kept_clicks(clicks, ttl_ms, seeds))
+    return products(kept_clicks(clicks, ttl_ms, seeds, hot_keys))
 
 
 def seeds_from_snapshot(snapshot: DataFrame) -> DataFrame:

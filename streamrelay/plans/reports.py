@@ -45,7 +45,7 @@ def click_outcomes(records: DataFrame) -> DataFrame:
     null_user = decoded.where((F.col("platform") == "APP") & F.col("userId").isNull()).select(
         "partition", "offset", F.lit("null_user").alias("outcome"))
     tagged = click_job.routed_branches(decoded)
-    app = click_job.app_marked(tagged)
+    app = click_job.app_marked(tagged, hot_keys=click_job.hot_dedup_keys(records))
     web = click_job.web_branch(tagged).withColumn("emitted", F.lit(True))
     cols = ["partition", "offset", "productTopic", "emitted"]
     candidates = web.select(*cols).unionByName(app.select(*cols))

@@ -74,3 +74,44 @@ def test_click_to_product_seeded(spark, case):
     expected = {(r["partition"], r["offset"]) for r in model.click_to_product(recs, seeds=seeds)}
     got = rows_of(q.click_to_product_seeded(spark, tables), ["partition", "offset"])
     assert got == expected
+
+
+def test_hot_key_walk_matches_fold(spark, case):
+    """Routing every key through the bucket walk gives the fold's rows."""
+    from streamrelay.operators.dedup import ttl_dedup_marked
+    from streamrelay.plans import clicks as job
+    tables, _ = case
+    tagged = job.routed_branches(q._decoded(spark, tables))
+    rows = job.app_candidates(tagged)
+    cols = ["partition", "offset", "emitted", "emitted_at"]
+    fold = rows_of(ttl_dedup_marked(rows, job.DEDUP_KEYS, carry=["productTopic"]), cols)
+    every_key = rows.select(*job.DEDUP_KEYS).distinct()
+    walk = ttl_dedup_marked(rows, job.DEDUP_KEYS, carry=["productTopic"], hot_keys=every_key)
+    assert rows_of(walk, cols) == fold
+    assert walk.count() == len(fold)
+
+
+def test_hot_key_walk_with_seeds(spark, case):
+    from streamrelay.operators.dedup import ttl_dedup_marked
+    from streamrelay.plans import clicks as job
+    from streamrelay.plans import inputs
+    tables, _ = case
+    tagged = job.routed_branches(q._decoded(spark, tables))
+    rows = job.app_candidates(tagged)
+    seeds = job.seeds_from_snapshot(inputs.dedup_snapshot(spark, tables))
+    cols = ["partition", "offset", "emitted", "emitted_at"]
+    fold = rows_of(ttl_dedup_marked(rows, job.DEDUP_KEYS, seeds=seeds), cols)
+    half = rows.select(*job.DEDUP_KEYS).distinct().sample(fraction=0.5, seed=3)
+    mixed = ttl_dedup_marked(rows, job.DEDUP_KEYS, seeds=seeds, hot_keys=half)
+    assert rows_of(mixed, cols) == fold
+
+
+def test_click_job_with_every_key_hot(spark, case):
+    """The click job gives the same products when every APP key takes the bucket walk."""
+    from streamrelay.plans import clicks as job
+    tables, _ = case
+    decoded = q._decoded(spark, tables)
+    every_key = job.app_candidates(job.routed_branches(decoded)).select(*job.DEDUP_KEYS).distinct()
+    cols = ["partition", "offset", "topic"]
+    assert rows_of(job.click_to_product(decoded, hot_keys=every_key), cols) == \
+        rows_of(job.click_to_product(decoded), cols)
