@@ -12,50 +12,72 @@ from pyspark.sql import functions as F
 
 from streamrelay.functions.topics import is_valid_topic
 from streamrelay.operators.filters import trigger_drop_reason
+from streamrelay.operators.dedup import ttl_dedup_marked
 from streamrelay.operators.timeout import timeout_marked
 from streamrelay.plans import clicks as click_job
 from streamrelay.plans import inputs
 from streamrelay.plans import triggers as trigger_job
 
 
-def _relanded(records: DataFrame) -> DataFrame:
-    """One row: the count of rows that repeat an earlier row's record id."""
-    return records.agg(
-        (F.count(F.lit(1)) - F.count_distinct("topic", "partition", "offset")).alias("records")
-    ).select(F.lit("relanded").alias("outcome"), "records")
-
-
 def _report(records: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Counts per outcome, plus ``relanded``: the table's rows beyond one per record.
+
+    ``outcomes`` has one row per distinct record; the table's row count comes
+    from the Parquet footers, so ``relanded`` costs no extra scan.
+    """
+    total = records.count()
     counted = outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("records"))
-    return counted.unionByName(_relanded(records)).where(F.col("records") > 0)
+    # The handful of outcome rows are gathered into one row, so that the
+    # relanded count is derived from them without computing them twice.
+    row = F.struct(F.col("outcome"), F.col("records").cast("bigint").alias("records"))
+    gathered = counted.agg(F.collect_list(row).alias("_rows"), F.sum("records").alias("_sum"))
+    relanded = F.struct(F.lit("relanded").alias("outcome"),
+                        (F.lit(total) - F.coalesce(F.col("_sum"), F.lit(0))).cast("bigint").alias("records"))
+    both = gathered.select(F.explode(F.concat(F.col("_rows"), F.array(relanded))).alias("_r"))
+    return both.select("_r.outcome", "_r.records").where(F.col("records") > 0)
 
 
 def click_outcomes(records: DataFrame) -> DataFrame:
     """One outcome per distinct click record: undecodable, platform, null_user,
-    duplicate, bad_topic or routed."""
-    with_reason = inputs.clicks_with_reason(records)
-    cols = ["topic", *click_job.CLICK_FIELDS, "reject"]
-    rows = with_reason.select(*cols).distinct()
-    undecodable = rows.where(F.col("reject").isNotNull()).select(
-        "partition", "offset", F.lit("undecodable").alias("outcome"))
-    decoded = rows.where(F.col("reject").isNull()).drop("reject")
-    routed_platform = F.col("platform").isin("WEB", "APP")
-    platform = decoded.where(~F.coalesce(routed_platform, F.lit(False))).select(
-        "partition", "offset", F.lit("platform").alias("outcome"))
-    null_user = decoded.where((F.col("platform") == "APP") & F.col("userId").isNull()).select(
-        "partition", "offset", F.lit("null_user").alias("outcome"))
-    tagged = click_job.routed_branches(decoded)
-    app = click_job.app_marked(tagged, hot_keys=click_job.hot_dedup_keys(records))
-    web = click_job.web_branch(tagged).withColumn("emitted", F.lit(True))
-    cols = ["partition", "offset", "productTopic", "emitted"]
-    candidates = web.select(*cols).unionByName(app.select(*cols))
-    fate = (
-        F.when(~F.col("emitted"), F.lit("duplicate"))
+    duplicate, bad_topic or routed.
+
+    Every record goes through one grouping: APP clicks with a user by their
+    dedup key, every other record by its own id (which only collapses its
+    copies). One scan, one shuffle on the key.
+    """
+    rows = inputs.clicks_with_reason(records).select("topic", *click_job.CLICK_FIELDS, "reject")
+    deduped = (
+        F.col("reject").isNull() & (F.col("platform") == F.lit("APP")) & F.col("userId").isNotNull()
+    )
+    keyed = rows.select(
+        "*",
+        F.when(deduped, F.lit("APP")).otherwise(F.lit("RECORD")).alias("_group"),
+        F.when(deduped, F.col("userId")).alias("_k_user"),
+        F.when(deduped, F.col("timestamp")).alias("_k_ts"),
+        F.when(~deduped, F.col("topic")).alias("_k_topic"),
+        F.when(~deduped, F.col("partition")).alias("_k_partition"),
+        F.when(~deduped, F.col("offset")).alias("_k_offset"),
+    )
+    key_cols = ["_group", "_k_user", "_k_ts", "_k_topic", "_k_partition", "_k_offset"]
+    hot = click_job.hot_dedup_keys(records)
+    hot_groups = None
+    if hot is not None:
+        hot_groups = hot.select(
+            F.lit("APP").alias("_group"), F.col("userId").alias("_k_user"), F.col("timestamp").alias("_k_ts"),
+            F.lit(None).cast("string").alias("_k_topic"), F.lit(None).cast("int").alias("_k_partition"),
+            F.lit(None).cast("bigint").alias("_k_offset"),
+        )
+    marked = ttl_dedup_marked(keyed, key_cols, carry=["reject", "platform", "userId", "productTopic"],
+                              hot_keys=hot_groups)
+    outcome = (
+        F.when(F.col("reject").isNotNull(), F.lit("undecodable"))
+        .when(~F.coalesce(F.col("platform").isin("WEB", "APP"), F.lit(False)), F.lit("platform"))
+        .when((F.col("platform") == F.lit("APP")) & F.col("userId").isNull(), F.lit("null_user"))
+        .when(~F.col("emitted"), F.lit("duplicate"))
         .when(~is_valid_topic(F.col("productTopic")), F.lit("bad_topic"))
         .otherwise(F.lit("routed"))
     )
-    kept = candidates.select("partition", "offset", fate.alias("outcome"))
-    return undecodable.unionByName(platform).unionByName(null_user).unionByName(kept)
+    return marked.select("partition", "offset", outcome.alias("outcome"))
 
 
 def dropped_click_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,18 +90,19 @@ def trigger_outcomes(records: DataFrame) -> DataFrame:
     """One outcome per distinct trigger record: undecodable, bad_status, null_user,
     blank_name, start_fired, start_cancelled, start_replaced or stop."""
     with_reason = inputs.triggers_with_reason(records)
-    rows = with_reason.select(*trigger_job.TRIGGER_FIELDS, "reject").distinct()
-    undecodable = rows.where(F.col("reject").isNotNull()).select(
-        "partition", "offset", F.lit("undecodable").alias("outcome"))
-    decoded = rows.where(F.col("reject").isNull()).drop("reject")
-    reason = trigger_drop_reason()
-    dropped = decoded.where(reason.isNotNull()).select("partition", "offset", reason.alias("outcome"))
-    valid = decoded.where(reason.isNull())
+    reason = F.coalesce(F.when(F.col("reject").isNotNull(), F.lit("undecodable")), trigger_drop_reason())
+    # Three outcomes come from one decode: the narrow classified rows are
+    # written once to the shared checkpoint folder and read by each branch.
+    classified = with_reason.select(*trigger_job.TRIGGER_FIELDS, reason.alias("_drop")).checkpoint()
+    dropped = classified.where(F.col("_drop").isNotNull()).select(
+        "topic", "partition", "offset", F.col("_drop").alias("outcome")).distinct()
+    valid = classified.where(F.col("_drop").isNull()).drop("_drop")
     stops = valid.where(F.col("status") == "STOP").select(
-        "partition", "offset", F.lit("stop").alias("outcome"))
+        "topic", "partition", "offset", F.lit("stop").alias("outcome")).distinct()
     starts = timeout_marked(valid).select(
-        "partition", "offset", F.concat(F.lit("start_"), F.col("outcome")).alias("outcome"))
-    return undecodable.unionByName(dropped).unionByName(stops).unionByName(starts)
+        F.lit(None).cast("string").alias("topic"), "partition", "offset",
+        F.concat(F.lit("start_"), F.col("outcome")).alias("outcome"))
+    return dropped.unionByName(stops).unionByName(starts).drop("topic")
 
 
 def dropped_trigger_report(spark: SparkSession, tables_dir: str) -> DataFrame:
