@@ -144,3 +144,16 @@ def test_json_escaping(spark):
     value = df.select(json_payload(["userId", "productName", "object", "platform", "timestamp"]).alias("v")).first().v
     assert value == '{"userId":"a\\"b\\\\c","productName":"tab\\there\\nnl\\u0001\\u001F/é中","object":null,"platform":"APP","timestamp":5}'
     assert json.loads(value)["productName"] == rows[0][1]
+
+
+def test_key_load_report(spark, tables):
+    from streamrelay.plans import load
+    recs = model.records(os.path.join(tables, "click_records.parquet"), "click")
+    apps = [r for r in recs if r["reason"] is None and r["platform"] == "APP" and r["userId"] is not None]
+    counts = Counter((r["userId"], r["timestamp"]) for r in apps)
+    out = [r for r in load.key_load_report(spark, tables, top=5).collect() if r.kind == "dedup"]
+    assert [r.rank for r in out] == [1, 2, 3, 4, 5]
+    assert [r.rows for r in out] == sorted(counts.values(), reverse=True)[:5]
+    top = json.loads(out[0].key)
+    assert counts[(top["userId"], top["timestamp"])] == out[0].rows
+    assert abs(out[0].share - out[0].rows / len(apps)) < 1e-12
