@@ -1,7 +1,7 @@
 """Streaming forms of the two jobs, from a stream of landed records to outputs.
 
 The same decode, filters and projections as the batch jobs are applied to a
-streaming DataFrame; the keyed state runs in ``transformWithStateInPandas``
+streaming DataFrame; the keyed state runs in ``transformWithState``
 with the arrival time (``record_ts``) as event time. The watermark is set on
 the raw records, so records that decode to nothing still move time forward.
 """
@@ -18,7 +18,7 @@ from streamrelay.functions.topics import is_valid_topic
 from streamrelay.operators.filters import filter_triggers
 from streamrelay.plans import clicks as click_job
 from streamrelay.sources import decode
-from streamrelay.streaming.processors import TimeoutAlertProcessor, TtlDedupProcessor
+from streamrelay.streaming.processors import TimeoutAlertRowProcessor, TtlDedupRowProcessor
 
 PRODUCT_SCHEMA = T.StructType([
     T.StructField("partition", T.IntegerType()),
@@ -70,9 +70,9 @@ def dedup_app_stream(tagged: DataFrame, ttl_ms: int = config.DEDUP_TTL_MS,
         F.coalesce(F.col("timestamp"), F.lit(0)).alias("ts_key"),
     )
     clock = "arrival" if time_mode == "EventTime" else "processing"
-    processor = TtlDedupProcessor(ttl_ms, APP_OUTPUT.fieldNames(), ["timestamp", "partition", "offset"], clock)
+    processor = TtlDedupRowProcessor(ttl_ms, APP_OUTPUT.fieldNames(), clock=clock)
     # State keys must be non-null: a null payload timestamp is its own key via ts_missing.
-    return app.groupBy("userId", "ts_missing", "ts_key").transformWithStateInPandas(
+    return app.groupBy("userId", "ts_missing", "ts_key").transformWithState(
         processor, APP_OUTPUT, "Append", time_mode
     )
 
@@ -120,7 +120,7 @@ def alerts_stream(records: DataFrame, wait_ms: int = config.ALERT_WAIT_MS, state
         epoch_us(F.col("arrival_ts")).alias("t_us"),
     )
     clock = "arrival" if time_mode == "EventTime" else "processing"
-    processor = TimeoutAlertProcessor(wait_ms, state_version, clock)
+    processor = TimeoutAlertRowProcessor(wait_ms, state_version, clock)
     grouped = valid.groupBy("userId", "triggerName")
     init = initial.groupBy("userId", "triggerName") if initial is not None else None
-    return grouped.transformWithStateInPandas(processor, ALERT_OUTPUT, "Append", time_mode, init)
+    return grouped.transformWithState(processor, ALERT_OUTPUT, "Append", time_mode, init)

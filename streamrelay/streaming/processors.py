@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.sql import Row
 from pyspark.sql.streaming.stateful_processor import (
     ExpiredTimerInfo,
     StatefulProcessor,
@@ -85,15 +86,12 @@ class TtlDedupProcessor(StatefulProcessor):
         self.last.update((int(new),))
         self.handle.registerTimer(_ceil_ms(new + self.ttl_us))
 
-    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        pdf = _sorted(rows)
-        if pdf.empty:
-            return
+    def _keep(self, times: list, timerValues: TimerValues) -> list[int]:
+        """Positions of the emitted rows among sorted arrival ``times``; updates the state."""
         stored = self.last.get()
         start = None if stored is None else int(stored[0])
         last = start
         keep = []
-        times = pdf["t_us"].tolist()
         if self.clock == "processing":
             times = [timerValues.getCurrentProcessingTimeInMs() * 1000] * len(times)
         for i, t in enumerate(times):
@@ -102,6 +100,14 @@ class TtlDedupProcessor(StatefulProcessor):
                 keep.append(i)
         if keep:
             self._set_last(start, last)
+        return keep
+
+    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        pdf = _sorted(rows)
+        if pdf.empty:
+            return
+        keep = self._keep(pdf["t_us"].tolist(), timerValues)
+        if keep:
             out = pdf.iloc[keep][self.output_columns].copy()
             for name in self.integer_columns:
                 out[name] = out[name].astype("Int64")
@@ -164,10 +170,8 @@ class TimeoutAlertProcessor(StatefulProcessor):
         extra = (None,) * (len(self.pending_schema) - 3)
         return (key[0], key[1], timestamp) + extra
 
-    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        pdf = _sorted(rows)
-        if pdf.empty:
-            return
+    def _apply(self, key, rows: list, timerValues: TimerValues) -> list[dict]:
+        """Apply sorted ``(t_us, partition, offset, status, timestamp)`` rows; return alerts."""
         progress = self.progress.get()
         due = None if progress is None or progress[0] is None else int(progress[0])
         pending = self.pending.get() if due is not None else None
@@ -175,8 +179,8 @@ class TimeoutAlertProcessor(StatefulProcessor):
         first_due = due
         alerts = []
         now_us = timerValues.getCurrentProcessingTimeInMs() * 1000
-        for row in pdf.itertuples(index=False):
-            here = (int(row.t_us), int(row.partition), int(row.offset))
+        for t_us, partition, offset, status, timestamp in rows:
+            here = (int(t_us), int(partition), int(offset))
             if last_seen is not None and here <= last_seen:
                 continue
             last_seen = here
@@ -185,12 +189,12 @@ class TimeoutAlertProcessor(StatefulProcessor):
                 alerts.append(self._alert(pending, due))
             # Any valid row ends the pending alert: it fired above, or is cancelled or replaced.
             pending, due = None, None
-            if row.status == "START":
-                ts = None if pd.isna(row.timestamp) else int(row.timestamp)
+            if status == "START":
+                ts = None if timestamp is None or pd.isna(timestamp) else int(timestamp)
                 pending = self._record(key, ts)
-                due = here[0] + self.wait_us if self.clock == "arrival" else now_us + self.wait_us
+                due = now + self.wait_us
         if last_seen is None:
-            return
+            return alerts
         if due != first_due:
             if first_due is not None:
                 self.handle.deleteTimer(_ceil_ms(first_due))
@@ -201,21 +205,35 @@ class TimeoutAlertProcessor(StatefulProcessor):
         elif first_due is not None:
             self.pending.clear()
         self.progress.update((due,) + last_seen)
+        return alerts
+
+    def _fire(self, expiredTimerInfo: ExpiredTimerInfo) -> list[dict]:
+        progress = self.progress.get()
+        if progress is None or progress[0] is None:
+            return []
+        due = int(progress[0])
+        if _ceil_ms(due) > expiredTimerInfo.getExpiryTimeInMs():
+            return []
+        record = self.pending.get()
+        self.pending.clear()
+        self.progress.update((None,) + tuple(progress[1:]))
+        return [] if record is None else [self._alert(record, due)]
+
+    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        pdf = _sorted(rows)
+        if pdf.empty:
+            return
+        tuples = list(zip(pdf["t_us"].tolist(), pdf["partition"].tolist(), pdf["offset"].tolist(),
+                          pdf["status"].tolist(), pdf["timestamp"].tolist()))
+        alerts = self._apply(key, tuples, timerValues)
         if alerts:
             yield self._frame(alerts)
 
     def handleExpiredTimer(self, key, timerValues: TimerValues,
                            expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
-        progress = self.progress.get()
-        if progress is None or progress[0] is None:
-            return
-        due = int(progress[0])
-        if _ceil_ms(due) <= expiredTimerInfo.getExpiryTimeInMs():
-            record = self.pending.get()
-            self.pending.clear()
-            self.progress.update((None,) + tuple(progress[1:]))
-            if record is not None:
-                yield self._frame([self._alert(record, due)])
+        alerts = self._fire(expiredTimerInfo)
+        if alerts:
+            yield self._frame(alerts)
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues: TimerValues) -> None:
         row = initialState.iloc[-1]
@@ -229,4 +247,52 @@ class TimeoutAlertProcessor(StatefulProcessor):
         pass
 
 
+class TtlDedupRowProcessor(TtlDedupProcessor):
+    """:class:`TtlDedupProcessor` for ``transformWithState``: rows in and out as Rows."""
+
+    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[Row]:
+        ordered = sorted(rows, key=lambda r: (r["t_us"], r["partition"], r["offset"]))
+        for i in self._keep([r["t_us"] for r in ordered], timerValues):
+            r = ordered[i]
+            yield Row(**{c: r[c] for c in self.output_columns})
+
+    def handleInitialState(self, key, initialState: Row, timerValues: TimerValues) -> None:
+        at = int(initialState["at_us"])
+        stored = self.last.get()
+        old = None if stored is None else int(stored[0])
+        if old is None or at > old:
+            self._set_last(old, at)
+
+
+class TimeoutAlertRowProcessor(TimeoutAlertProcessor):
+    """:class:`TimeoutAlertProcessor` for ``transformWithState``: rows in and out as Rows.
+
+    Keys hold few rows per micro-batch, so plain rows spare building a pandas
+    frame per key.
+    """
+
+    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[Row]:
+        tuples = sorted((r["t_us"], r["partition"], r["offset"], r["status"], r["timestamp"]) for r in rows)
+        for alert in self._apply(key, tuples, timerValues):
+            yield self._row(alert)
+
+    def handleExpiredTimer(self, key, timerValues: TimerValues,
+                           expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
+        for alert in self._fire(expiredTimerInfo):
+            yield self._row(alert)
+
+    @staticmethod
+    def _row(alert: dict) -> Row:
+        return Row(userId=alert["userId"], triggerName=alert["triggerName"],
+                   timestamp=alert["timestamp"], due_at=alert["due_at"].to_pydatetime())
+
+    def handleInitialState(self, key, initialState: Row, timerValues: TimerValues) -> None:
+        ts = initialState["timestamp"]
+        record = self._record(key, None if ts is None else int(ts))
+        due = int(initialState["due_us"])
+        self.pending.update(record)
+        self.progress.update((due, -(2**62), -1, -1))
+        self.handle.registerTimer(_ceil_ms(due))
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
