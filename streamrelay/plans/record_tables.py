@@ -18,6 +18,75 @@ from streamrelay.sources.offsets import starting_offsets as start_offs
 
 SOURCE_COLUMNS = ["topic", "partition", "offset", "arrival_ts", "key", "value"]
 
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# record-level jobs return; the tests compare each job with its statement.
+
+# Offsets to commit per partition of both topics: one past the largest offset.
+NEXT_OFFSETS_SQL = """
+WITH r AS (
+  SELECT topic, "partition", "offset" FROM click_records
+  UNION ALL
+  SELECT topic, "partition", "offset" FROM trigger_records)
+SELECT topic, "partition", max("offset") + 1 AS next_offset, count(DISTINCT "offset") AS records
+FROM r GROUP BY topic, "partition"
+"""
+
+# Start offset per partition: the group's latest commit unless below the smallest offset.
+STARTING_OFFSETS_SQL = """
+WITH r AS (
+  SELECT topic, "partition", "offset" FROM click_records
+  UNION ALL
+  SELECT topic, "partition", "offset" FROM trigger_records),
+b AS (SELECT topic, "partition", min("offset") AS lo FROM r GROUP BY topic, "partition"),
+c AS (
+  SELECT topic, "partition", committed_offset AS co FROM (
+    SELECT *, row_number() OVER (PARTITION BY topic, "partition"
+                                 ORDER BY committed_at DESC, committed_offset DESC) AS rn
+    FROM consumer_offsets WHERE group_id = 'group_id')
+  WHERE rn = 1)
+SELECT b.topic, b."partition",
+       CASE WHEN c.co >= b.lo THEN c.co ELSE b.lo END AS start_offset,
+       coalesce(c.co >= b.lo, false) AS from_commit
+FROM b LEFT JOIN c ON b.topic = c.topic AND b."partition" = c."partition"
+"""
+
+# Records below the largest time of a lower offset of their partition.
+LATE_RECORDS_SQL = """
+WITH r AS (
+  SELECT DISTINCT topic, "partition", "offset", record_ts FROM click_records
+  UNION
+  SELECT DISTINCT topic, "partition", "offset", record_ts FROM trigger_records),
+p AS (
+  SELECT *, max(record_ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max_ts
+  FROM r)
+SELECT topic, "partition", "offset", record_ts, prior_max_ts,
+       (epoch_us(prior_max_ts) - epoch_us(record_ts)) // 1000 AS lag_ms
+FROM p WHERE record_ts < prior_max_ts
+"""
+
+_SOURCE_SQL = """
+WITH lo AS (SELECT topic, "partition", min("offset") AS lo FROM {table} GROUP BY topic, "partition"),
+c AS (
+  SELECT topic, "partition", committed_offset AS co FROM (
+    SELECT *, row_number() OVER (PARTITION BY topic, "partition"
+                                 ORDER BY committed_at DESC, committed_offset DESC) AS rn
+    FROM consumer_offsets WHERE group_id = 'group_id')
+  WHERE rn = 1),
+s AS (
+  SELECT lo.topic, lo."partition", CASE WHEN c.co >= lo.lo THEN c.co ELSE lo.lo END AS start_offset
+  FROM lo LEFT JOIN c ON lo.topic = c.topic AND lo."partition" = c."partition")
+SELECT DISTINCT r.topic, r."partition", r."offset", r.record_ts AS arrival_ts, r.key, r.value
+FROM {table} r JOIN s ON r.topic = s.topic AND r."partition" = s."partition"
+WHERE r."offset" >= s.start_offset
+"""
+
+# Click records from each partition's start offset, one row per record.
+CLICK_SOURCE_SQL = _SOURCE_SQL.format(table="click_records")
+
+# Trigger records from each partition's start offset, one row per record.
+TRIGGER_SOURCE_SQL = _SOURCE_SQL.format(table="trigger_records")
+
 
 def _both_topics(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
     clicks = inputs.click_records(spark, tables_dir).select(*columns)
