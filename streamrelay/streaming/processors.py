@@ -1,4 +1,4 @@
-"""Stateful processors for ``transformWithStateInPandas``.
+"""Stateful processors for ``transformWithState`` (Row classes) and ``transformWithStateInPandas``.
 
 Both processors receive each key's rows of one micro-batch, sort them by
 ``(arrival, partition, offset)`` and apply the same rule as the batch
