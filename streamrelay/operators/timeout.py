@@ -123,6 +123,10 @@ def timeout_marked(valid: DataFrame, wait_ms: int = config.ALERT_WAIT_MS, as_of=
     # Copies of a record are identical rows; they collapse map-side here, so
     # even a record landed very many times reaches one task once per map task.
     base = base.distinct()
+    if seeds is not None:
+        # Rows feed both the windows and the seeds' first-row aggregate: the
+        # narrow rows are written once to the shared checkpoint folder.
+        base = base.checkpoint()
     nxt = _starts_with_next(base, keys, wait_us, _slice_width(wait_us, slice_us))
     if seeds is not None:
         nxt = nxt.unionByName(_seeds_with_next(base, seeds, keys))
