@@ -127,14 +127,35 @@ def attach_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept.select("partition", "offset", F.col("productTopic").alias("topic"))
 
 
-def click_to_product(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Routed product rows of the whole click table."""
+def _products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routed product rows of the whole click table (no destinations written)."""
     return job.click_to_product(_decoded(spark, tables_dir), hot_keys=_hot(spark, tables_dir))
 
 
+def click_to_product(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The click job over the whole click table; returns the routed product rows.
+
+    One decode of the table marks every record (routed, or dropped with a
+    reason); the narrow marked rows are checkpointed to the shared folder.
+    From them the job writes each product's JSON to the destination named by
+    its topic, and the undecodable and rejected records, with their reason
+    and raw value, to a quarantine destination (``out_dir``, by default a
+    fresh folder below the shared checkpoint folder).
+    """
+    records = inputs.click_records(spark, tables_dir)
+    marked = job.mark_records(
+        inputs.clicks_with_reason(records), hot_keys=job.hot_dedup_keys(records)
+    ).checkpoint()
+    out = out_dir or new_run_dir(spark, "click-job")
+    products = job.routed_products(marked)
+    files.write_routed(encode.encode_products(products), f"{out}/topics")
+    files.write_quarantine(job.quarantined(marked), f"{out}/quarantine")
+    return products
+
+
 def project_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five product fields of each routed click."""
-    return click_to_product(spark, tables_dir).drop("topic")
+    return _products(spark, tables_dir).drop("topic")
 
 
 def click_to_product_seeded(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,7 +207,7 @@ def click_to_product_from_offsets(spark: SparkSession, tables_dir: str) -> DataF
 
 def encode_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product JSON payloads of the routed clicks."""
-    return encode.encode_products(click_to_product(spark, tables_dir))
+    return encode.encode_products(_products(spark, tables_dir))
 
 
 def routed_sink(spark: SparkSession, tables_dir: str) -> DataFrame:

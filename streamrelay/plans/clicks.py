@@ -168,3 +168,79 @@ def seeds_from_snapshot(snapshot: DataFrame) -> DataFrame:
         F.col("click_ts").alias("timestamp"),
         "emitted_at",
     )
+
+
+def mark_records(with_reason: DataFrame, ttl_ms: int = config.DEDUP_TTL_MS,
+                 seeds: DataFrame | None = None, hot_keys: DataFrame | None = None) -> DataFrame:
+    """Every distinct click record with its ``outcome`` in one scan and one keyed shuffle.
+
+    ``with_reason`` is the output of the decode (copies allowed). Outcomes:
+    undecodable, platform, null_user, duplicate, bad_topic, routed. APP clicks
+    with a user are grouped by their dedup key; every other record by its own
+    id, which only collapses its copies. ``raw`` keeps the record value of the
+    rows that are quarantined (undecodable, null_user, bad_topic).
+    """
+    deduped = (
+        F.col("reject").isNull() & (F.col("platform") == F.lit("APP")) & F.col("userId").isNotNull()
+    )
+    routed = F.col("reject").isNull() & F.coalesce(F.col("platform").isin(*config.ROUTED_PLATFORMS), F.lit(False))
+    may_reject = F.col("reject").isNotNull() | (routed & (F.col("userId").isNull() | ~is_valid_topic(F.col("productTopic"))))
+    keyed = with_reason.select(
+        "topic", *CLICK_FIELDS, "reject",
+        F.when(may_reject, F.col("value")).alias("raw"),
+        F.when(deduped, F.lit("APP")).otherwise(F.lit("RECORD")).alias("_group"),
+        F.when(deduped, F.col("userId")).alias("_k_user"),
+        F.when(deduped, F.col("timestamp")).alias("_k_ts"),
+        F.when(~deduped, F.col("topic")).alias("_k_topic"),
+        F.when(~deduped, F.col("partition")).alias("_k_partition"),
+        F.when(~deduped, F.col("offset")).alias("_k_offset"),
+    )
+    key_cols = ["_group", "_k_user", "_k_ts", "_k_topic", "_k_partition", "_k_offset"]
+    hot_groups = None
+    if hot_keys is not None:
+        hot_groups = hot_keys.select(
+            F.lit("APP").alias("_group"), F.col("userId").alias("_k_user"), F.col("timestamp").alias("_k_ts"),
+            F.lit(None).cast("string").alias("_k_topic"), F.lit(None).cast("int").alias("_k_partition"),
+            F.lit(None).cast("bigint").alias("_k_offset"),
+        )
+    seed_rows = None
+    if seeds is not None:
+        seed_rows = seeds.select(
+            F.lit("APP").alias("_group"), F.col("userId").alias("_k_user"), F.col("timestamp").alias("_k_ts"),
+            F.lit(None).cast("string").alias("_k_topic"), F.lit(None).cast("int").alias("_k_partition"),
+            F.lit(None).cast("bigint").alias("_k_offset"), "emitted_at",
+        )
+    carry = ["topic", "userId", "timestamp", "object", "platform", "productName", "productTopic", "reject", "raw"]
+    marked = ttl_dedup_marked(keyed, key_cols, ttl_ms, carry, seed_rows, hot_groups)
+    outcome = (
+        F.when(F.col("reject").isNotNull(), F.lit("undecodable"))
+        .when(~F.coalesce(F.col("platform").isin(*config.ROUTED_PLATFORMS), F.lit(False)), F.lit("platform"))
+        .when((F.col("platform") == F.lit("APP")) & F.col("userId").isNull(), F.lit("null_user"))
+        .when(~F.col("emitted"), F.lit("duplicate"))
+        .when(~is_valid_topic(F.col("productTopic")), F.lit("bad_topic"))
+        .otherwise(F.lit("routed"))
+    )
+    return marked.select("topic", *CLICK_FIELDS, "reject", "raw", "emitted", outcome.alias("outcome"))
+
+
+def routed_products(marked: DataFrame) -> DataFrame:
+    """Product rows of the records marked routed."""
+    return marked.where(F.col("outcome") == F.lit("routed")).select(
+        "partition", "offset", F.col("productTopic").alias("topic"), "userId",
+        "productName", "object", "platform", "timestamp",
+    )
+
+
+def quarantined(marked: DataFrame) -> DataFrame:
+    """Records the job does not route for a reason worth keeping: ``topic, partition, offset, reason, raw``.
+
+    Undecodable records (except the skipped ``null`` literal), APP clicks
+    without a user and destinations that are not legal topic names.
+    """
+    reason = (
+        F.when(F.col("outcome") == F.lit("undecodable"), F.col("reject"))
+        .when(F.col("outcome").isin("null_user", "bad_topic"), F.col("outcome"))
+    )
+    return marked.select("topic", "partition", "offset", reason.alias("reason"), "raw").where(
+        F.col("reason").isNotNull() & (F.col("reason") != F.lit(decode.SKIPPED))
+    )

@@ -10,9 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamrelay.functions.topics import is_valid_topic
 from streamrelay.operators.filters import trigger_drop_reason
-from streamrelay.operators.dedup import ttl_dedup_marked
 from streamrelay.operators.timeout import timeout_marked
 from streamrelay.plans import clicks as click_job
 from streamrelay.plans import inputs
@@ -39,45 +37,10 @@ def _report(records: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def click_outcomes(records: DataFrame) -> DataFrame:
     """One outcome per distinct click record: undecodable, platform, null_user,
-    duplicate, bad_topic or routed.
-
-    Every record goes through one grouping: APP clicks with a user by their
-    dedup key, every other record by its own id (which only collapses its
-    copies). One scan, one shuffle on the key.
-    """
-    rows = inputs.clicks_with_reason(records).select("topic", *click_job.CLICK_FIELDS, "reject")
-    deduped = (
-        F.col("reject").isNull() & (F.col("platform") == F.lit("APP")) & F.col("userId").isNotNull()
-    )
-    keyed = rows.select(
-        "*",
-        F.when(deduped, F.lit("APP")).otherwise(F.lit("RECORD")).alias("_group"),
-        F.when(deduped, F.col("userId")).alias("_k_user"),
-        F.when(deduped, F.col("timestamp")).alias("_k_ts"),
-        F.when(~deduped, F.col("topic")).alias("_k_topic"),
-        F.when(~deduped, F.col("partition")).alias("_k_partition"),
-        F.when(~deduped, F.col("offset")).alias("_k_offset"),
-    )
-    key_cols = ["_group", "_k_user", "_k_ts", "_k_topic", "_k_partition", "_k_offset"]
-    hot = click_job.hot_dedup_keys(records)
-    hot_groups = None
-    if hot is not None:
-        hot_groups = hot.select(
-            F.lit("APP").alias("_group"), F.col("userId").alias("_k_user"), F.col("timestamp").alias("_k_ts"),
-            F.lit(None).cast("string").alias("_k_topic"), F.lit(None).cast("int").alias("_k_partition"),
-            F.lit(None).cast("bigint").alias("_k_offset"),
-        )
-    marked = ttl_dedup_marked(keyed, key_cols, carry=["reject", "platform", "userId", "productTopic"],
-                              hot_keys=hot_groups)
-    outcome = (
-        F.when(F.col("reject").isNotNull(), F.lit("undecodable"))
-        .when(~F.coalesce(F.col("platform").isin("WEB", "APP"), F.lit(False)), F.lit("platform"))
-        .when((F.col("platform") == F.lit("APP")) & F.col("userId").isNull(), F.lit("null_user"))
-        .when(~F.col("emitted"), F.lit("duplicate"))
-        .when(~is_valid_topic(F.col("productTopic")), F.lit("bad_topic"))
-        .otherwise(F.lit("routed"))
-    )
-    return marked.select("partition", "offset", outcome.alias("outcome"))
+    duplicate, bad_topic or routed (see :func:`streamrelay.plans.clicks.mark_records`)."""
+    marked = click_job.mark_records(inputs.clicks_with_reason(records),
+                                    hot_keys=click_job.hot_dedup_keys(records))
+    return marked.select("partition", "offset", "outcome")
 
 
 def dropped_click_report(spark: SparkSession, tables_dir: str) -> DataFrame:

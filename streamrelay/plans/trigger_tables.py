@@ -83,11 +83,34 @@ def project_alert_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def trigger_to_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Alerts of the whole trigger table, every timer run out at the end."""
+def _alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts of the whole trigger table (no destinations written)."""
     return job.trigger_to_alert(_decoded(spark, tables_dir))
 
 
+def trigger_to_alert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The alert job over the whole trigger table, every timer run out at the end.
+
+    One decode of the table is checkpointed to the shared folder as narrow
+    rows; from them the job writes the undecodable records, with their reason
+    and raw value, to a quarantine destination and every alert's JSON to the
+    alert destination (below ``out_dir``, by default a fresh folder below the
+    shared checkpoint folder). Returns the alert rows.
+    """
+    with_reason = inputs.triggers_with_reason(inputs.trigger_records(spark, tables_dir))
+    narrow = with_reason.select(
+        *job.TRIGGER_FIELDS, "reject",
+        F.when(F.col("reject").isNotNull(), F.col("value")).alias("raw"),
+    ).checkpoint()
+    rejects = narrow.where(F.col("reject").isNotNull() & (F.col("reject") != F.lit(decode.SKIPPED))).select(
+        "topic", "partition", "offset", F.col("reject").alias("reason"), "raw").distinct()
+    alerts = job.trigger_to_alert(narrow.where(F.col("reject").isNull()))
+    out = out_dir or new_run_dir(spark, "alert-job")
+    files.write_quarantine(rejects, f"{out}/quarantine")
+    files.write_fixed(encode.encode_alerts(alerts), out, config.ALERT_TOPIC)
+    return alerts
+
+
 def timeout_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts with a 30-minute wait."""
     return job.trigger_to_alert(_decoded(spark, tables_dir), wait_ms=LONG_WAIT_MS)
@@ -169,7 +192,7 @@ def trigger_to_alert_from_offsets(spark: SparkSession, tables_dir: str) -> DataF
 
 def encode_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alert JSON payloads."""
-    return encode.encode_alerts(trigger_to_alert(spark, tables_dir))
+    return encode.encode_alerts(_alerts(spark, tables_dir))
 
 
 def fixed_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,7 +207,7 @@ def fixed_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alert_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts per trigger name and UTC day of due time, with the users affected."""
-    alerts = trigger_to_alert(spark, tables_dir)
+    alerts = _alerts(spark, tables_dir)
     day = F.date_from_unix_date(F.floor(epoch_us(F.col("due_at")) / 86_400_000_000).cast("int"))
     return alerts.groupBy("triggerName", day.alias("day")).agg(
         F.count(F.lit(1)).alias("alerts"), F.count_distinct("userId").alias("users")

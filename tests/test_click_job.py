@@ -115,3 +115,24 @@ def test_click_job_with_every_key_hot(spark, case):
     cols = ["partition", "offset", "topic"]
     assert rows_of(job.click_to_product(decoded, hot_keys=every_key), cols) == \
         rows_of(job.click_to_product(decoded), cols)
+
+
+def test_click_job_writes_destinations(spark, case, tmp_path):
+    from streamrelay.sinks import encode, files
+    tables, recs = case
+    out = str(tmp_path / "job")
+    products = q.click_to_product(spark, tables, out_dir=out)
+    expected = model.click_to_product(recs)
+    back = encode.decode_payload(files.read_routed(spark, f"{out}/topics"), encode.PRODUCT_SCHEMA)
+    assert rows_of(back, ["topic", "userId", "timestamp"]) == {
+        (r["productTopic"], r["userId"], r["timestamp"]) for r in expected}
+    assert back.count() == products.count() == len(expected)
+    kept, fate = model.clicks_kept(recs)
+    decoded = [r for r in recs if r["reason"] is None and r["platform"] in ("WEB", "APP")]
+    reasons = {(r["partition"], r["offset"]): r["reason"] for r in recs if r["reason"] not in (None, "json_null")}
+    reasons.update({(r["partition"], r["offset"]): "null_user" for r in decoded
+                    if r["platform"] == "APP" and r["userId"] is None})
+    reasons.update({(r["partition"], r["offset"]): "bad_topic" for r in kept
+                    if not (r["productTopic"] and model.TOPIC.fullmatch(r["productTopic"]))})
+    got = rows_of(files.read_quarantine(spark, f"{out}/quarantine"), ["partition", "offset", "reason"])
+    assert got == {(k[0], k[1], v) for k, v in reasons.items()}

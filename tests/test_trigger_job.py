@@ -115,3 +115,16 @@ def test_slicing_does_not_change_outcomes(spark, case):
     fine = rows_of(timeout_marked(valid, slice_us=1), cols)
     wide = rows_of(timeout_marked(valid, slice_us=10**12), cols)
     assert coarse == fine == wide
+
+
+def test_alert_job_writes_destinations(spark, case, tmp_path):
+    from streamrelay.sinks import encode, files
+    tables, recs = case
+    out = str(tmp_path / "job")
+    alerts = q.trigger_to_alert(spark, tables, out_dir=out)
+    expected, _ = model.alerts(recs)
+    back = encode.decode_payload(files.read_fixed(spark, out, "alert-topic"), encode.ALERT_SCHEMA)
+    assert rows_of(back, ["userId", "triggerName", "timestamp"]) == {a[:3] for a in expected}
+    assert back.count() == alerts.count() == len(expected)
+    rejects = {(r["partition"], r["offset"], r["reason"]) for r in recs if r["reason"] not in (None, "json_null")}
+    assert rows_of(files.read_quarantine(spark, f"{out}/quarantine"), ["partition", "offset", "reason"]) == rejects
