@@ -165,12 +165,13 @@ def click_to_product_seeded(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def click_to_product_backfill(spark: SparkSession, tables_dir: str,
-                              start: str = BACKFILL_START, end: str = BACKFILL_END) -> DataFrame:
+                              start: str = BACKFILL_START, end: str = BACKFILL_END,
+                              out_dir: str | None = None) -> DataFrame:
     """Recompute the products of one week of arrivals and swap them into the output.
 
     Earlier arrivals still feed the dedup, so a repeat of a click emitted
     before the week stays suppressed. Only the week's day partitions of the
-    output are replaced.
+    output (``out_dir``, a table partitioned by ``day``) are replaced.
     """
     lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
     # Arrivals after the window cannot change it; they are not read.
@@ -178,7 +179,7 @@ def click_to_product_backfill(spark: SparkSession, tables_dir: str,
     kept = job.kept_clicks(history, hot_keys=_hot(spark, tables_dir))
     window = kept.where((F.col("arrival_ts") >= lo) & (F.col("arrival_ts") < hi))
     rows = _window_products(window)
-    path = new_run_dir(spark, "click-backfill")
+    path = out_dir or new_run_dir(spark, "click-backfill")
     files.replace_window(rows, path)
     out = spark.read.parquet(path)
     return out.where((F.col("day") >= F.to_date(lo)) & (F.col("day") < F.to_date(hi))).select(*job.PRODUCT_COLUMNS)

@@ -158,7 +158,8 @@ def trigger_to_alert_seeded(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trigger_to_alert_backfill(spark: SparkSession, tables_dir: str,
-                              start: str = BACKFILL_START, end: str = BACKFILL_END) -> DataFrame:
+                              start: str = BACKFILL_START, end: str = BACKFILL_END,
+                              out_dir: str | None = None) -> DataFrame:
     """Recompute the alerts due in one week and swap them into the alert output.
 
     A START's fate depends only on the next valid row of its key, and an
@@ -173,7 +174,7 @@ def trigger_to_alert_backfill(spark: SparkSession, tables_dir: str,
     )
     alerts = job.trigger_to_alert(history).where((F.col("due_at") >= lo) & (F.col("due_at") < hi))
     day = F.date_from_unix_date(F.floor(epoch_us(F.col("due_at")) / 86_400_000_000).cast("int"))
-    path = new_run_dir(spark, "alert-backfill")
+    path = out_dir or new_run_dir(spark, "alert-backfill")
     files.replace_window(alerts.withColumn("day", day), path)
     out = spark.read.parquet(path)
     return out.where((F.col("due_at") >= lo) & (F.col("due_at") < hi)).select(*job.ALERT_COLUMNS)

@@ -136,3 +136,23 @@ def test_click_job_writes_destinations(spark, case, tmp_path):
                     if not (r["productTopic"] and model.TOPIC.fullmatch(r["productTopic"]))})
     got = rows_of(files.read_quarantine(spark, f"{out}/quarantine"), ["partition", "offset", "reason"])
     assert got == {(k[0], k[1], v) for k, v in reasons.items()}
+
+
+def test_backfill_replaces_only_its_week(spark, case, tmp_path):
+    import datetime as dt
+    tables, recs = case
+    out = str(tmp_path / "products")
+    # Made-up marker rows on a day outside the week and on a day inside it.
+    schema = ("partition INT, offset BIGINT, topic STRING, userId STRING, productName STRING, "
+              "object STRING, platform STRING, timestamp BIGINT, day DATE")
+    markers = spark.createDataFrame(
+        [(-1, -1, "marker", None, None, None, "WEB", None, dt.date(2026, 3, 2)),
+         (-1, -2, "marker", None, None, None, "WEB", None, dt.date(2026, 3, 12))], schema)
+    markers.write.partitionBy("day").parquet(out)
+    week = q.click_to_product_backfill(spark, tables, out_dir=out)
+    lo = model.us(dt.datetime(2026, 3, 10, tzinfo=dt.timezone.utc))
+    hi = model.us(dt.datetime(2026, 3, 17, tzinfo=dt.timezone.utc))
+    expected = {(r["partition"], r["offset"]) for r in model.click_to_product(recs) if lo <= r["t"] < hi}
+    assert rows_of(week, ["partition", "offset"]) == expected
+    left = {r.offset for r in spark.read.parquet(out).where("topic = 'marker'").collect()}
+    assert left == {-1}
