@@ -199,7 +199,7 @@ def click_to_product_from_offsets(spark: SparkSession, tables_dir: str) -> DataF
     records = inputs.click_records(spark, tables_dir)
     selected = select_from_offsets(records, inputs.consumer_offsets(spark, tables_dir))
     products = job.click_to_product(decode.decoded(inputs.clicks_with_reason(selected)),
-                                    hot_keys=job.hot_dedup_keys(selected))
+                                    hot_keys=job.hot_dedup_keys(records))
     path = new_run_dir(spark, "click-from-offsets")
     products.write.parquet(f"{path}/products")
     files.append_commits(commit_rows(next_offsets(selected)), f"{path}/consumer_offsets")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from streamrelay.sources import decode
 from streamrelay.sources.records import read_records, read_table, table_path
@@ -58,6 +57,3 @@ def distinct_decoded(decoded_rows: DataFrame, columns: list[str]) -> DataFrame:
         .distinct()
     )
 
-
-def as_timestamp(value) -> F.Column:
-    return F.lit(value).cast("timestamp")

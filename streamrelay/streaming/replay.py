@@ -65,9 +65,17 @@ class ReplayFeed:
         self.source_dir = f"{run_dir}/source"
         self.staging_dir = f"{run_dir}/staging"
         t = epoch_us(F.col("record_ts"))
-        probs = [i / chunks for i in range(1, chunks)]
-        cuts = records.select(t.alias("_t")).approxQuantile("_t", probs, 0.001) if chunks > 1 else []
-        cuts = sorted(set(int(c) for c in cuts))
+        probs = [i / chunks for i in range(1, chunks)] or [0.5]
+        # One pass gives the chunk cuts (approximate quantiles of the record
+        # time), the last record time and the topic name.
+        bounds = records.agg(
+            F.percentile_approx(t, probs, 1000).alias("cuts"),
+            F.max("record_ts").alias("hi"),
+            F.first("topic").alias("topic"),
+        ).first()
+        cuts = sorted(set(int(c) for c in (bounds["cuts"] or []))) if chunks > 1 else []
+        self._last_ts = bounds["hi"]
+        self._topic = bounds["topic"]
         chunk = F.lit(0)
         for c in cuts:
             chunk = chunk + F.when(t > F.lit(c), 1).otherwise(0)
@@ -81,9 +89,6 @@ class ReplayFeed:
             .write.partitionBy("chunk")
             .parquet(self.staging_dir)
         )
-        bounds = records.agg(F.max("record_ts").alias("hi"), F.first("topic").alias("topic")).first()
-        self._last_ts = bounds["hi"]
-        self._topic = bounds["topic"]
 
     def stream(self) -> DataFrame:
         """The streaming DataFrame over the source folder, with the record columns."""
