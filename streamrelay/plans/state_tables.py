@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamrelay.operators.migrate import migrate_json
 from streamrelay.plans import inputs
 
 STATE_V1 = "userId STRING, triggerName STRING, timestamp BIGINT"
@@ -19,9 +20,9 @@ STATE_V2 = "userId STRING, triggerName STRING, timestamp BIGINT, newField STRING
 
 def read_states(snapshot: DataFrame, schema: str) -> DataFrame:
     """Saved states parsed with the record schema of one version."""
-    return snapshot.select(
-        "user_id", "trigger_name", F.from_json(F.col("state"), schema).alias("_s"), "timer_at"
-    ).select("user_id", "trigger_name", "_s.*", F.col("timer_at").alias("due_at"))
+    migrated = migrate_json(snapshot, "state", schema, keep=("user_id", "trigger_name", "timer_at"))
+    members = [c for c in migrated.columns if c not in ("user_id", "trigger_name", "timer_at")]
+    return migrated.select("user_id", "trigger_name", *members, F.col("timer_at").alias("due_at"))
 
 
 def migrate_up(snapshot: DataFrame) -> DataFrame:
