@@ -10,9 +10,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamrelay import config
+from streamrelay.functions.timecols import epoch_us
 from streamrelay.plans import inputs
+from streamrelay.plans import triggers as trigger_job
 from streamrelay.session import new_run_dir
 from streamrelay.streaming import pipelines
 from streamrelay.streaming.replay import ReplayFeed
@@ -67,14 +70,17 @@ def dedup_ttl_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _alerts(spark: SparkSession, tables_dir: str, name: str, wait_ms: int = config.ALERT_WAIT_MS,
-            segments=(), versions=(1,), time_mode: str = "EventTime") -> DataFrame:
+            segments=(), versions=(1,), time_mode: str = "EventTime",
+            initial: DataFrame | None = None) -> DataFrame:
     run = new_run_dir(spark, name)
     feed = ReplayFeed(spark, inputs.trigger_records(spark, tables_dir), run, CHUNKS)
     out = f"{run}/alerts"
 
     def build(stream: DataFrame, segment: int) -> DataFrame:
         version = versions[min(segment, len(versions) - 1)]
-        return pipelines.alerts_stream(stream, wait_ms, state_version=version, time_mode=time_mode)
+        # Restored state is loaded by the query's first run only.
+        return pipelines.alerts_stream(stream, wait_ms, state_version=version, time_mode=time_mode,
+                                       initial=initial if segment == 0 else None)
 
     # Avro state lets the pending-alert record change version across restarts.
     replay(spark, feed, build, out, f"{run}/checkpoint", segments=segments, tail=TAIL,
@@ -97,6 +103,17 @@ def timeout_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _alerts(spark, tables_dir, "timeout-stream", wait_ms=LONG_WAIT_MS)
 
 
+def trigger_to_alert_seeded_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alert stream started from saved pending alerts of state versions 1 and 2.
+
+    The saved alerts are loaded into the state store as initial state, with
+    their timers at the saved due times, before the first micro-batch.
+    """
+    seeds = trigger_job.seeds_from_snapshot(inputs.alert_snapshot(spark, tables_dir))
+    initial = seeds.select("userId", "triggerName", "timestamp", epoch_us(F.col("due_at")).alias("due_us"))
+    return _alerts(spark, tables_dir, "alert-seeded-stream", initial=initial)
+
+
 def click_to_product_live(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The click job on the wall clock, as deployed live: the TTL counts from processing time.
 

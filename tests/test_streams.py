@@ -48,3 +48,10 @@ def test_alert_state_survives_schema_changes(spark, tiny):
     batch = trigger_tables.trigger_to_alert(spark, tiny)
     assert out.count() == batch.count()
     assert as_set(out) == as_set(batch.select(*out.columns))
+
+
+def test_seeded_alert_stream_equals_batch(spark, tiny):
+    out = streams.trigger_to_alert_seeded_stream(spark, tiny)
+    batch = trigger_tables.trigger_to_alert_seeded(spark, tiny)
+    assert out.count() == batch.count()
+    assert as_set(out) == as_set(batch.select(*out.columns))
