@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from streamrelay import config
 from streamrelay.functions.timecols import epoch_us
+from streamrelay.plans import clicks as click_job
 from streamrelay.plans import inputs
 from streamrelay.plans import triggers as trigger_job
 from streamrelay.session import new_run_dir
@@ -39,11 +40,17 @@ def _read(spark: SparkSession, path: str, schema, partition_by: str | None = Non
 
 
 def _products(spark: SparkSession, tables_dir: str, name: str, segments=(),
-              time_mode: str = "EventTime") -> DataFrame:
+              time_mode: str = "EventTime", initial: DataFrame | None = None) -> DataFrame:
     run = new_run_dir(spark, name)
     feed = ReplayFeed(spark, inputs.click_records(spark, tables_dir), run, CHUNKS)
     out = f"{run}/products"
-    replay(spark, feed, lambda s, _: pipelines.click_products_stream(s, time_mode=time_mode), out,
+
+    def build(stream: DataFrame, segment: int) -> DataFrame:
+        # Restored state is loaded by the query's first run only.
+        return pipelines.click_products_stream(stream, time_mode=time_mode,
+                                               initial=initial if segment == 0 else None)
+
+    replay(spark, feed, build, out,
            f"{run}/checkpoint", partition_by=["topic"], segments=segments, tail=TAIL,
            wall_clock=time_mode == "ProcessingTime")
     return _read(spark, out, pipelines.PRODUCT_SCHEMA, "topic")
@@ -103,6 +110,15 @@ def timeout_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _alerts(spark, tables_dir, "timeout-stream", wait_ms=LONG_WAIT_MS)
 
 
+def click_to_product_seeded_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The click stream started from the saved dedup state, loaded as initial state.
+
+    Keys emitted before the snapshot stay suppressed for their remaining TTL.
+    """
+    seeds = click_job.seeds_from_snapshot(inputs.dedup_snapshot(spark, tables_dir))
+    return _products(spark, tables_dir, "click-seeded-stream", initial=seeds)
+
+
 def trigger_to_alert_seeded_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The alert stream started from saved pending alerts of state versions 1 and 2.
 

@@ -61,8 +61,12 @@ def with_clock(records: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
 
 
 def dedup_app_stream(tagged: DataFrame, ttl_ms: int = config.DEDUP_TTL_MS,
-                     time_mode: str = "EventTime") -> DataFrame:
-    """Emitted APP clicks of a tagged click stream, with per-key state in the checkpoint."""
+                     time_mode: str = "EventTime", initial: DataFrame | None = None) -> DataFrame:
+    """Emitted APP clicks of a tagged click stream, with per-key state in the checkpoint.
+
+    ``initial`` holds restored dedup state (``userId, timestamp, emitted_at``),
+    loaded before the first micro-batch.
+    """
     app = click_job.app_candidates(tagged).select(
         *APP_OUTPUT.fieldNames(),
         epoch_us(F.col("arrival_ts")).alias("t_us"),
@@ -72,13 +76,21 @@ def dedup_app_stream(tagged: DataFrame, ttl_ms: int = config.DEDUP_TTL_MS,
     clock = "arrival" if time_mode == "EventTime" else "processing"
     processor = TtlDedupRowProcessor(ttl_ms, APP_OUTPUT.fieldNames(), clock=clock)
     # State keys must be non-null: a null payload timestamp is its own key via ts_missing.
+    init = None
+    if initial is not None:
+        init = initial.select(
+            "userId",
+            F.col("timestamp").isNull().alias("ts_missing"),
+            F.coalesce(F.col("timestamp"), F.lit(0)).alias("ts_key"),
+            epoch_us(F.col("emitted_at")).alias("at_us"),
+        ).groupBy("userId", "ts_missing", "ts_key")
     return app.groupBy("userId", "ts_missing", "ts_key").transformWithState(
-        processor, APP_OUTPUT, "Append", time_mode
+        processor, APP_OUTPUT, "Append", time_mode, init
     )
 
 
 def click_products_stream(records: DataFrame, ttl_ms: int = config.DEDUP_TTL_MS,
-                          time_mode: str = "EventTime") -> DataFrame:
+                          time_mode: str = "EventTime", initial: DataFrame | None = None) -> DataFrame:
     """The click job on a stream of click records: product rows with their topic.
 
     WEB clicks pass through; copies of one record are dropped by a
@@ -92,7 +104,7 @@ def click_products_stream(records: DataFrame, ttl_ms: int = config.DEDUP_TTL_MS,
         .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
         .select(*APP_OUTPUT.fieldNames())
     )
-    app = dedup_app_stream(tagged, ttl_ms, time_mode)
+    app = dedup_app_stream(tagged, ttl_ms, time_mode, initial)
     kept = web.unionByName(app)
     return kept.where(is_valid_topic(F.col("productTopic"))).select(
         "partition", "offset", F.col("productTopic").alias("topic"), "userId",

@@ -55,3 +55,10 @@ def test_seeded_alert_stream_equals_batch(spark, tiny):
     batch = trigger_tables.trigger_to_alert_seeded(spark, tiny)
     assert out.count() == batch.count()
     assert as_set(out) == as_set(batch.select(*out.columns))
+
+
+def test_seeded_click_stream_equals_batch(spark, tiny):
+    out = streams.click_to_product_seeded_stream(spark, tiny)
+    batch = click_tables.click_to_product_seeded(spark, tiny)
+    assert out.count() == batch.count()
+    assert as_set(out) == as_set(batch.select(*out.columns))
