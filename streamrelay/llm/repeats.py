@@ -31,10 +31,10 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from streamrelay.llm.sequences import Digests, sliding_min
-from streamrelay.llm.text import record_batch, stored
+from streamrelay.llm.text import record_batch, slices, stored
 
 PLACE_BITS = 22
-SEGMENT = 1 << 19
+SEGMENT = 1 << 17
 LAST = 2**63 - 1
 
 
@@ -106,9 +106,8 @@ def _map(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
     fields = to_arrow_schema(T.StructType.fromDDL(schema))
 
     def run(batches):
-        for batch in batches:
-            if batch.num_rows:
-                yield record_batch(function({n: batch.column(i) for i, n in enumerate(batch.schema.names)}), fields)
+        for batch in slices(batches):
+            yield record_batch(function({n: batch.column(i) for i, n in enumerate(batch.schema.names)}), fields)
 
     return rows.mapInArrow(run, schema)
 

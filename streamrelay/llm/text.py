@@ -13,6 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from streamrelay.session import new_run_dir
 
+#: Texts that a Python worker handles at once.
+ROWS = 1000
 #: Deletes ASCII white space; what is left of a text are its words.
 SPACES = b" \t\n\v\f\r"
 
@@ -29,6 +31,13 @@ def record_batch(columns: dict, fields: pa.Schema) -> pa.RecordBatch:
     )
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parts of at most ``ROWS`` rows, so that what is derived from whole texts stays small."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS):
+            yield batch.slice(at, ROWS)
+
+
 def map_texts(
     docs: DataFrame,
     function: Callable[[list[bytes], pa.RecordBatch], dict],
@@ -46,10 +55,8 @@ def map_texts(
     fields = to_arrow_schema(T.StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                columns = function(batch.column(len(keys)).to_pylist(), batch)
-                yield record_batch(columns, fields)
+        for batch in slices(batches):
+            yield record_batch(function(batch.column(len(keys)).to_pylist(), batch), fields)
 
     return rows.mapInArrow(run, schema)
 
