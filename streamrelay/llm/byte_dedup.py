@@ -28,7 +28,7 @@ def remove_repeated_bytes(docs: DataFrame, size: int = SIZE) -> DataFrame:
     what is left. Null and short texts stay as they are. Repeated rows are each
     other's copies, so all of their text goes once it is ``size`` bytes long.
     """
-    windows = Windows(size, max(1, size // 5), byte_values, _each_byte, piece=max(1, size // 12))
+    windows = Windows(size, max(1, size // 5), byte_values, _each_byte, pieces=(max(2, size // 12), 4))
 
     def cut(text: bytes, own: list[dict] | None) -> tuple:
         if not own:

@@ -11,8 +11,8 @@ windows travel together:
 3. Of the others, runs that are equal as a whole repeat in all their windows.
 4. What remains are the edges of repeated passages: runs that share an anchor
    but not all their text. One run of each kind brings its text along. It is cut
-   into pieces, which are compared as in steps 2 and 3, and what is still
-   undecided is compared window by window.
+   into ever shorter pieces, which are compared as in steps 2 and 3, down to
+   single windows.
 
 The result is exact: no group is capped, sampled or gathered in one place.
 Names are compared within an anchor, so two stretches are taken as equal only if
@@ -44,14 +44,15 @@ class Windows:
 
     ``values`` turns bytes into one number per element. ``spans`` gives the first
     byte and the end of every element. Undecided runs are cut into pieces of
-    ``piece`` windows before single windows are compared; 1 skips that step.
+    as many windows as ``pieces`` says, one length after the other, before
+    single windows are compared.
     """
 
     size: int
     anchor: int
     values: Callable[[np.ndarray], np.ndarray]
     spans: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
-    piece: int = 1
+    pieces: tuple[int, ...] = ()
 
 
 def runs(texts: list[bytes], windows: Windows) -> dict[str, np.ndarray]:
@@ -134,22 +135,22 @@ def _with_text(rows: DataFrame, wanted: DataFrame, windows: Windows, *keys: str)
     ``rows`` (``keys``, ``text``, ``base``) hold the bytes; ``base`` is their first element's number.
     """
     def cut(columns):
-        out = {n: [] for n in ("anchor", "doc", "first", "count", "lead", "covered")}
+        out = {n: [] for n in ("anchor", "doc", "run", "first", "count", "lead", "covered")}
         for doc, base, text, own in zip(*(columns[n].to_pylist() for n in ("doc", "base", "text", "runs"))):
             begin, end = windows.spans(np.frombuffer(text, np.uint8))
             for run in own:
                 low = run["first"] - base
                 last = low + run["count"] + windows.size - 2
                 if last < len(end):
-                    for name in ("anchor", "first", "count", "lead"):
+                    for name in ("anchor", "run", "first", "count", "lead"):
                         out[name].append(run[name])
                     out["doc"].append(doc)
                     out["covered"].append(text[begin[low]:end[last]])
         return out
 
-    by_key = wanted.groupBy(*keys).agg(F.collect_list(F.struct("anchor", "first", "count", "lead")).alias("runs"))
+    by_key = wanted.groupBy(*keys).agg(F.collect_list(F.struct("anchor", "run", "first", "count", "lead")).alias("runs"))
     return _map(rows.join(by_key, list(keys)).select("doc", "base", "text", "runs"), cut,
-                "anchor long, doc long, first long, count int, lead int, covered binary")
+                "anchor long, doc long, run long, first long, count int, lead int, covered binary")
 
 
 def _pieces(runs_with_text: DataFrame, windows: Windows, length: int) -> DataFrame:
@@ -157,7 +158,6 @@ def _pieces(runs_with_text: DataFrame, windows: Windows, length: int) -> DataFra
 
     ``digest`` names all that a piece covers; ``core`` what all windows between
     its two cuts have in common, even where the run ends before the cut.
-    ``run`` is the first window of the whole run.
     """
     def cut(columns):
         texts = columns["covered"].to_pylist()
@@ -178,7 +178,7 @@ def _pieces(runs_with_text: DataFrame, windows: Windows, length: int) -> DataFra
             "anchor": columns["anchor"].to_numpy()[of], "doc": columns["doc"].to_numpy()[of],
             "digest": digests.of(begin + low, begin + high + windows.size - 1).view(np.int64),
             "core": digests.of(begin + slot + length - 1, begin + slot + windows.size).view(np.int64),
-            "run": first, "first": first + low, "count": high - low, "lead": lead[of] - low,
+            "run": columns["run"].to_numpy()[of], "first": first + low, "count": high - low, "lead": lead[of] - low,
         }
 
     return _map(runs_with_text, cut, RUN + ", core long, run long")
@@ -186,42 +186,53 @@ def _pieces(runs_with_text: DataFrame, windows: Windows, length: int) -> DataFra
 
 def _repeated(rows: DataFrame, anywhere: bool, *names: str) -> DataFrame:
     """Names that more than one row has, in different documents unless ``anywhere``."""
-    found = rows.groupBy(*names).agg(F.min("doc").alias("earliest"), F.max("doc").alias("latest"), F.count("*").alias("times"))
-    return found.filter("times > 1" if anywhere else "earliest < latest").select(*names, "earliest")
+    groups = rows.groupBy(*names)
+    if anywhere:
+        return groups.agg(F.count("*").alias("times")).filter("times > 1").select(*names)
+    return groups.agg(F.min("doc").alias("earliest"), F.max("doc").alias("latest")).filter("earliest < latest").drop("latest")
 
 
-def repeated_windows(docs: DataFrame, windows: Windows, anywhere: bool) -> DataFrame:
-    """Runs ``doc, first, count`` of all windows of ``docs`` that are repeated.
+def _judged(rows: DataFrame, anywhere: bool, *keys: str) -> DataFrame:
+    """Runs that are ``copied`` as a whole, and those to be ``shown`` in shorter pieces.
 
-    With ``anywhere`` a window counts if it starts at another place too, in the
-    same document or not. Without, it counts if a document with a smaller id
-    holds it. Rows without a ``doc_id`` come after all others.
+    The latter are one of each kind, or all in the kind's first document, where
+    the same ``keys`` occur with different digests.
     """
-    every = _doc_runs(docs, windows)
-    near = stored(every.join(_repeated(every, anywhere, "anchor").select("anchor"), "anchor"), "repeats-near")
     kinds = stored(
-        near.groupBy("anchor", "digest").agg(F.min(F.struct("doc", "first")).alias("one"), F.count("*").alias("times")),
+        rows.groupBy(*keys, "digest").agg(F.min(F.struct("doc", "first")).alias("one"), F.count("*").alias("times")),
         "repeats-kinds")
-    several = kinds.groupBy("anchor").agg((F.count("*") > 1).alias("mixed"))
-    judged = near.join(kinds, ["anchor", "digest"]).join(several, "anchor")
+    several = kinds.groupBy(*keys).agg((F.count("*") > 1).alias("mixed"), F.sum("times").alias("all")).filter("all > 1")
     if anywhere:
         copied, shown = F.col("times") > 1, F.struct("doc", "first") == F.col("one")
     else:
         copied, shown = F.col("doc") > F.col("one.doc"), F.col("doc") == F.col("one.doc")
-    judged = stored(
-        judged.select("anchor", "doc", "first", "count", "lead", copied.alias("copied"), (shown & F.col("mixed")).alias("shown"))
+    told = kinds.join(several, list(keys)).select(*keys, "digest", "one", "times", "mixed")
+    return stored(
+        rows.join(told, [*keys, "digest"])
+        .select("anchor", "doc", "run", "first", "count", "lead", copied.alias("copied"), (shown & F.col("mixed")).alias("shown"))
         .filter("copied or shown"), "repeats-judged")
+
+
+def repeated_windows(docs: DataFrame, windows: Windows, anywhere: bool) -> DataFrame:
+    """Runs ``doc, first, count`` of all windows of ``docs`` that are repeated.
+
+    With ``anywhere`` a window counts if it starts at another place too, in the
+    same document or not. Without, it counts if a document with a smaller id
+    holds it. Rows without a ``doc_id`` come after all others.
+    """
+    every = _doc_runs(docs, windows)
+    near = stored(every.join(_repeated(every, anywhere, "anchor").select("anchor"), "anchor"), "repeats-near")
+    judged = _judged(near.withColumn("run", F.col("first")), anywhere, "anchor")
     found = [judged.filter("copied").select("doc", "first", "count")]
-    edges = stored(
-        _with_text(_texts(docs).withColumn("base", F.lit(0)), judged.filter("shown"), windows, "doc"), "repeats-edges")
-    if windows.piece > 1:
-        pieces = stored(_pieces(edges, windows, windows.piece), "repeats-pieces")
-        settled = pieces.join(_repeated(pieces, anywhere, "anchor", "digest"), ["anchor", "digest"])
-        found.append((settled if anywhere else settled.filter("doc > earliest")).select("doc", "first", "count"))
-        undecided = pieces.join(_repeated(pieces, anywhere, "anchor", "core"), ["anchor", "core"])
-        whole_runs = edges.select("doc", F.col("first").alias("run"), F.col("first").alias("base"), F.col("covered").alias("text"))
-        edges = _with_text(whole_runs, undecided, windows, "doc", "run")
-    single = stored(_pieces(edges, windows, 1), "repeats-single")
+    whole_texts = _texts(docs).withColumn("base", F.lit(0))
+    edges = stored(_with_text(whole_texts, judged.filter("shown"), windows, "doc"), "repeats-edges")
+    run_texts = edges.select("doc", "run", F.col("run").alias("base"), F.col("covered").alias("text"))
+    for length in windows.pieces:
+        pieces = _pieces(edges, windows, length)
+        judged = _judged(stored(pieces, "repeats-pieces"), anywhere, "anchor", "core")
+        found.append(judged.filter("copied").select("doc", "first", "count"))
+        edges = _with_text(run_texts, judged.filter("shown"), windows, "doc", "run")
+    single = stored(_pieces(edges, windows, 1).select("anchor", "digest", "doc", "first", "count"), "repeats-single")
     same = single.join(_repeated(single, anywhere, "anchor", "digest"), ["anchor", "digest"])
     found.append((same if anywhere else same.filter("doc > earliest")).select("doc", "first", "count"))
     result = found[0]
