@@ -3,8 +3,9 @@
 The items form a small inverted index with BM25 impacts. Every passage of every
 document is a query against it. Impacts are scaled so that an item scores 1
 against itself, which makes one threshold fit short and long items. Postings lie
-in blocks with their highest impact, so a search skips blocks, and most
-passages altogether, that cannot reach the threshold (block-max WAND).
+in blocks with their highest impact, so a search skips blocks that cannot reach the
+threshold (block-max WAND). Most passages need no search at all: an item's rarest
+terms make up most of its score, and a passage must hold enough of them.
 
 An item found that way counts as leaked if the passage also holds the word
 sequences of both its question and its answer, the last sentence.
@@ -28,6 +29,8 @@ K1, B = 1.2, 0.75
 THRESHOLD = 0.7
 SHINGLE, OVERLAP = 5, 0.8
 BLOCK = 32
+#: Share of an item's score that its rarest terms make up together.
+RARE = 0.65
 #: Items and text bytes per index; more items take several indexes, one after the other.
 INDEX_ITEMS, INDEX_BYTES = 20_000, 8_000_000
 WORD = re.compile(r"\w+")
@@ -66,6 +69,29 @@ class ItemIndex:
                 impacts.append(value / total)
         self.block_max = [[max(v[i:i + BLOCK]) for i in range(0, len(v), BLOCK)] for _, v in self.postings]
         self.term_max = np.array([max(b) for b in self.block_max] + [0.0])
+        self._keep_rare([set(words) for _, words, _ in split])
+
+    def _keep_rare(self, words_of: list[set[str]]) -> None:
+        """Postings of each item's rarest terms, one term after the other, and what other terms can add."""
+        impact = [dict(zip(*p)) for p in self.postings]
+        rare: list[list[tuple[int, float]]] = [[] for _ in self.postings]
+        self.rest = np.ones(len(words_of))
+        for item, words in enumerate(words_of):
+            for word in sorted(words, key=lambda w: (len(impact[self.terms[w]]), -len(w), w)):
+                if self.rest[item] <= 1 - RARE:
+                    break
+                rare[self.terms[word]].append((item, impact[self.terms[word]][item]))
+                self.rest[item] -= impact[self.terms[word]][item]
+        self.rare_count = np.array([len(r) for r in rare], np.int64)
+        self.rare_start = np.cumsum(self.rare_count) - self.rare_count
+        self.rare_items = np.array([i for r in rare for i, _ in r], np.int64)
+        self.rare_impacts = np.array([v for r in rare for _, v in r])
+
+    def possible(self, terms: np.ndarray, threshold: float) -> bool:
+        """Whether some item could score ``threshold`` for the distinct ``terms``."""
+        count = self.rare_count[terms]
+        at = np.arange(count.sum()) + np.repeat(self.rare_start[terms] - np.cumsum(count) + count, count)
+        return bool((np.bincount(self.rare_items[at], self.rare_impacts[at], len(self.rest)) + self.rest).max() >= threshold - 1e-9)
 
     def search(self, terms: list[int], threshold: float) -> list[tuple[int, float]]:
         """All items that score at least ``threshold`` for the distinct ``terms``."""
@@ -122,7 +148,7 @@ class ItemIndex:
             low, high = int(first[at]), int(last[at])
             distinct = np.unique(terms[low:high])
             distinct = distinct[distinct >= 0]
-            if self.term_max[distinct].sum() < threshold:
+            if not len(distinct) or not self.possible(distinct, threshold):
                 continue
             hits = self.search(distinct.tolist(), threshold)
             held = shingles(words[low:high]) if hits else set()

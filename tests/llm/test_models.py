@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from helpers import WORDS, documents, prose
 from streamrelay.llm import decontamination, toxicity, url_filter, url_labels
 from streamrelay.llm.decontamination import ItemIndex
@@ -88,6 +90,7 @@ def test_search_finds_all_items_above_the_threshold():
                     scores[item] = scores.get(item, 0) + impact
             found = index.search(terms, threshold)
             assert {i for i, _ in found} == {i for i, s in scores.items() if s >= threshold}
+            assert not found or index.possible(np.array(terms), threshold)
 
 
 def test_leaks(spark):
