@@ -32,16 +32,14 @@ from pyspark.sql import functions as F
 from streamrelay import config
 from streamrelay.functions.timecols import epoch_us, us_to_ts
 from streamrelay.operators.joins import join_small
+from streamrelay.session import new_run_dir
 
 # Rows of one key beyond which it is not gathered into one task.
-HOT_KEY_ROWS = 1_000_000
-
-# Share of the input sampled to find such keys.
-HOT_SAMPLE_FRACTION = 0.001
+HOT_KEY_ROWS = 200_000
 
 
 def _fold_emissions(xs: Column, ttl_us: int) -> Column:
-    """Positions (0-based) of the emitted elements of a sorted array of rows.
+    """Positions (0-based) and times of the emitted elements of a sorted array of rows.
 
     Seed elements (``_kind`` 0) are emissions made before the input; they set
     the clock but are not rows of the output.
@@ -49,7 +47,7 @@ def _fold_emissions(xs: Column, ttl_us: int) -> Column:
     init = F.struct(
         F.lit(None).cast("bigint").alias("last"),
         F.lit(0).alias("i"),
-        F.array().cast("array<int>").alias("emit"),
+        F.array().cast("array<struct<pos:int,t:bigint>>").alias("emit"),
     )
 
     def step(acc, x):
@@ -57,7 +55,7 @@ def _fold_emissions(xs: Column, ttl_us: int) -> Column:
         return F.when(
             fires,
             F.struct(x["_t"].alias("last"), (acc["i"] + 1).alias("i"),
-                     F.array_append(acc["emit"], acc["i"]).alias("emit")),
+                     F.array_append(acc["emit"], F.struct(acc["i"].alias("pos"), x["_t"].alias("t"))).alias("emit")),
         ).otherwise(
             F.struct(acc["last"].alias("last"), (acc["i"] + 1).alias("i"), acc["emit"].alias("emit"))
         )
@@ -76,13 +74,13 @@ def ttl_dedup_marked(rows: DataFrame, keys: Sequence[str], ttl_ms: int = config.
     ``emitted_at`` is the row's own arrival when it is emitted.
 
     ``hot_keys`` lists keys too large to gather in one task (see
-    :func:`sampled_hot_keys`); their rows take the bucket walk of
+    :func:`hot_keys_of`); their rows take the bucket walk of
     :func:`_walk_marked`, all other keys the fold. Both give the same rows.
     """
     if hot_keys is None:
         return _fold_marked(rows, keys, ttl_ms, carry, seeds)
     keys = list(keys)
-    tagged_keys = _nonnull_keys(hot_keys.select(*keys).distinct(), keys)
+    tagged_keys = _nonnull_keys(hot_keys.select(*keys), keys).checkpoint()
     if tagged_keys.isEmpty():
         return _fold_marked(rows, keys, ttl_ms, carry, seeds)
     tagged_rows = _nonnull_keys(rows, keys)
@@ -109,17 +107,9 @@ def _nonnull_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.select("*", *cols, mask.alias("_k_null"))
 
 
-def sampled_hot_keys(sampled: DataFrame, keys: Sequence[str], fraction: float = HOT_SAMPLE_FRACTION,
-                     hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Keys estimated, from rows sampled at ``fraction``, to hold more than ``hot_rows`` rows.
-
-    A key is flagged when its sampled count reaches half of its expected
-    count at ``hot_rows``, so a truly hot key is missed only with negligible
-    chance; a flagged key that is not hot only takes the slower, equally
-    exact path.
-    """
-    cut = max(1, int(hot_rows * fraction * 0.5))
-    return sampled.groupBy(*keys).count().where(F.col("count") >= cut).select(*keys)
+def hot_keys_of(rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Keys with more than ``hot_rows`` rows, by an exact count that every task reduces first."""
+    return rows.groupBy(*keys).agg(F.count("*").alias("n")).where(F.col("n") > hot_rows).select(*keys)
 
 
 def _walk_marked(rows: DataFrame, keys: list[str], ttl_ms: int, carry: Sequence[str],
@@ -132,30 +122,29 @@ def _walk_marked(rows: DataFrame, keys: list[str], ttl_ms: int, carry: Sequence[
     fell in bucket b - 1, else the first row of b. So the walk visits the
     non-empty buckets in order, and each step is one ``min`` per key over
     that bucket's rows: a partial aggregate, so a key's rows are reduced by
-    every task that holds some. The narrow rows are checkpointed to the
-    shared checkpoint folder first, so each step reads only its bucket.
-    Seeds are emissions of their own bucket, ahead of that bucket's rows.
+    every task that holds some. The narrow rows are first written to the
+    shared checkpoint folder, one partition per bucket, so each step reads
+    only its bucket. A seed comes before all rows of its key, older ones too:
+    it suppresses every row until one TTL after it.
     """
     ttl_us = int(ttl_ms) * 1000
     carry = [c for c in carry if c not in keys and c not in ("arrival_ts", "partition", "offset")]
     t = epoch_us(F.col("arrival_ts"))
-    narrow = rows.select(
-        *keys, t.alias("_t"), "partition", "offset", F.lit(1).alias("_kind"),
-        *[F.col(c) for c in carry],
-    )
-    if seeds is not None:
-        seed_rows = seeds.select(
-            *keys, epoch_us(F.col("emitted_at")).alias("_t"),
-            F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"),
-            F.lit(0).alias("_kind"),
-            *[F.lit(None).cast(narrow.schema[c].dataType).alias(c) for c in carry],
-        )
-        narrow = narrow.unionByName(seed_rows)
-    # Copies of a record are identical rows: one of each is kept.
-    narrow = _nonnull_keys(narrow.distinct(), keys).withColumn(
-        "_b", F.floor(F.col("_t") / F.lit(ttl_us)).cast("bigint")
-    ).checkpoint()
     kid = ["_k_" + k for k in keys] + ["_k_null"]
+    narrow = _nonnull_keys(rows.select(
+        *keys, t.alias("_t"), "partition", "offset", *[F.col(c) for c in carry],
+    ).distinct(), keys)  # copies of a record are identical rows: one of each is kept
+    if seeds is None:
+        narrow = narrow.withColumn("_seed", F.lit(None).cast("bigint"))
+    else:
+        saved = _nonnull_keys(seeds, keys).groupBy(*kid).agg(F.max(epoch_us(F.col("emitted_at"))).alias("_seed"))
+        narrow = join_small(narrow, saved, kid, "left")
+    path = new_run_dir(rows.sparkSession, "hot-keys")
+    bucket = F.floor(F.col("_t") / F.lit(ttl_us)).cast("bigint")
+    narrow = narrow.withColumn("_b", bucket)
+    narrow.write.partitionBy("_b").parquet(path)
+    narrow = rows.sparkSession.read.schema(narrow.schema).parquet(path)
+    free = F.col("_seed").isNull() | (F.col("_t") >= F.col("_seed") + F.lit(ttl_us))
     # Bucket numbers: at most span / ttl + 1 values reach the driver.
     buckets = [r["_b"] for r in narrow.select("_b").distinct().orderBy("_b").collect()]
     latest = None    # per key: the latest emission so far
@@ -170,9 +159,8 @@ def _walk_marked(rows: DataFrame, keys: list[str], ttl_ms: int, carry: Sequence[
             threshold = F.coalesce(F.col("_last") + F.lit(ttl_us), start)
         else:
             threshold = start
-        candidates = rows_b.where((F.col("_kind") == 0) | (F.col("_t") >= threshold))
-        e_b = candidates.groupBy(*kid).agg(
-            F.min(F.struct("_kind", "_t", "partition", "offset")).alias("_e")
+        e_b = rows_b.where(free & (F.col("_t") >= threshold)).groupBy(*kid).agg(
+            F.min(F.struct("_t", "partition", "offset")).alias("_e")
         ).select(*kid, F.col("_e._t").alias("_e_t"), F.col("_e.partition").alias("_e_partition"),
                  F.col("_e.offset").alias("_e_offset"))
         present = narrow.where(F.col("_b") == F.lit(b)).select(*kid).distinct()
@@ -194,13 +182,13 @@ def _walk_marked(rows: DataFrame, keys: list[str], ttl_ms: int, carry: Sequence[
         previous = b
     if table is None:
         return _fold_marked(rows, keys, ttl_ms, carry, seeds)
-    marked = join_small(narrow.where(F.col("_kind") == 1), table, [*kid, "_b"], "left")
+    marked = join_small(narrow, table, [*kid, "_b"], "left")
     emitted = (
         (F.col("_t") == F.col("_e_t"))
         & F.col("partition").eqNullSafe(F.col("_e_partition"))
         & F.col("offset").eqNullSafe(F.col("_e_offset"))
     )
-    emitted_at = F.when(F.col("_e_t") <= F.col("_t"), F.col("_e_t")).otherwise(F.col("_prev_t"))
+    emitted_at = F.when(F.col("_e_t") <= F.col("_t"), F.col("_e_t")).otherwise(F.coalesce("_prev_t", "_seed"))
     return marked.select(
         *keys, "partition", "offset", us_to_ts(F.col("_t")).alias("arrival_ts"),
         *[F.col(c) for c in carry],
@@ -240,17 +228,17 @@ def _fold_marked(rows: DataFrame, keys: Sequence[str], ttl_ms: int = config.DEDU
     # A set drops copies of a record map-side, before the shuffle.
     grouped = elems.groupBy(*keys).agg(F.array_sort(F.collect_set("_x")).alias("_xs"))
     folded = grouped.select(*keys, "_xs", _fold_emissions(F.col("_xs"), ttl_us).alias("_emit"))
-    exploded = folded.select(*keys, "_xs", "_emit", F.posexplode("_xs").alias("_pos", "_x"))
-    prev_emit = F.array_max(F.filter("_emit", lambda e: e <= F.col("_pos")))
-    emitted_at_us = F.element_at("_xs", prev_emit + 1)["_t"]
+    # Only the few emissions go with every row, never the key's other rows.
+    exploded = folded.select(*keys, "_emit", F.posexplode("_xs").alias("_pos", "_x"))
+    last = F.array_max(F.filter("_emit", lambda e: e["pos"] <= F.col("_pos")))
     out = exploded.where(F.col("_x._kind") == 1).select(
         *keys,
         F.col("_x.partition").alias("partition"),
         F.col("_x.offset").alias("offset"),
         us_to_ts(F.col("_x._t")).alias("arrival_ts"),
         *[F.col(f"_x._row.{c}").alias(c) for c in carry],
-        F.array_contains("_emit", F.col("_pos")).alias("emitted"),
-        us_to_ts(emitted_at_us).alias("emitted_at"),
+        (last["pos"] == F.col("_pos")).alias("emitted"),
+        us_to_ts(last["t"]).alias("emitted_at"),
     )
     return out
 

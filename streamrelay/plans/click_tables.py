@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from streamrelay import config
 from streamrelay.functions.timecols import epoch_us
 from streamrelay.functions.topics import is_valid_topic
+from streamrelay.operators.dedup import HOT_KEY_ROWS
 from streamrelay.operators.dedup import dedup_state_at as live_dedup_state
 from streamrelay.operators.filters import filter_clicks
 from streamrelay.operators.split import platform_routes, split_by_predicates
@@ -42,9 +43,9 @@ def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode.decoded(inputs.clicks_with_reason(inputs.click_records(spark, tables_dir)))
 
 
-def _hot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dedup keys too large for one task, estimated from a sample of the click records."""
-    return job.hot_dedup_keys(inputs.click_records(spark, tables_dir))
+def _hot(spark: SparkSession, tables_dir: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Dedup keys too large for one task."""
+    return job.hot_dedup_keys(inputs.click_records(spark, tables_dir), hot_rows)
 
 
 def _distinct(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
@@ -87,31 +88,32 @@ def split_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split_by_predicates(rows, platform_routes(), "UNKNOWN").select("partition", "offset", "route")
 
 
-def _app_marked(spark: SparkSession, tables_dir: str, seeds: DataFrame | None = None) -> DataFrame:
+def _app_marked(spark: SparkSession, tables_dir: str, hot_rows: int) -> DataFrame:
     tagged = job.routed_branches(_decoded(spark, tables_dir))
-    return job.app_marked(tagged, config.DEDUP_TTL_MS, seeds, _hot(spark, tables_dir))
+    return job.app_marked(tagged, config.DEDUP_TTL_MS, hot_keys=_hot(spark, tables_dir, hot_rows))
 
 
-def dedup_ttl(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dedup_ttl(spark: SparkSession, tables_dir: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """APP clicks with a user emitted by the seven-day TTL dedup."""
-    marked = _app_marked(spark, tables_dir)
+    marked = _app_marked(spark, tables_dir, hot_rows)
     return marked.where("emitted").select("partition", "offset", "userId", "timestamp", "arrival_ts")
 
 
-def duplicate_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+def duplicate_redeliveries(spark: SparkSession, tables_dir: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """APP clicks dropped as repeats, with the emission that suppressed each and its age."""
-    marked = _app_marked(spark, tables_dir)
+    marked = _app_marked(spark, tables_dir, hot_rows)
     age_ms = F.floor((epoch_us(F.col("arrival_ts")) - epoch_us(F.col("emitted_at"))) / 1000).cast("bigint")
     return marked.where(~F.col("emitted")).select(
         "partition", "offset", "userId", "timestamp", "arrival_ts", "emitted_at", age_ms.alias("age_ms")
     )
 
 
-def dedup_state_at(spark: SparkSession, tables_dir: str, as_of: str = STATE_AS_OF) -> DataFrame:
+def dedup_state_at(spark: SparkSession, tables_dir: str, as_of: str = STATE_AS_OF,
+                   hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Dedup keys still live at ``as_of`` and when each was last emitted."""
     tagged = job.routed_branches(_decoded(spark, tables_dir))
     rows = job.app_candidates(tagged)
-    return live_dedup_state(rows, job.DEDUP_KEYS, as_of, hot_keys=_hot(spark, tables_dir)).select(
+    return live_dedup_state(rows, job.DEDUP_KEYS, as_of, hot_keys=_hot(spark, tables_dir, hot_rows)).select(
         "userId", "timestamp", "emitted_at")
 
 
@@ -158,10 +160,11 @@ def project_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _products(spark, tables_dir).drop("topic")
 
 
-def click_to_product_seeded(spark: SparkSession, tables_dir: str) -> DataFrame:
+def click_to_product_seeded(spark: SparkSession, tables_dir: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """The click job with dedup state restored from the saved snapshot."""
     seeds = job.seeds_from_snapshot(inputs.dedup_snapshot(spark, tables_dir))
-    return job.click_to_product(_decoded(spark, tables_dir), seeds=seeds, hot_keys=_hot(spark, tables_dir))
+    return job.click_to_product(_decoded(spark, tables_dir), seeds=seeds,
+                                hot_keys=_hot(spark, tables_dir, hot_rows))
 
 
 def click_to_product_backfill(spark: SparkSession, tables_dir: str,

@@ -22,15 +22,13 @@ from streamrelay import config
 from streamrelay.functions.topics import is_valid_topic
 from streamrelay.operators.dedup import (
     HOT_KEY_ROWS,
-    HOT_SAMPLE_FRACTION,
-    sampled_hot_keys,
+    hot_keys_of,
     ttl_dedup,
     ttl_dedup_marked,
 )
 from streamrelay.operators.filters import filter_clicks
 from streamrelay.operators.split import branch, platform_routes, split_by_predicates
 from streamrelay.sources import decode
-from streamrelay.sources.records import RECORD_SCHEMA
 
 DEDUP_KEYS = ["userId", "timestamp"]
 CLICK_FIELDS = [
@@ -48,47 +46,19 @@ def routed_branches(clicks: DataFrame) -> DataFrame:
     return split_by_predicates(kept, platform_routes(), "UNKNOWN")
 
 
-def web_branch(tagged: DataFrame) -> DataFrame:
-    """WEB clicks pass as they are; copies of one record count once."""
-    return branch(tagged, "WEB").drop("route").distinct()
-
-
 def app_candidates(tagged: DataFrame) -> DataFrame:
     """APP clicks with a user: the input of the dedup."""
     return branch(tagged, "APP").drop("route").where(F.col("userId").isNotNull())
 
 
-def hot_dedup_keys(records: DataFrame, fraction: float = HOT_SAMPLE_FRACTION,
-                   file_share: float = 0.01) -> DataFrame | None:
-    """APP dedup keys too large for one task, estimated from a sample of the raw records.
+def hot_dedup_keys(records: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """APP dedup keys with more than ``hot_rows`` rows; they take the dedup's bucket walk.
 
-    Only a seeded share of the table's files is read (all of them when there
-    are few), and only sampled rows of those are decoded, so finding hot keys
-    costs a small fraction of the job. The keys found take the dedup's bucket
-    walk. None when the table is too small to hold a hot key.
+    Counted over all records. The count reads only the members that make up
+    the key, and tasks reduce it before the shuffle.
     """
-    spark = records.sparkSession
-    files = sorted(records.inputFiles())
-    if files and spark.read.schema(RECORD_SCHEMA).parquet(*files).count() < HOT_KEY_ROWS:
-        # Fewer rows than a hot key holds: no key can be hot (a footer-only count).
-        return None
-    if len(files) > 100:
-        step = max(1, round(1 / file_share))
-        files = files[::step]
-        share = len(files) / len(records.inputFiles())
-    else:
-        share = 1.0
-    raw = spark.read.schema(RECORD_SCHEMA).parquet(*files) if files else records
-    sample = raw.sample(fraction=fraction, seed=17)
-    decoded = decode.decoded(decode.decode_clicks_with_reason(sample))
-    return sampled_hot_keys(app_candidates(routed_branches(decoded)), DEDUP_KEYS, fraction * share)
-
-
-def app_branch(tagged: DataFrame, ttl_ms: int = config.DEDUP_TTL_MS,
-               seeds: DataFrame | None = None, hot_keys: DataFrame | None = None) -> DataFrame:
-    """APP clicks emitted by the TTL dedup on ``(userId, timestamp)``."""
-    carry = ["topic", "object", "platform", "productName", "productTopic"]
-    return ttl_dedup(app_candidates(tagged), DEDUP_KEYS, ttl_ms, carry, seeds, hot_keys)
+    clicks = decode.decoded(decode.decode_clicks_with_reason(records))
+    return hot_keys_of(app_candidates(routed_branches(clicks)), DEDUP_KEYS, hot_rows)
 
 
 def app_marked(tagged: DataFrame, ttl_ms: int = config.DEDUP_TTL_MS,

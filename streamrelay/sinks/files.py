@@ -15,11 +15,12 @@ def write_routed(encoded: DataFrame, path: str) -> None:
     """Write each row to the destination named by its ``topic`` column, and nowhere else.
 
     Rows are clustered by topic before the write so that each task writes few
-    folders; topic names are kept case-sensitive.
+    folders; Spark splits a large topic over several tasks. Topic names are
+    kept case-sensitive.
     """
     (
         encoded.select("topic", "value")
-        .repartition("topic")
+        .hint("rebalance", "topic")
         .write.mode("append")
         .partitionBy("topic")
         .parquet(path)

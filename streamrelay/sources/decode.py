@@ -23,23 +23,24 @@ from streamrelay import config
 from streamrelay.functions.numbers import integer_from_variant
 from streamrelay.functions.text import is_uuid_text, normalize_enum
 
-# Parse options: reject single-quoted text; keep malformed text aside.
+# Parse options: reject single-quoted text and NaN; keep malformed text aside.
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_corrupt",
 }
 
 # Click members as read from JSON; timestamp stays VARIANT to check its type.
 CLICK_JSON = (
     "userId STRING, object STRING, platform STRING, productName STRING, "
-    "productTopic STRING, timestamp VARIANT, data STRING, _corrupt STRING"
+    "productTopic STRING, timestamp VARIANT, data STRING"
 )
 
 # Trigger members as read from JSON.
 TRIGGER_JSON = (
     "userId STRING, triggerName STRING, status STRING, deviceType STRING, "
-    "category STRING, count VARIANT, timestamp VARIANT, data STRING, _corrupt STRING"
+    "category STRING, count VARIANT, timestamp VARIANT, data STRING"
 )
 
 CLICK_COLUMNS = [
@@ -54,6 +55,10 @@ TRIGGER_COLUMNS = [
 
 SKIPPED = "json_null"
 
+# A JSON parser stops after the first value it finds. Each text is parsed as a member that
+# this one follows: it is read only if nothing but the one value stands before it.
+_END = "end-of-record"
+
 
 def _decode(records: DataFrame, json_schema: str, members: list[tuple[str, Column]],
             checks: list[tuple[str, Column]]) -> DataFrame:
@@ -65,22 +70,25 @@ def _decode(records: DataFrame, json_schema: str, members: list[tuple[str, Colum
     parse inside the filter.
     """
     text = F.col("value").cast("string")
-    parsed = F.from_json(text, json_schema, _JSON_OPTIONS)
+    parsed = F.from_json(
+        F.concat(F.lit('{"record-value":'), text, F.lit(f'\n,"{_END}":"{_END}"}}')),
+        f"`record-value` STRUCT<{json_schema}>, `{_END}` STRING, _corrupt STRING", _JSON_OPTIONS,
+    )
     staged = records.select(
         "topic", "partition", "offset", F.col("record_ts").alias("arrival_ts"), "key", "value",
-        F.explode(F.array(parsed)).alias("_j"),
-    )
-    j = F.col("_j")
+        F.explode(F.array(parsed)).alias("_p"),
+    ).withColumn("_j", F.col("_p")["record-value"])
     value = F.col("value")
-    corrupt = j["_corrupt"].isNotNull()
-    # Valid JSON that is not an object also lands in _corrupt; tell the two apart.
-    loose = F.try_parse_json(value.cast("string"))
+    no_object = F.col("_p")["_corrupt"].isNotNull() | F.col("_j").isNull() | F.col("_p")[_END].isNull()
+    # Valid JSON that is not an object is no_object too; tell the two apart.
+    loose = F.try_parse_json(F.concat(F.lit("["), value.cast("string"), F.lit(f'\n,"{_END}"]')))
+    one_value = F.coalesce(F.try_variant_get(loose, "$[1]", "string") == F.lit(_END), F.lit(False))
     reason = (
         F.when(value.isNull(), F.lit("null_value"))
         .when(~F.is_valid_utf8(value), F.lit("not_utf8"))
-        .when(j.isNull() | (corrupt & loose.isNull()), F.lit("not_json"))
-        .when(corrupt & F.is_variant_null(loose), F.lit(SKIPPED))
-        .when(corrupt, F.lit("not_object"))
+        .when(no_object & ~one_value, F.lit("not_json"))
+        .when(no_object & F.is_variant_null(F.try_variant_get(loose, "$[0]", "variant")), F.lit(SKIPPED))
+        .when(no_object, F.lit("not_object"))
     )
     for name, bad in checks:
         reason = reason.when(bad, F.lit(name))
