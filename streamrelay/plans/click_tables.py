@@ -173,19 +173,19 @@ def click_to_product_backfill(spark: SparkSession, tables_dir: str,
     """Recompute the products of one week of arrivals and swap them into the output.
 
     Earlier arrivals still feed the dedup, so a repeat of a click emitted
-    before the week stays suppressed. Only the week's day partitions of the
-    output (``out_dir``, a table partitioned by ``day``) are replaced.
+    before the week stays suppressed. Only the week's rows of the output
+    (``out_dir``, a table partitioned by ``day``) are replaced.
     """
     lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
     # Arrivals after the window cannot change it; they are not read.
     history = _decoded(spark, tables_dir).where(F.col("arrival_ts") < hi)
     kept = job.kept_clicks(history, hot_keys=_hot(spark, tables_dir))
     window = kept.where((F.col("arrival_ts") >= lo) & (F.col("arrival_ts") < hi))
-    rows = _window_products(window)
+    rows = _window_products(window).drop("day")
     path = out_dir or new_run_dir(spark, "click-backfill")
-    files.replace_window(rows, path)
-    out = spark.read.parquet(path)
-    return out.where((F.col("day") >= F.to_date(lo)) & (F.col("day") < F.to_date(hi))).select(*job.PRODUCT_COLUMNS)
+    files.replace_window(rows, path, "arrival_ts", lo, hi)
+    schema = rows.withColumn("day", F.current_date()).schema
+    return files.read_window(spark, path, schema, "arrival_ts", lo, hi).select(*job.PRODUCT_COLUMNS)
 
 
 def _window_products(window: DataFrame) -> DataFrame:
@@ -193,7 +193,7 @@ def _window_products(window: DataFrame) -> DataFrame:
     day = F.date_from_unix_date(F.floor(epoch_us(F.col("arrival_ts")) / 86_400_000_000).cast("int"))
     return window.where(is_valid_topic(F.col("productTopic"))).select(
         "partition", "offset", F.col("productTopic").alias("topic"), "userId",
-        "productName", "object", "platform", "timestamp", day.alias("day"),
+        "productName", "object", "platform", "timestamp", "arrival_ts", day.alias("day"),
     )
 
 

@@ -28,6 +28,9 @@ CHUNKS = 4
 # Ticks after the last record: far enough for every timer to run out.
 TAIL = dt.timedelta(days=30)
 
+# Wait of the live variant: short, so that it passes while a finished input is still watched.
+LIVE_WAIT_MS = 2_000
+
 # Wait of the 30-minute alert variant.
 LONG_WAIT_MS = 30 * 60 * 1000
 
@@ -91,7 +94,8 @@ def _alerts(spark: SparkSession, tables_dir: str, name: str, wait_ms: int = conf
 
     # Avro state lets the pending-alert record change version across restarts.
     replay(spark, feed, build, out, f"{run}/checkpoint", segments=segments, tail=TAIL,
-           state_encoding="avro", wall_clock=time_mode == "ProcessingTime")
+           state_encoding="avro", wall_clock=time_mode == "ProcessingTime",
+           settle_s=2 * wait_ms / 1000 + 3 if time_mode == "ProcessingTime" else 0)
     return _read(spark, out, pipelines.ALERT_OUTPUT)
 
 
@@ -139,13 +143,13 @@ def click_to_product_live(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _products(spark, tables_dir, "click-live", time_mode="ProcessingTime")
 
 
-def trigger_to_alert_live(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The alert job on the wall clock: a START is due ten minutes after it is processed.
+def trigger_to_alert_live(spark: SparkSession, tables_dir: str, wait_ms: int = LIVE_WAIT_MS) -> DataFrame:
+    """The alert job on the wall clock: a START is due ``wait_ms`` after it is processed.
 
-    Timers follow the wall clock, so the alerts are those whose ten minutes
-    pass while the replay runs; pending timers do not fire when the input ends.
+    The stream runs on after its last input until the waits have passed, so
+    every START that nothing followed raises its alert without new data.
     """
-    return _alerts(spark, tables_dir, "alert-live", time_mode="ProcessingTime")
+    return _alerts(spark, tables_dir, "alert-live", wait_ms, time_mode="ProcessingTime")
 
 
 def resume_evolved_state(spark: SparkSession, tables_dir: str) -> DataFrame:

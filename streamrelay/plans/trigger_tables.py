@@ -173,11 +173,10 @@ def trigger_to_alert_backfill(spark: SparkSession, tables_dir: str,
         (F.col("arrival_ts") >= earliest) & (F.col("arrival_ts") < hi)
     )
     alerts = job.trigger_to_alert(history).where((F.col("due_at") >= lo) & (F.col("due_at") < hi))
-    day = F.date_from_unix_date(F.floor(epoch_us(F.col("due_at")) / 86_400_000_000).cast("int"))
     path = out_dir or new_run_dir(spark, "alert-backfill")
-    files.replace_window(alerts.withColumn("day", day), path)
-    out = spark.read.parquet(path)
-    return out.where((F.col("due_at") >= lo) & (F.col("due_at") < hi)).select(*job.ALERT_COLUMNS)
+    files.replace_window(alerts, path, "due_at", lo, hi)
+    schema = alerts.withColumn("day", F.current_date()).schema
+    return files.read_window(spark, path, schema, "due_at", lo, hi).select(*job.ALERT_COLUMNS)
 
 
 def trigger_to_alert_from_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,9 +7,13 @@ output, so a failed task or a lost executor leaves no partial rows behind.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamrelay.functions.timecols import epoch_us
+from streamrelay.session import new_run_dir
+
 
 def write_routed(encoded: DataFrame, path: str) -> None:
     """Write each row to the destination named by its ``topic`` column, and nowhere else.
@@ -62,21 +66,47 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     ).parquet(path)
 
 
-def replace_window(rows: DataFrame, path: str, day_column: str = "day") -> None:
-    """Overwrite only the day partitions present in ``rows``; other days stay as they are.
+def replace_window(rows: DataFrame, path: str, time_column: str, start: Column, end: Column) -> None:
+    """Make ``rows`` all that the output holds for ``time_column`` from ``start`` to before ``end``.
 
-    A backfill recomputes a window of days and swaps exactly those partitions
-    (dynamic partition overwrite), so concurrent readers of other days are
-    not disturbed.
+    The output is partitioned by the UTC ``day`` of ``time_column``, and only
+    the window's days are overwritten, so readers of other days are not
+    disturbed. Rows of its first and last day that lie outside the window are
+    kept. A day without rows gets one empty row in place of its old ones;
+    :func:`read_window` leaves such rows out.
     """
+    spark = rows.sparkSession
+    day = F.date_from_unix_date(F.floor(epoch_us(F.col(time_column)) / 86_400_000_000).cast("int"))
+    first, last = F.to_date(start), F.to_date(end - F.expr("INTERVAL 1 MICROSECOND"))
+    new = rows.withColumn("day", day)
+    days = spark.range(1).select(F.explode(F.sequence(first, last)).alias("day"))
+    empty = days.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema], "day")
+    parts = new.unionByName(empty)
+    try:
+        old = spark.read.schema(new.schema).parquet(path)
+    except AnalysisException:  # nothing was written there yet
+        old = None
+    if old is not None:
+        outside = (F.col(time_column) < start) | (F.col(time_column) >= end)
+        parts = parts.unionByName(old.where(F.col("day").between(first, last) & outside))
+    staged = new_run_dir(spark, "window")
+    parts.write.parquet(staged)  # the old rows must be read before their days are replaced
     (
-        rows.write.mode("overwrite")
+        spark.read.schema(parts.schema).parquet(staged)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(day_column)
+        .partitionBy("day")
         .parquet(path)
     )
 
 
+def read_window(spark: SparkSession, path: str, schema, time_column: str, start: Column, end: Column) -> DataFrame:
+    """Rows of a windowed output from ``start`` to before ``end``."""
+    rows = spark.read.schema(schema).parquet(path)
+    inside = (F.col(time_column) >= start) & (F.col(time_column) < end)
+    return rows.where(F.col("day").between(F.to_date(start), F.to_date(end)) & inside)
+
+
 def append_commits(commits: DataFrame, path: str) -> None:
     """Append offset commits to a consumer offsets table."""
     commits.write.mode("append").parquet(path)

@@ -54,6 +54,9 @@ ALERT_OUTPUT = T.StructType([
 # Lateness allowed for records of one instant split across micro-batches.
 WATERMARK_DELAY = "1 second"
 
+# How long a live stream remembers record ids, to drop records that were landed twice.
+COPY_MS = 60 * 60 * 1000
+
 
 def with_clock(records: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Declare the record time as event time, with a small allowance for ties."""
@@ -93,17 +96,22 @@ def click_products_stream(records: DataFrame, ttl_ms: int = config.DEDUP_TTL_MS,
                           time_mode: str = "EventTime", initial: DataFrame | None = None) -> DataFrame:
     """The click job on a stream of click records: product rows with their topic.
 
-    WEB clicks pass through; copies of one record are dropped by a
-    watermark-bounded JVM dedup on the record id. APP clicks go through the
-    TTL dedup state. Rows with an illegal destination are left out.
+    WEB clicks pass through; only copies of one record are dropped. On the
+    record clock that is a watermark-bounded dedup on the record id. On the
+    wall clock there is no watermark, so late rows are never lost, and record
+    ids are remembered for ``COPY_MS``. APP clicks go through the TTL dedup
+    state. Rows with an illegal destination are left out.
     """
-    decoded = decode.decoded(decode.decode_clicks_with_reason(with_clock(records)))
-    tagged = click_job.routed_branches(decoded)
-    web = (
-        tagged.where(F.col("route") == "WEB")
-        .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
-        .select(*APP_OUTPUT.fieldNames())
-    )
+    live = time_mode == "ProcessingTime"
+    clocked = records if live else with_clock(records)
+    tagged = click_job.routed_branches(decode.decoded(decode.decode_clicks_with_reason(clocked)))
+    web = tagged.where(F.col("route") == "WEB")
+    if live:
+        web = web.select(*APP_OUTPUT.fieldNames(), epoch_us(F.col("arrival_ts")).alias("t_us")).groupBy(
+            "partition", "offset").transformWithState(
+            TtlDedupRowProcessor(COPY_MS, APP_OUTPUT.fieldNames(), clock="processing"), APP_OUTPUT, "Append", time_mode)
+    else:
+        web = web.dropDuplicatesWithinWatermark(["topic", "partition", "offset"]).select(*APP_OUTPUT.fieldNames())
     app = dedup_app_stream(tagged, ttl_ms, time_mode, initial)
     kept = web.unionByName(app)
     return kept.where(is_valid_topic(F.col("productTopic"))).select(
@@ -126,7 +134,8 @@ def alerts_stream(records: DataFrame, wait_ms: int = config.ALERT_WAIT_MS, state
     ``initial`` holds restored pending alerts (``userId, triggerName,
     timestamp, due_us``) loaded into the state before the first batch.
     """
-    decoded = decode.decoded(decode.decode_triggers_with_reason(with_clock(records)))
+    clocked = records if time_mode == "ProcessingTime" else with_clock(records)
+    decoded = decode.decoded(decode.decode_triggers_with_reason(clocked))
     valid = filter_triggers(decoded).select(
         "userId", "triggerName", "partition", "offset", "status", "timestamp",
         epoch_us(F.col("arrival_ts")).alias("t_us"),

@@ -170,6 +170,12 @@ class TimeoutAlertProcessor(StatefulProcessor):
         extra = (None,) * (len(self.pending_schema) - 3)
         return (key[0], key[1], timestamp) + extra
 
+    def _seen(self, here: tuple, last: tuple) -> bool:
+        """Whether a row was applied before: on the processing clock only copies are, late rows are not."""
+        if self.clock == "arrival":
+            return here <= last
+        return here[1] == last[1] and here[2] <= last[2]
+
     def _apply(self, key, rows: list, timerValues: TimerValues) -> list[dict]:
         """Apply sorted ``(t_us, partition, offset, status, timestamp)`` rows; return alerts."""
         progress = self.progress.get()
@@ -181,7 +187,7 @@ class TimeoutAlertProcessor(StatefulProcessor):
         now_us = timerValues.getCurrentProcessingTimeInMs() * 1000
         for t_us, partition, offset, status, timestamp in rows:
             here = (int(t_us), int(partition), int(offset))
-            if last_seen is not None and here <= last_seen:
+            if last_seen is not None and self._seen(here, last_seen):
                 continue
             last_seen = here
             now = here[0] if self.clock == "arrival" else now_us
@@ -204,7 +210,10 @@ class TimeoutAlertProcessor(StatefulProcessor):
             self.pending.update(pending)
         elif first_due is not None:
             self.pending.clear()
-        self.progress.update((due,) + last_seen)
+        if due is not None:
+            self.progress.update((due,) + last_seen)
+        elif progress is not None:
+            self.progress.clear()  # an idle key keeps no state
         return alerts
 
     def _fire(self, expiredTimerInfo: ExpiredTimerInfo) -> list[dict]:
@@ -216,7 +225,7 @@ class TimeoutAlertProcessor(StatefulProcessor):
             return []
         record = self.pending.get()
         self.pending.clear()
-        self.progress.update((None,) + tuple(progress[1:]))
+        self.progress.clear()
         return [] if record is None else [self._alert(record, due)]
 
     def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
@@ -272,7 +281,8 @@ class TimeoutAlertRowProcessor(TimeoutAlertProcessor):
     """
 
     def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[Row]:
-        tuples = sorted((r["t_us"], r["partition"], r["offset"], r["status"], r["timestamp"]) for r in rows)
+        order = (lambda r: r[:3]) if self.clock == "arrival" else (lambda r: r[1:3])
+        tuples = sorted(((r["t_us"], r["partition"], r["offset"], r["status"], r["timestamp"]) for r in rows), key=order)
         for alert in self._apply(key, tuples, timerValues):
             yield self._row(alert)
 

@@ -56,6 +56,10 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
         raise RuntimeError(f"could not move {src} to {dst}")
 
 
+# Most rows, about, that one chunk and so one micro-batch of a replay holds.
+CHUNK_ROWS = 5_000_000
+
+
 class ReplayFeed:
     """Stage a record table chunk by chunk into a file-stream source folder."""
 
@@ -65,6 +69,7 @@ class ReplayFeed:
         self.source_dir = f"{run_dir}/source"
         self.staging_dir = f"{run_dir}/staging"
         t = epoch_us(F.col("record_ts"))
+        chunks = max(chunks, -(-records.count() // CHUNK_ROWS))
         probs = [i / chunks for i in range(1, chunks)] or [0.5]
         # One pass gives the chunk cuts (approximate quantiles of the record
         # time), the last record time and the topic name.
@@ -76,9 +81,7 @@ class ReplayFeed:
         cuts = sorted(set(int(c) for c in (bounds["cuts"] or []))) if chunks > 1 else []
         self._last_ts = bounds["hi"]
         self._topic = bounds["topic"]
-        chunk = F.lit(0)
-        for c in cuts:
-            chunk = chunk + F.when(t > F.lit(c), 1).otherwise(0)
+        chunk = F.size(F.filter(F.lit(cuts), lambda c: c < t)) if cuts else F.lit(0)
         self.chunks = len(cuts) + 1
         self.staged = 0
         _mkdirs(spark, self.source_dir)
@@ -94,7 +97,6 @@ class ReplayFeed:
         """The streaming DataFrame over the source folder, with the record columns."""
         return (
             self.spark.readStream.schema(SOURCE_SCHEMA)
-            .option("maxFilesPerTrigger", 1_000_000)
             .parquet(self.source_dir)
             .drop("chunk")
         )

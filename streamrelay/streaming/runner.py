@@ -19,9 +19,6 @@ from pyspark.sql.streaming import StreamingQuery
 from streamrelay.session import apply_streaming_conf
 from streamrelay.streaming.replay import ReplayFeed
 
-# How long a single micro-batch may take before the run is abandoned.
-BATCH_TIMEOUT_S = 600
-
 
 def start_query(stream: DataFrame, out_dir: str, checkpoint: str,
                 partition_by: Sequence[str] = (), interval: str = "0 seconds") -> StreamingQuery:
@@ -59,21 +56,22 @@ def _drain_clocked(query: StreamingQuery, before: int) -> int:
     fire them, so it is never idle; instead the file source's log offset
     shows that the newly staged files were taken.
     """
-    deadline = time.time() + BATCH_TIMEOUT_S
-    while time.time() < deadline:
+    while True:
         if query.exception() is not None:
             raise query.exception()
         done = max([_source_offset(p) for p in query.recentProgress] + [-1])
         if done > before:
             return done
+        if not query.isActive:
+            raise RuntimeError("the stream was stopped before it took its input")
         time.sleep(0.2)
-    raise TimeoutError("micro-batch did not finish in time")
 
 
 def replay(spark: SparkSession, feed: ReplayFeed, build: Callable[[DataFrame, int], DataFrame],
            out_dir: str, checkpoint: str, partition_by: Sequence[str] = (),
            segments: Sequence[int] = (), tail: dt.timedelta | None = None,
-           state_encoding: str = "unsaferow", wall_clock: bool = False) -> None:
+           state_encoding: str = "unsaferow", wall_clock: bool = False,
+           settle_s: float = 0.0) -> None:
     """Replay every chunk of ``feed`` through the query ``build`` makes, then stop.
 
     ``build(stream, segment)`` returns the streaming result; ``segments``
@@ -82,7 +80,8 @@ def replay(spark: SparkSession, feed: ReplayFeed, build: Callable[[DataFrame, in
     query, e.g. its state schema). ``tail`` stages two tick records that far
     past the last record, so that event-time timers all run out.
     ``state_encoding`` is the state store row format for the whole run;
-    ``wall_clock`` marks a query whose timers follow processing time.
+    ``wall_clock`` marks a query whose timers follow processing time; it runs
+    on for ``settle_s`` seconds after the last input, so that they can fire.
     """
     apply_streaming_conf(spark, state_encoding)
     # On the record clock, timers that fall due are fired by the next batch
@@ -120,6 +119,7 @@ def replay(spark: SparkSession, feed: ReplayFeed, build: Callable[[DataFrame, in
             drain(query)
             feed.finish(tail, 1)
             drain(query)
+        time.sleep(settle_s)
     finally:
         query.stop()
         spark.conf.set(no_data_key, no_data_before)
