@@ -140,6 +140,10 @@ class ItemIndex:
         """Items whose question and answer ``text`` holds, with the passage that shows it."""
         words = WORD.findall(text.lower())
         terms = np.fromiter(map(self.terms.get, words, repeat(-1)), np.int64, len(words))
+        every = np.unique(terms)
+        every = every[every >= 0]
+        if not len(every) or not self.possible(every, threshold):
+            return []
         reach = np.concatenate(([0.0], np.cumsum(self.term_max[terms])))
         first = np.arange(0, max(len(words) - self.longest, 1), self.longest)
         last = np.minimum(first + 2 * self.longest, len(words))
