@@ -8,9 +8,9 @@ import os
 import duckdb
 import pytest
 
-from streamrelay.plans import record_tables
+from streamrelay.plans import lag, record_tables
 
-TABLES = ["click_records", "trigger_records", "consumer_offsets"]
+TABLES = ["click_records", "trigger_records", "consumer_offsets", "stream_batches"]
 
 CASES = [
     ("next_offsets", record_tables.next_offsets, record_tables.NEXT_OFFSETS_SQL),
@@ -18,6 +18,7 @@ CASES = [
     ("late_records", record_tables.late_records, record_tables.LATE_RECORDS_SQL),
     ("click_source", record_tables.click_source, record_tables.CLICK_SOURCE_SQL),
     ("trigger_source", record_tables.trigger_source, record_tables.TRIGGER_SOURCE_SQL),
+    ("stream_lag", lag.stream_lag, lag.STREAM_LAG_SQL),
 ]
 
 
