@@ -197,16 +197,20 @@ def _window_products(window: DataFrame) -> DataFrame:
     )
 
 
-def click_to_product_from_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The click job from the group's committed offsets; commits the next offsets after."""
+def click_to_product_from_offsets(spark: SparkSession, tables_dir: str, commits_dir: str | None = None) -> DataFrame:
+    """The click job from the group's committed offsets; commits the next offsets after.
+
+    Runs that share ``commits_dir`` continue where the one before stopped.
+    Without it, the commits go to a fresh folder.
+    """
     records = inputs.click_records(spark, tables_dir)
-    selected = select_from_offsets(records, inputs.consumer_offsets(spark, tables_dir))
+    selected = select_from_offsets(records, inputs.consumer_offsets(spark, tables_dir, commits_dir))
     products = job.click_to_product(decode.decoded(inputs.clicks_with_reason(selected)),
                                     hot_keys=job.hot_dedup_keys(records))
     path = new_run_dir(spark, "click-from-offsets")
     products.write.parquet(f"{path}/products")
-    files.append_commits(commit_rows(next_offsets(selected)), f"{path}/consumer_offsets")
-    return spark.read.parquet(f"{path}/products")
+    files.append_commits(commit_rows(next_offsets(selected)), commits_dir or f"{path}/consumer_offsets")
+    return spark.read.schema(products.schema).parquet(f"{path}/products")
 
 
 def encode_products(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streamrelay.sinks import files
 from streamrelay.sources import decode
 from streamrelay.sources.records import read_records, read_table, table_path
 
@@ -22,8 +23,10 @@ def trigger_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_records(spark, table_path(tables_dir, TRIGGERS))
 
 
-def consumer_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, OFFSETS)
+def consumer_offsets(spark: SparkSession, tables_dir: str, commits_dir: str | None = None) -> DataFrame:
+    """The group commits landed with the topics, and those that earlier runs left in ``commits_dir``."""
+    landed = read_table(spark, tables_dir, OFFSETS)
+    return landed.unionByName(files.read_commits(spark, commits_dir)) if commits_dir else landed
 
 
 def dedup_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

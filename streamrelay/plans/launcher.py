@@ -1,25 +1,22 @@
 """Start every enabled job, each with its own input, checkpoint and output.
 
-A job whose flag is off is not started. Each enabled job replays its own
-topic table through its streaming query, with a checkpoint and a destination
-of its own below one run folder, and the launcher reports how many rows each
-destination received.
+A job whose flag is off is not started. The enabled jobs run at the same time,
+each in a session of its own, since their state stores are set up differently.
+Each replays its own topic table and keeps its files in its own folder, and the
+launcher reports how many rows each destination received.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from streamrelay import config
-from streamrelay.plans import inputs
-from streamrelay.plans.streams import CHUNKS, TAIL
+from streamrelay.plans.streams import alerts_of_replay, products_of_replay
 from streamrelay.session import new_run_dir
-from streamrelay.streaming import pipelines
-from streamrelay.streaming.replay import ReplayFeed
-from streamrelay.streaming.runner import replay
 
 
 @dataclass(frozen=True)
@@ -32,33 +29,34 @@ class JobSettings:
     alert_wait_ms: int = config.ALERT_WAIT_MS
 
 
-def start_jobs(spark: SparkSession, tables_dir: str, settings: JobSettings = JobSettings()) -> DataFrame:
-    """Run the enabled jobs; one row per job run: ``job, rows`` written."""
-    run = new_run_dir(spark, "jobs")
-    reports = []
+def _own_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark`` that can change them for itself."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
+
+
+def start_jobs(spark: SparkSession, tables_dir: str, settings: JobSettings = JobSettings(),
+               run_dir: str | None = None) -> DataFrame:
+    """Run the enabled jobs together; one row per job run: ``job, rows`` written.
+
+    Each job's files lie in a folder with its name below ``run_dir``, by
+    default a fresh one.
+    """
+    run = run_dir or new_run_dir(spark, "jobs")
+    jobs: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
     if settings.click_to_product:
-        base = f"{run}/click_to_product"
-        feed = ReplayFeed(spark, inputs.click_records(spark, tables_dir), f"{base}/input", CHUNKS)
-        replay(spark, feed, lambda s, _: pipelines.click_products_stream(s, settings.dedup_ttl_ms),
-               f"{base}/output", f"{base}/checkpoint", partition_by=["topic"], tail=TAIL)
-        written = spark.read.schema(pipelines.PRODUCT_SCHEMA).option("basePath", f"{base}/output").parquet(
-            f"{base}/output")
-        reports.append(written.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit("click_to_product").alias("job"), "rows"))
+        jobs["click_to_product"] = lambda session, folder: products_of_replay(
+            session, tables_dir, folder, settings.dedup_ttl_ms)
     if settings.trigger_to_alert:
-        base = f"{run}/trigger_to_alert"
-        feed = ReplayFeed(spark, inputs.trigger_records(spark, tables_dir), f"{base}/input", CHUNKS)
-        replay(spark, feed, lambda s, _: pipelines.alerts_stream(s, settings.alert_wait_ms),
-               f"{base}/output", f"{base}/checkpoint", tail=TAIL, state_encoding="avro")
-        written = spark.read.schema(pipelines.ALERT_OUTPUT).parquet(f"{base}/output")
-        reports.append(written.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit("trigger_to_alert").alias("job"), "rows"))
-    if not reports:
-        return spark.createDataFrame([], "job STRING, rows BIGINT")
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+        jobs["trigger_to_alert"] = lambda session, folder: alerts_of_replay(
+            session, tables_dir, folder, settings.alert_wait_ms)
+    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
+        written = {name: pool.submit(lambda name=name, job=job: job(_own_session(spark), f"{run}/{name}").count())
+                   for name, job in jobs.items()}
+    return spark.createDataFrame([(name, rows.result()) for name, rows in written.items()], "job STRING, rows BIGINT")
 
 
 def run_enabled_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from streamrelay.operators.ordering import late_records as late
 from streamrelay.plans import inputs
+from streamrelay.session import new_run_dir
+from streamrelay.sinks.files import append_commits
+from streamrelay.sources.offsets import commit_rows, select_from_offsets
 from streamrelay.sources.offsets import next_offsets as next_offs
-from streamrelay.sources.offsets import select_from_offsets
 from streamrelay.sources.offsets import starting_offsets as start_offs
 
 SOURCE_COLUMNS = ["topic", "partition", "offset", "arrival_ts", "key", "value"]
@@ -115,9 +117,15 @@ def starting_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return start_offs(records, inputs.consumer_offsets(spark, tables_dir))
 
 
-def next_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Offsets to commit per partition of both topics after reading every record."""
-    return next_offs(_both_topics(spark, tables_dir, ["topic", "partition", "offset"]))
+def next_offsets(spark: SparkSession, tables_dir: str, commits_dir: str | None = None) -> DataFrame:
+    """Commit the offsets that follow every record of both topics, and return them.
+
+    They are appended to ``commits_dir``, by default a fresh folder. The few
+    rows, one per partition, are checkpointed so that the topics are read once.
+    """
+    offsets = next_offs(_both_topics(spark, tables_dir, ["topic", "partition", "offset"])).checkpoint()
+    append_commits(commit_rows(offsets), commits_dir or new_run_dir(spark, "offsets"))
+    return offsets
 
 
 def late_records(spark: SparkSession, tables_dir: str) -> DataFrame:

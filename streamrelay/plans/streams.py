@@ -8,6 +8,7 @@ destination, and returns what the destination holds at the end.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from streamrelay.plans import triggers as trigger_job
 from streamrelay.session import new_run_dir
 from streamrelay.streaming import pipelines
 from streamrelay.streaming.replay import ReplayFeed
-from streamrelay.streaming.runner import replay
+from streamrelay.streaming.runner import append_available, replay
 
 # Chunks the replay cuts a table into (one or more micro-batches each).
 CHUNKS = 4
@@ -42,23 +43,33 @@ def _read(spark: SparkSession, path: str, schema, partition_by: str | None = Non
     return reader.parquet(path).select(*schema.fieldNames())
 
 
-def _products(spark: SparkSession, tables_dir: str, name: str, segments=(),
-              time_mode: str = "EventTime", initial: DataFrame | None = None) -> DataFrame:
-    run = new_run_dir(spark, name)
+def _keep_rejects(feed: ReplayFeed, run: str, rejects: Callable[[DataFrame], DataFrame]) -> None:
+    """Write the rejected records of a replayed table to the run's quarantine."""
+    landed = feed.stream().where("offset >= 0")  # the closing ticks have negative offsets
+    append_available(rejects(landed), f"{run}/quarantine", f"{run}/quarantine-checkpoint")
+
+
+def products_of_replay(spark: SparkSession, tables_dir: str, run: str, ttl_ms: int = config.DEDUP_TTL_MS,
+                       segments=(), time_mode: str = "EventTime", initial: DataFrame | None = None) -> DataFrame:
+    """Replay the click table through the click stream, with all its files below ``run``."""
     feed = ReplayFeed(spark, inputs.click_records(spark, tables_dir), run, CHUNKS)
     out = f"{run}/products"
 
     def build(stream: DataFrame, segment: int) -> DataFrame:
         # Restored state is loaded by the query's first run only.
-        return pipelines.click_products_stream(stream, time_mode=time_mode,
-                                               initial=initial if segment == 0 else None)
+        return pipelines.click_products_stream(stream, ttl_ms, time_mode, initial if segment == 0 else None)
 
     replay(spark, feed, build, out,
            f"{run}/checkpoint", partition_by=["topic"], segments=segments, tail=TAIL,
            wall_clock=time_mode == "ProcessingTime")
+    _keep_rejects(feed, run, pipelines.rejected_clicks_stream)
     return _read(spark, out, pipelines.PRODUCT_SCHEMA, "topic")
 
 
+def _products(spark: SparkSession, tables_dir: str, name: str, **options) -> DataFrame:
+    return products_of_replay(spark, tables_dir, new_run_dir(spark, name), **options)
+
+
 def click_to_product_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The click job on the click table replayed as a stream, one file folder per topic."""
     return _products(spark, tables_dir, "click-stream")
@@ -79,10 +90,10 @@ def dedup_ttl_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(out)
 
 
-def _alerts(spark: SparkSession, tables_dir: str, name: str, wait_ms: int = config.ALERT_WAIT_MS,
-            segments=(), versions=(1,), time_mode: str = "EventTime",
-            initial: DataFrame | None = None) -> DataFrame:
-    run = new_run_dir(spark, name)
+def alerts_of_replay(spark: SparkSession, tables_dir: str, run: str, wait_ms: int = config.ALERT_WAIT_MS,
+                     segments=(), versions=(1,), time_mode: str = "EventTime",
+                     initial: DataFrame | None = None) -> DataFrame:
+    """Replay the trigger table through the alert stream, with all its files below ``run``."""
     feed = ReplayFeed(spark, inputs.trigger_records(spark, tables_dir), run, CHUNKS)
     out = f"{run}/alerts"
 
@@ -96,9 +107,14 @@ def _alerts(spark: SparkSession, tables_dir: str, name: str, wait_ms: int = conf
     replay(spark, feed, build, out, f"{run}/checkpoint", segments=segments, tail=TAIL,
            state_encoding="avro", wall_clock=time_mode == "ProcessingTime",
            settle_s=2 * wait_ms / 1000 + 3 if time_mode == "ProcessingTime" else 0)
+    _keep_rejects(feed, run, pipelines.rejected_triggers_stream)
     return _read(spark, out, pipelines.ALERT_OUTPUT)
 
 
+def _alerts(spark: SparkSession, tables_dir: str, name: str, **options) -> DataFrame:
+    return alerts_of_replay(spark, tables_dir, new_run_dir(spark, name), **options)
+
+
 def trigger_to_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The alert job on the trigger table replayed as a stream, alerts to one destination."""
     return _alerts(spark, tables_dir, "alert-stream")
@@ -149,7 +165,7 @@ def trigger_to_alert_live(spark: SparkSession, tables_dir: str, wait_ms: int = L
     The stream runs on after its last input until the waits have passed, so
     every START that nothing followed raises its alert without new data.
     """
-    return _alerts(spark, tables_dir, "alert-live", wait_ms, time_mode="ProcessingTime")
+    return _alerts(spark, tables_dir, "alert-live", wait_ms=wait_ms, time_mode="ProcessingTime")
 
 
 def resume_evolved_state(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -179,15 +179,19 @@ def trigger_to_alert_backfill(spark: SparkSession, tables_dir: str,
     return files.read_window(spark, path, schema, "due_at", lo, hi).select(*job.ALERT_COLUMNS)
 
 
-def trigger_to_alert_from_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The alert job from the group's committed offsets; commits the next offsets after."""
+def trigger_to_alert_from_offsets(spark: SparkSession, tables_dir: str, commits_dir: str | None = None) -> DataFrame:
+    """The alert job from the group's committed offsets; commits the next offsets after.
+
+    Runs that share ``commits_dir`` continue where the one before stopped.
+    Without it, the commits go to a fresh folder.
+    """
     records = inputs.trigger_records(spark, tables_dir)
-    selected = select_from_offsets(records, inputs.consumer_offsets(spark, tables_dir))
+    selected = select_from_offsets(records, inputs.consumer_offsets(spark, tables_dir, commits_dir))
     alerts = job.trigger_to_alert(decode.decoded(inputs.triggers_with_reason(selected)))
     path = new_run_dir(spark, "alert-from-offsets")
     alerts.write.parquet(f"{path}/alerts")
-    files.append_commits(commit_rows(next_offsets(selected)), f"{path}/consumer_offsets")
-    return spark.read.parquet(f"{path}/alerts")
+    files.append_commits(commit_rows(next_offsets(selected)), commits_dir or f"{path}/consumer_offsets")
+    return spark.read.schema(alerts.schema).parquet(f"{path}/alerts")
 
 
 def encode_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,8 +204,8 @@ def fixed_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_run_dir(spark, "alerts")
     files.write_fixed(encode_alerts(spark, tables_dir), path, config.ALERT_TOPIC)
     back = encode.decode_payload(files.read_fixed(spark, path, config.ALERT_TOPIC), encode.ALERT_SCHEMA)
-    return back.groupBy("topic").agg(
-        F.count(F.lit(1)).alias("records"), F.count_distinct("userId").alias("users")
+    return back.agg(F.count(F.lit(1)).alias("records"), F.count_distinct("userId").alias("users")).select(
+        F.lit(config.ALERT_TOPIC).alias("topic"), "records", "users"
     )
 
 

@@ -110,3 +110,12 @@ def read_window(spark: SparkSession, path: str, schema, time_column: str, start:
 def append_commits(commits: DataFrame, path: str) -> None:
     """Append offset commits to a consumer offsets table."""
     commits.write.mode("append").parquet(path)
+
+
+def read_commits(spark: SparkSession, path: str) -> DataFrame:
+    """Offset commits appended so far; none when nothing was written there yet."""
+    schema = "group_id STRING, topic STRING, partition INT, committed_offset BIGINT, committed_at TIMESTAMP"
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)

@@ -19,14 +19,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def starting_offsets_json(starts: DataFrame) -> str:
-    """``startingOffsets`` JSON from a table of ``topic, partition, start_offset``.
+def starting_offsets_json(starts: DataFrame, topic: str) -> str:
+    """``startingOffsets`` JSON of one topic from a table of ``topic, partition, start_offset``.
+
+    The source refuses offsets of topics that it does not subscribe to.
 
     One row per topic partition is brought to the driver: that is bounded by
     the partition count, not by the data.
     """
     spec: dict[str, dict[str, int]] = {}
-    for row in starts.select("topic", "partition", "start_offset").collect():
+    for row in starts.where(F.col("topic") == topic).select("topic", "partition", "start_offset").collect():
         spec.setdefault(row["topic"], {})[str(row["partition"])] = int(row["start_offset"])
     return json.dumps(spec, sort_keys=True)
 

@@ -120,6 +120,33 @@ def click_products_stream(records: DataFrame, ttl_ms: int = config.DEDUP_TTL_MS,
     )
 
 
+def rejected_clicks_stream(records: DataFrame) -> DataFrame:
+    """Click records that cannot be routed: ``topic, partition, offset, reason, raw``.
+
+    The reasons are those of the batch job. A repeat that names an illegal
+    destination is kept as well, since no dedup state is consulted, and a
+    record that was landed twice is kept twice.
+    """
+    rows = decode.decode_clicks_with_reason(records)
+    routed = F.col("platform").isin(*config.ROUTED_PLATFORMS)
+    reason = (
+        F.when(F.col("reject").isNotNull(), F.col("reject"))
+        .when((F.col("platform") == F.lit("APP")) & F.col("userId").isNull(), F.lit("null_user"))
+        .when(routed & ~is_valid_topic(F.col("productTopic")), F.lit("bad_topic"))
+    )
+    return _rejects(rows.withColumn("reject", reason))
+
+
+def rejected_triggers_stream(records: DataFrame) -> DataFrame:
+    """Trigger records that cannot be decoded: ``topic, partition, offset, reason, raw``."""
+    return _rejects(decode.decode_triggers_with_reason(records))
+
+
+def _rejects(with_reason: DataFrame) -> DataFrame:
+    return decode.rejected(with_reason).select(
+        "topic", "partition", "offset", F.col("reject").alias("reason"), F.col("value").alias("raw"))
+
+
 def dedup_stream(records: DataFrame, ttl_ms: int = config.DEDUP_TTL_MS) -> DataFrame:
     """Emitted APP clicks of a click record stream: ``partition, offset, userId, timestamp, arrival_ts``."""
     decoded = decode.decoded(decode.decode_clicks_with_reason(with_clock(records)))

@@ -35,6 +35,15 @@ def start_query(stream: DataFrame, out_dir: str, checkpoint: str,
     return writer.start()
 
 
+def append_available(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """Append what the source holds now to a Parquet file sink, then stop."""
+    query = (
+        stream.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+
+
 def _drain(query: StreamingQuery) -> None:
     query.processAllAvailable()
     if query.exception() is not None:
