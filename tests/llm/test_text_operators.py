@@ -121,3 +121,58 @@ def test_licences(spark):
     got = {r["doc_id"]: r for r in license_scan.scan(documents(spark, list(texts))).collect()}
     assert [got[i]["licences"] for i in range(len(texts))] == list(texts.values())
     assert got[3]["sentences"] == ["MitName", "MitGrant", "MitNotice"]
+
+
+BSD = (
+    "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following "
+    "conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice, this\n   list of conditions "
+    "and the following disclaimer.\n\n2. Redistributions in binary form must reproduce the above copyright notice,\n   this list of "
+    "conditions and the following disclaimer in the documentation\n   and/or other materials provided with the distribution.\n\n"
+)
+DISCLAIMER = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\""
+ENDORSE = (
+    "Neither the name of {} nor the names of its\n   contributors may be used to endorse or promote products derived from\n"
+    "   this software without specific prior written permission.\n\n"
+)
+GNU = (
+    "# This library is free software; you can redistribute it and/or\n# modify it under the terms of the GNU {} General Public\n"
+    "# License as published by the Free Software Foundation; either\n# version {} of the License, or (at your option) any later version.\n"
+)
+
+
+@pytest.mark.parametrize("text, expected", [
+    (BSD + DISCLAIMER, ["BSD-2-Clause"]),
+    (BSD + "3. " + ENDORSE.format("the copyright holder") + DISCLAIMER, ["BSD-3-Clause"]),
+    (BSD.replace("1.", "(1)").replace("2.", "(2)") + "(3) " + ENDORSE.format("Example Inc.") + DISCLAIMER, ["BSD-3-Clause"]),
+    (BSD + "3. All advertising materials mentioning features or use of this software\n   must display the following acknowledgement:\n"
+     "   This product includes software developed by the organization.\n\n4. " + ENDORSE.format("the organization"), ["BSD-4-Clause"]),
+    (GNU.format("Lesser", "2.1"), ["LGPL-2.1-or-later"]),
+    (GNU.format("Affero", "3"), ["AGPL-3.0-or-later"]),
+    (" * This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General Public License "
+     "version 2 as\n * published by the Free Software Foundation.\n", ["GPL-2.0-only"]),
+    ("/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed "
+     "with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/. */", ["MPL-2.0"]),
+    ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided "
+     "that the above\ncopyright notice and this permission notice appear in all copies.", ["ISC"]),
+    ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted.\n\nTHE "
+     "SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH\nREGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED "
+     "WARRANTIES OF MERCHANTABILITY AND\nFITNESS.", ["0BSD"]),
+    ("Permission is granted to anyone to use this software for any purpose,\nincluding commercial applications, and to alter it and "
+     "redistribute it\nfreely, subject to the following restrictions:", ["Zlib"]),
+    ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+    ("Boost Software License - Version 1.0 - August 17th, 2003", ["BSL-1.0"]),
+    ("Eclipse Public License - v 2.0", ["EPL-2.0"]),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", ["CC-BY-SA-3.0"]),
+    ("// SPDX-License-Identifier: MIT\nint x;", ["MIT"]),
+    ("/* SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR apache-2.0 */", ["GPL-2.0-or-later", "Apache-2.0"]),
+    ("Every file has an SPDX-License-Identifier: line at its top.", []),
+])
+def test_common_licences(text, expected):
+    assert license_scan.MARKS.search(text.encode())
+    assert license_scan.licences(license_scan.sentence_ids(text)) == expected
+
+
+def test_every_known_sentence_is_looked_up():
+    for name, forms in license_scan.SENTENCES.items():
+        for form in forms:
+            assert license_scan.MARKS.search(form.encode()) and license_scan.sentence_ids(form) == [name], form
