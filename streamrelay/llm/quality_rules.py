@@ -8,8 +8,9 @@ half of the group's values.
 The summary is a histogram with bins of about 2 % relative width, kept as
 rows ``(lang, source, measure, bin, n)``. Such sketches merge by adding counts,
 do not depend on the order of the rows, and hold a bounded number of bins
-however many documents a group has. Groups with few documents take the merged
-sketch of their language.
+however many documents a group has. Every group's sketch also takes in a fixed
+number of documents that stand for its language. They shape the cutoffs of a
+small group and fade as it grows.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ MIN_WORDS = 50
 MEASURES = {"symbols": 0.05, "capitals": 0.05, "dup_lines": 0.05, "repeats": 0.05, "word_length": 0.5}
 #: A value fails when it lies more than this many spreads outside the middle half.
 REACH = 4.0
-MIN_GROUP = 200
+#: Documents of its language that every group's sketch takes in.
+PRIOR = 50
 BIN_WIDTH = 0.02
 
 COUNTS = (
@@ -91,19 +93,31 @@ def measures() -> dict[str, Column]:
     }
 
 
-def _fences(sketch: DataFrame, *by: str) -> DataFrame:
-    """Per group and measure, the documents seen and the range that passes."""
+def _with_language(sketch: DataFrame) -> DataFrame:
+    """``sketch`` with ``PRIOR`` documents more per group, at even steps through the values of its language."""
+    steps = F.array(*[F.lit((i + 0.5) / PRIOR) for i in range(PRIOR)])
+    typical = sketch.groupBy(F.col("lang").alias("of_lang"), F.col("measure").alias("of_measure")).agg(
+        F.percentile("value", steps, F.col("n")).alias("typical"))
+    prior = (
+        sketch.select("lang", "source", "measure").distinct()
+        .join(typical, F.col("lang").eqNullSafe(F.col("of_lang")) & (F.col("measure") == F.col("of_measure")))
+        .select("lang", "source", "measure", F.explode("typical").alias("value"), F.lit(1).cast("long").alias("n"))
+    )
+    return sketch.unionByName(prior)
+
+
+def _fences(sketch: DataFrame) -> DataFrame:
+    """Per language and source, the range of each measure that passes."""
     quarters = F.percentile("value", F.array(F.lit(0.25), F.lit(0.75)), F.col("n"))
     spread = F.greatest(F.col("q")[1] - F.col("q")[0], F.element_at(
         F.create_map(*[F.lit(x) for item in MEASURES.items() for x in item]), F.col("measure")))
     return (
-        sketch.groupBy(*by, "measure")
-        .agg(quarters.alias("q"), F.sum("n").alias("docs"))
-        .select(*by, "measure", "docs",
+        sketch.groupBy("lang", "source", "measure")
+        .agg(quarters.alias("q"))
+        .select("lang", "source", "measure",
                 (F.col("q")[0] - REACH * spread).alias("low"), (F.col("q")[1] + REACH * spread).alias("high"))
-        .groupBy(*by)
-        .agg(F.max("docs").alias("docs"),
-             F.map_from_entries(F.collect_list(F.struct("measure", F.struct("low", "high")))).alias("fences"))
+        .groupBy(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("measure", F.struct("low", "high")))).alias("fences"))
     )
 
 
@@ -128,12 +142,7 @@ def judge(docs: DataFrame) -> DataFrame:
         .groupBy("lang", "source", "measure", value.alias("value")).agg(F.count("*").alias("n")),
         "quality-sketch",
     )
-    own = _fences(sketch, "lang", "source").alias("own")
-    whole = _fences(sketch, "lang").alias("whole")
-    cutoffs = own.join(whole, F.col("own.lang").eqNullSafe(F.col("whole.lang"))).select(
-        F.col("own.lang").alias("of_lang"), F.col("own.source").alias("of_source"),
-        F.when(F.col("own.docs") >= MIN_GROUP, F.col("own.fences")).otherwise(F.col("whole.fences")).alias("fences"),
-    )
+    cutoffs = _fences(_with_language(sketch))
     inside = F.lit(True)
     for name, value in measures().items():
         inside = inside & value.between(F.col("fences")[name]["low"], F.col("fences")[name]["high"])

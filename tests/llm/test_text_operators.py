@@ -46,6 +46,17 @@ def test_quality_counts_and_verdicts(spark):
     assert quality_rules.judge(documents(spark, ["x"]).limit(0)).count() == 0
 
 
+def test_quality_verdicts_do_not_switch_with_the_size_of_a_group(spark):
+    rng = random.Random(3)
+    plain = [(i, prose(rng, 60), "en", "large") for i in range(600)]
+    capitals = [(1000 + i, prose(rng, 60).upper(), "en", "small") for i in range(205)]
+    kept = []
+    for size in (195, 205):
+        docs = spark.createDataFrame(plain + capitals[:size], "doc_id long, text string, lang string, source string")
+        kept.append({r["doc_id"] for r in quality_rules.judge(docs).filter("kept and doc_id < 1195").collect()})
+    assert kept[0] == kept[1] == {i for i, *_ in plain + capitals[:195]}
+
+
 def greedy(word: bytes, pieces: set[bytes]) -> int:
     n, at = 0, 0
     while at < len(word):
