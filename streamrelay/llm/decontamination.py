@@ -17,13 +17,15 @@ import math
 import re
 from bisect import bisect_left
 from collections import Counter
+from collections.abc import Callable
+from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamrelay.llm.text import map_texts
+from streamrelay.llm.text import map_texts, stored
 
 K1, B = 1.2, 0.75
 THRESHOLD = 0.7
@@ -31,7 +33,7 @@ SHINGLE, OVERLAP = 5, 0.8
 BLOCK = 32
 #: Share of an item's score that its rarest terms make up together.
 RARE = 0.65
-#: Items and text bytes per index; more items take several indexes, one after the other.
+#: Items and text bytes per index; more items take several indexes, built one after the other with the same statistics.
 INDEX_ITEMS, INDEX_BYTES = 20_000, 8_000_000
 WORD = re.compile(r"\w+")
 SENTENCE = re.compile(r"(?<=[.?!:])\s+")
@@ -42,10 +44,24 @@ def shingles(words: list[str]) -> set[tuple[str, ...]]:
     return {tuple(words[i:i + SHINGLE]) for i in range(max(1, len(words) - SHINGLE + 1))} if words else set()
 
 
+@dataclass(frozen=True)
+class Statistics:
+    """Items with words, their mean and greatest number of words, and how many items hold each word."""
+
+    items: int
+    mean: float
+    longest: int
+    held: dict[str, int]
+
+
 class ItemIndex:
-    """Inverted index over items given as ``(item id, text)``."""
+    """Inverted index over items given as ``(item id, text)``.
 
-    def __init__(self, items: list[tuple[int, str]]):
+    An index over a part of the items takes the ``statistics`` of all of them,
+    so that scores and passages do not depend on how the items are split.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], statistics: Statistics | None = None):
         split = [(i, WORD.findall(text.lower()), text) for i, text in items]
         split = [s for s in split if s[1]]
         self.ids = [i for i, _, _ in split]
@@ -53,11 +69,12 @@ class ItemIndex:
         for _, words, text in split:
             answer = WORD.findall(SENTENCE.split(text.strip())[-1].lower())
             self.parts.append((shingles(words[:len(words) - len(answer)] or words), shingles(answer or words)))
-        lengths = [len(words) for _, words, _ in split]
-        self.longest = max(lengths, default=1)
-        mean = sum(lengths) / max(len(lengths), 1)
         held = Counter(w for _, words, _ in split for w in set(words))
-        rarity = {w: math.log(1 + (len(split) - n + 0.5) / (n + 0.5)) for w, n in held.items()}
+        if statistics is None:
+            lengths = [len(words) for _, words, _ in split]
+            statistics = Statistics(len(split), sum(lengths) / max(len(lengths), 1), max(lengths, default=1), held)
+        self.longest, mean = statistics.longest, statistics.mean
+        rarity = {w: math.log(1 + (statistics.items - n + 0.5) / (n + 0.5)) for w in held for n in (statistics.held[w],)}
         self.terms = {w: t for t, w in enumerate(held)}
         self.postings: list[tuple[list[int], list[float]]] = [([], []) for _ in held]
         for item, (_, words, _) in enumerate(split):
@@ -174,6 +191,25 @@ LEAK = ("doc_id long, item_id long, score double, question_overlap double, answe
         "first_word long, last_word long")
 
 
+def part_statistics(items: DataFrame) -> Callable[[int], Statistics]:
+    """Statistics over all ``items`` (``part, text``), with the words that a given part needs."""
+
+    def split(texts, batch):
+        words = [WORD.findall(t.decode("utf-8", "replace").lower()) for t in texts]
+        return {"part": batch.column(0), "words": [list(set(w)) for w in words], "length": [len(w) for w in words]}
+
+    words = stored(map_texts(items, split, "part long, words array<string>, length long", "part").filter("length > 0"), "item-words")
+    count, mean, longest = words.agg(F.count("*"), F.avg("length"), F.max("length")).first()
+    held = stored(words.select("part", F.explode("words").alias("word")).groupBy("word")
+                  .agg(F.count("*").alias("n"), F.collect_set("part").alias("parts")), "item-word-counts")
+
+    def of(part: int) -> Statistics:
+        own = held.filter(F.array_contains("parts", F.lit(part).cast("long"))).select("word", "n").collect()
+        return Statistics(count, mean or 0.0, longest or 1, {r["word"]: r["n"] for r in own})
+
+    return of
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """One row per document and benchmark item (``item_id, text``) that it holds.
 
@@ -184,10 +220,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD)
     items = items.filter("text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text")
     count, size = items.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     indexes = max(1, -(-count // INDEX_ITEMS), -(-size // INDEX_BYTES))
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(indexes)).cast("long"))
+    statistics = part_statistics(items)
     found = []
     for number in range(indexes):
-        part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(indexes)) == number)
-        shared = docs.sparkSession.sparkContext.broadcast(ItemIndex([tuple(r) for r in part.orderBy("item_id", "text").collect()]))
+        part = items.filter(F.col("part") == number).select("item_id", "text").orderBy("item_id", "text").collect()
+        shared = docs.sparkSession.sparkContext.broadcast(ItemIndex([tuple(r) for r in part], statistics(number)))
 
         def search(texts, batch, shared=shared):
             rows = [

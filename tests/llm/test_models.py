@@ -106,3 +106,18 @@ def test_leaks(spark):
     found = decontamination.find_leaks(documents(spark, texts), benchmark).collect()
     assert {(r["doc_id"], r["item_id"]) for r in found} == expected
     assert decontamination.find_leaks(documents(spark, texts), benchmark.limit(0)).count() == 0
+
+
+def test_leaks_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
+    rng = random.Random(13)
+    items = [(i, prose(rng, rng.randrange(8, 60)) + ". " + prose(rng, rng.choice([1, 3, 9]))) for i in range(40)]
+    texts = [prose(rng, rng.randrange(300)) + " " + item + " " + prose(rng, rng.randrange(200)) for _, item in items]
+    benchmark = spark.createDataFrame([*items, (90, "?!")], "item_id long, text string")
+    # Without some of its words an item scores less than 1, by how rare they are among all items.
+    texts += [" ".join(w for n, w in enumerate(item.split()) if n != 2) for _, item in items]
+    found = []
+    for most in (1000, 7):
+        monkeypatch.setattr(decontamination, "INDEX_ITEMS", most)
+        rows = decontamination.find_leaks(documents(spark, texts), benchmark).collect()
+        found.append({(r["doc_id"], r["item_id"], round(r["score"], 9), r["first_word"], r["last_word"]) for r in rows})
+    assert found[0] == found[1] and any(score < 0.999 for _, _, score, _, _ in found[0])
