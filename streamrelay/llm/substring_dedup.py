@@ -1,10 +1,9 @@
 """Removes passages that an earlier document already holds, word by word.
 
-The windows of ``size`` words are the edges of a de Bruijn graph over the
-corpus. Stretches of it without a branch are compacted before anything is
-shuffled: neighbouring windows with one anchor travel as one path. Joins find
-the paths that several documents share, and the coordinates of each path in its
-documents give the repeated spans, up to the exact word where they end.
+Neighbouring windows of ``size`` words that share an anchor travel as one run, so
+that far fewer rows than windows are shuffled. Joins find the runs that several
+documents share, and the place of each run in its documents gives the repeated
+spans, up to the exact word where they end.
 """
 
 from __future__ import annotations
