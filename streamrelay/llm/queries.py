@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamrelay.llm import (
-    byte_dedup, decontamination, license_scan, packing, quality_rules, simhash, substring_dedup, token_counts, toxicity,
+    byte_dedup, decontamination, license_scan, packing, quality_model, quality_rules, simhash, substring_dedup, token_counts, toxicity,
     url_filter, url_labels,
 )
 from streamrelay.llm.text import table
@@ -62,6 +62,15 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_rules.judge(table(spark, tables_dir, "documents"))
 
 
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learnt from the labels outside the held-out third."""
+    docs = table(spark, tables_dir, "documents")
+    held = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
+    model = quality_model.fit(docs, table(spark, tables_dir, "labels").filter(~held))
+    return quality_model.score(docs, model).select(
+        "doc_id", held.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the smallest id of its near-duplicate group."""
     return simhash.near_duplicates(table(spark, tables_dir, "documents"), shingle=4, radius=4).select(

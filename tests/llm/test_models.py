@@ -1,4 +1,4 @@
-"""Toxicity, URL filter and benchmark leaks: held-out rows, rules and brute-force search."""
+"""Toxicity, quality, URL filter and benchmark leaks: held-out rows, rules and brute-force search."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import random
 import numpy as np
 
 from helpers import WORDS, documents, prose
-from streamrelay.llm import decontamination, toxicity, url_filter, url_labels
+from streamrelay.llm import decontamination, quality_model, toxicity, url_filter, url_labels
 from streamrelay.llm.decontamination import ItemIndex
 
 
@@ -121,3 +121,36 @@ def test_leaks_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
         rows = decontamination.find_leaks(documents(spark, texts), benchmark).collect()
         found.append({(r["doc_id"], r["item_id"], round(r["score"], 9), r["first_word"], r["last_word"]) for r in rows})
     assert found[0] == found[1] and any(score < 0.999 for _, _, score, _, _ in found[0])
+
+
+def test_quality_on_held_out_rows(spark):
+    rng = random.Random(14)
+    texts: list[str | None] = [None, "", " \n"]
+    quality: list[int | None] = [0, 0, None]
+    for i in range(900):
+        text = prose(rng, rng.randrange(20, 200)) + "."
+        junk = [text.upper(), text.replace(" ", " | "), text.replace(" ", "### "), (text.split()[0] + " ") * 80]
+        texts.append(rng.choice(junk) if i % 4 == 0 else text)
+        quality.append(int(i % 4 > 0))
+    labels = spark.createDataFrame([(i, q) for i, q in enumerate(quality) if i % 3], "doc_id long, quality int")
+    docs = documents(spark, texts)
+    model = quality_model.fit(docs, labels)
+    got = {r["doc_id"]: r["score"] for r in quality_model.score(docs, model).collect()}
+    assert len(got) == len(texts) and all(0 <= s <= 1 for s in got.values())
+    held = [i for i in range(3, len(texts)) if i % 3 == 0]
+    assert sum((got[i] >= 0.5) == quality[i] for i in held) / len(held) > 0.97
+    assert got[0] == got[1]
+    for none in (quality_model.fit(docs, labels.limit(0)), quality_model.fit(docs.limit(0), labels)):
+        assert {r["score"] for r in quality_model.score(docs, none).collect()} == {0.5}
+    assert quality_model.score(docs.limit(0), model).count() == 0
+
+
+def test_isotonic_curve():
+    rng = np.random.default_rng(15)
+    values, labels = rng.permutation(40) / 40, rng.integers(0, 2, 40).astype(float)
+    at, curve = quality_model.isotonic(values, labels)
+    assert (np.diff(curve) > 0).all() and (np.diff(at) > 0).all()
+    # The least-squares rising fit at each place is the largest over starts of the least mean over ends.
+    ordered = labels[np.argsort(values)]
+    fit = [max(min(ordered[a:b].mean() for b in range(i + 1, 41)) for a in range(i + 1)) for i in range(40)]
+    assert np.allclose(np.unique(np.round(fit, 12)), np.round(curve, 12))
