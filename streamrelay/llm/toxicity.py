@@ -2,27 +2,31 @@
 
 Labelled documents give each token a log-odds ratio: how much likelier a toxic
 document holds it than a clean one, under a Dirichlet prior that pulls rare
-tokens towards their overall frequency. Only tokens whose ratio is clearly
-above chance are kept. A token is a word or the start of a longer word, so
-inflected and compound forms count as well.
+tokens towards their overall frequency. Only tokens that are clearly above
+chance are kept. A token is a word or the start of a longer word, so inflected
+and compound forms count as well. Of near copies among the labelled documents
+only one counts; otherwise every word of a text that is copied often would seem
+to tell something.
 
 Read along a text, such tokens add their log-odds and every other word takes a
 little away. The passages are the maximal-scoring segments of that sequence,
 all found in one linear scan (the algorithm of Ruzzo and Tompa). How high a
 clean text scores by chance grows with its length and follows an extreme-value
 law, whose two parameters are fitted on clean documents kept out of the token
-counts. A document's evidence adds up how far its passages exceed that law;
-a logistic curve fitted on the same documents turns it into a probability.
+counts. A document's evidence is the logarithm of how far its passages exceed
+that law in all; a logistic curve fitted on the same documents turns it into a
+probability.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamrelay.llm.text import map_texts, stored
@@ -30,11 +34,15 @@ from streamrelay.llm.text import map_texts, stored
 #: Labelled documents used for fitting; bounds the token table and what reaches the driver.
 LABELLED = 20_000
 PRIOR_DOCS = 20.0
-LEAST_Z = 4.0
+#: The least log-odds of a token that counts, and the least log-likelihood ratio against a token that tells nothing.
+LEAST_ODDS = 1.0
+LEAST_SURPRISE = 12.0
 LEAST_DOCS = 4
 #: What a word without evidence takes from a passage.
 DECAY = 0.03
-STARTS = (5, 6, 7, 8)
+STARTS = (3, 4, 5, 6, 7, 8)
+#: Odd factors; each orders the five-word stretches of a text anew, and near copies mostly agree on the first.
+ORDERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 WORD = re.compile(r"\w+")
 
 
@@ -55,7 +63,7 @@ class Model:
 
     def evidence(self, scores: list[float], n_words: int) -> float:
         chance = np.log(max(self.scale * n_words, 1e-12))
-        return float(sum(max(0.0, self.rate * s - max(chance, 0.0)) for s in scores))
+        return float(np.log1p(sum(max(0.0, self.rate * s - max(chance, 0.0)) for s in scores)))
 
     def probability(self, evidence: float) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.slope * evidence + self.intercept, -40, 40))))
@@ -110,6 +118,22 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(at[0]), float(at[1])
 
 
+def without_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` without those that share their first five-word stretch, by one of four orders, with a smaller id."""
+    def first_stretches(texts, batch):
+        found = []
+        for text in texts:
+            words = text.split()
+            stretches = set(zip(*(words[n:] for n in range(5)))) or {tuple(words)}
+            codes = np.array([zlib.crc32(b" ".join(s)) for s in stretches], np.uint32)
+            found.append([int((codes * order).min()) for order in ORDERS])
+        return {"doc_id": batch.column(0), "firsts": found}
+
+    firsts = map_texts(docs, first_stretches, "doc_id long, firsts array<long>", "doc_id").select("doc_id", F.posexplode("firsts").alias("order", "first"))
+    later = F.row_number().over(Window.partitionBy("order", "first").orderBy("doc_id")) > 1
+    return docs.join(firsts.select("doc_id", later.alias("later")).filter("later"), "doc_id", "left_anti")
+
+
 def fit(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED) -> Model:
     """Fit on ``labels`` (``doc_id, toxic``), at most ``labelled`` of them chosen by a hash of the id.
 
@@ -124,6 +148,7 @@ def fit(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED) -> Model:
         .select("doc_id", "toxic", (F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(4)) == 0).alias("held"))
     )
     rows = stored(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), "toxicity-sample")
+    rows = stored(without_copies(rows), "toxicity-distinct")
 
     def count(texts, batch):
         seen = {0: Counter(), 1: Counter()}
@@ -150,11 +175,15 @@ def fit(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED) -> Model:
         return F.log(with_token / (total[kind] + PRIOR_DOCS - with_token + 0.5))
 
     ratio = odds("toxic") - odds("clean")
-    spread = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
+
+    def surprise(kind: str):
+        expected = (F.col("toxic") + F.col("clean")) * total[kind] / (total["toxic"] + total["clean"])
+        return F.when(F.col(kind) > 0, F.col(kind) * F.log(F.col(kind) / expected)).otherwise(0.0)
+
     weights = {
         r["token"]: r["ratio"]
-        for r in counts.filter("token != ''").select("token", ratio.alias("ratio"), (ratio / spread).alias("z"))
-        .filter(F.col("z") >= LEAST_Z).collect()
+        for r in counts.filter("token != ''").select("token", ratio.alias("ratio"), (surprise("toxic") + surprise("clean")).alias("surprise"))
+        .filter((F.col("ratio") >= LEAST_ODDS) & (F.col("surprise") >= LEAST_SURPRISE)).collect()
     }
 
     def scan(texts, batch):

@@ -54,6 +54,22 @@ def test_toxicity_on_held_out_rows(spark):
     assert {r["score"] for r in toxicity.score(docs, none).collect()} == {0.5}
 
 
+def test_copies_of_labelled_documents(spark):
+    """The insults are made up for the test."""
+    rng = random.Random(10)
+    texts = [prose(rng, 60) + rng.choice([" glorp", " glorpish"]) * (i % 10 == 0) for i in range(400)]
+    copied = prose(rng, 80)
+    for _ in range(200):  # one toxic text with an edit in each copy tells nothing about its words
+        words = copied.split()
+        words[rng.randrange(80)] = rng.choice(WORDS)
+        texts.append(" ".join(words))
+    docs = documents(spark, texts)
+    kept = {r["doc_id"] for r in toxicity.without_copies(docs).collect()}
+    assert set(range(400)) <= kept and len(kept) < 430
+    labels = spark.createDataFrame([(i, int(i % 10 == 0 or i >= 400)) for i in range(600)], "doc_id long, toxic int")
+    assert set(toxicity.fit(docs, labels).weights) <= {"glorp", "glo*", "glor*", "glorp*", "glorpi*", "glorpis*", "glorpish"}
+
+
 def test_url_rules_and_model(spark):
     rules = [url_filter.Rule("block", "net"), url_filter.Rule("allow", "example.net", "/en/"), url_filter.Rule("block", "example.com", "/de/")]
     urls = {
