@@ -11,6 +11,7 @@ per group may stay short.
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -24,6 +25,11 @@ from streamrelay.llm.text import record_batch, stored
 
 #: Words whose ids a Python worker remembers.
 REMEMBERED = 1_000_000
+#: Words that are encoded as one text.
+TOGETHER = 2_000
+#: Latin letters, then any ASCII signs but apostrophes, which some tokenizers take as the start of an ending.
+#: The capital I with a dot is left out: in lower case it becomes two characters.
+LETTERS_AND_SIGNS = re.compile("([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-&(-/:-@\\[-`{-~]*)")
 OPEN = 32
 #: Tasks whose last open sequences are joined with each other.
 JOINED = 1024
@@ -34,8 +40,10 @@ PIECE = "doc_id long, start long, length long, doc_tokens long, sequence_id long
 class WordIds:
     """Token ids of a text as little-endian 32-bit numbers, remembered word by word.
 
-    This needs a tokenizer that drops white space and never joins what it
-    separates, so that a text's ids are those of its words in order.
+    This needs a tokenizer that drops white space and case, and never joins
+    letters with other signs or with what white space separates. A text's ids
+    are then those of its words in order, and most words are some letters, seen
+    before without the comma or capital, and a few signs.
     """
 
     def __init__(self, path: str):
@@ -44,14 +52,34 @@ class WordIds:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
 
     def _encode(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-        self.known.update(zip(words, (np.array(e.ids, "<u4").tobytes() for e in found)))
+        cut, whole = [], []
+        for word in words:
+            found = LETTERS_AND_SIGNS.fullmatch(word.decode("utf-8", "replace"))
+            if found:
+                cut.append((word, found[1].lower(), found[2]))
+            else:
+                whole.append(word)
+        self._encode_parts(list({part for _, *parts in cut for part in parts}.difference(self.parts)))
+        self.known.update((word, self.parts[letters] + self.parts[signs]) for word, letters, signs in cut)
+        found = self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in whole], add_special_tokens=False)
+        self.known.update(zip(whole, (np.array(e.ids, "<u4").tobytes() for e in found)))
+
+    def _encode_parts(self, parts: list[str]) -> None:
+        """Encode many parts as one text; the tokenizer tells which part each id belongs to."""
+        for at in range(0, len(parts), TOGETHER):
+            some = parts[at:at + TOGETHER]
+            found = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
+            ids = np.array(found.ids, "<u4").tobytes()
+            ends = 4 * np.searchsorted(found.word_ids, np.arange(len(some) + 1))
+            self.parts.update(zip(some, (ids[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist()))))
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
             self.known.clear()
+            self.parts = {"": b""}
         split = [t.split() for t in texts]
         new = {w for words in split for w in words}.difference(self.known)
         if new:

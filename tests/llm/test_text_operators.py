@@ -187,3 +187,17 @@ def test_every_known_sentence_is_looked_up():
     for name, forms in license_scan.SENTENCES.items():
         for form in forms:
             assert license_scan.MARKS.search(form.encode()) and license_scan.sentence_ids(form) == [name], form
+
+
+def test_word_ids_equal_those_of_whole_texts():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    rng = random.Random(5)
+    signs = ["", ",", ".", "...", "!?", "'", "'s", "'re", "’", "«", "̸", "́", "≠", "<|endoftext|>", "<|", "|>", "_", "7", "²", "​", " "]
+    letters = ["Don", "été", "ÉTÉ", "İstanbul", "ı", "straße", "ΣΑΣ", "ǅ", "ﬁ", "中文", "x" * 400, "endoftext", "s", "T", "ʼn", "ŉ", "ǰ"]
+    texts = [" ".join(rng.choice(signs) * rng.randrange(2) + rng.choice(letters) + rng.choice(signs) + rng.choice(["", *signs, *letters])
+                      for _ in range(60)) for _ in range(300)]
+    expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    found = packing.WordIds(path)([t.encode() for t in texts])
+    assert [np.frombuffer(f, "<u4").tolist() for f in found] == [e.ids for e in expected]
