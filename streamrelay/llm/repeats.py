@@ -113,9 +113,24 @@ def _map(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
     return rows.mapInArrow(run, schema)
 
 
+def numbered(docs: DataFrame, *carried: str) -> DataFrame:
+    """``docs`` with a number ``doc`` for every row, which rises with ``doc_id``; null comes last.
+
+    This is ``doc_id`` itself unless rows share one. Then all rows are sorted by
+    it and their text, and numbered in that order, so that each row is a
+    document of its own.
+    """
+    rows = docs.select("doc_id", "text", F.struct("doc_id", *carried).alias("carried"))
+    if docs.groupBy("doc_id").agg(F.count("*").alias("times")).filter("times > 1").isEmpty():
+        return rows.withColumn("doc", F.coalesce("doc_id", F.lit(LAST)))
+    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text"), F.col("place")]
+    placed = rows.withColumn("place", F.monotonically_increasing_id())
+    ordered = placed.repartitionByRange(*order).sortWithinPartitions(*order)
+    return stored(ordered.withColumn("doc", F.monotonically_increasing_id()).drop("place"), "repeats-numbered")
+
+
 def _texts(docs: DataFrame, *more: str) -> DataFrame:
-    return docs.select(F.coalesce("doc_id", F.lit(LAST)).alias("doc"),
-                       F.coalesce("text", F.lit("")).cast("binary").alias("text"), *more)
+    return docs.select("doc", F.coalesce("text", F.lit("")).cast("binary").alias("text"), *more)
 
 
 RUN = "anchor long, digest long, doc long, first long, count int, lead int"
@@ -214,11 +229,11 @@ def _judged(rows: DataFrame, anywhere: bool, *keys: str) -> DataFrame:
 
 
 def repeated_windows(docs: DataFrame, windows: Windows, anywhere: bool) -> DataFrame:
-    """Runs ``doc, first, count`` of all windows of ``docs`` that are repeated.
+    """Runs ``doc, first, count`` of all windows of ``numbered`` documents that are repeated.
 
     With ``anywhere`` a window counts if it starts at another place too, in the
-    same document or not. Without, it counts if a document with a smaller id
-    holds it. Rows without a ``doc_id`` come after all others.
+    same document or not. Without, it counts if a document with a smaller number
+    holds it.
     """
     every = _doc_runs(docs, windows)
     near = stored(every.join(_repeated(every, anywhere, "anchor").select("anchor"), "anchor"), "repeats-near")
@@ -241,26 +256,21 @@ def repeated_windows(docs: DataFrame, windows: Windows, anywhere: bool) -> DataF
     return result
 
 
-def cut_documents(
-    docs: DataFrame, found: DataFrame, cut: Callable, schema: str, carried: tuple[str, ...] = (),
-) -> DataFrame:
-    """Apply ``cut`` to every text and its repeated runs (null where there are none).
+def cut_documents(docs: DataFrame, found: DataFrame, cut: Callable, schema: str, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Apply ``cut`` to every text of ``numbered`` documents and its repeated runs (null where there are none).
 
     ``cut`` returns the columns of ``schema`` as a tuple. They follow ``doc_id``
-    in the result; the ``carried`` columns of ``docs`` come last.
+    in the result; the ``carried`` columns come last.
     """
-    names = ["doc", *T.StructType.fromDDL(schema).names]
-    along = F.struct(*carried) if carried else F.struct("doc_id")
-    rows = docs.select("doc_id", "text", along.alias("carried"))
+    names = T.StructType.fromDDL(schema).names
 
     def run(columns):
         results = [cut(t, own) for t, own in zip(columns["text"].to_pylist(), columns["runs"].to_pylist())]
-        return dict(zip(names, [columns["doc"], *zip(*results)])) | {"carried": columns["carried"]}
+        return dict(zip(names, zip(*results))) | {"carried": columns["carried"]}
 
     by_doc = found.groupBy("doc").agg(F.collect_list(F.struct("first", "count")).alias("runs"))
-    types = dict(rows.dtypes)
-    return _map(_texts(rows, "carried").join(by_doc, "doc", "left"), run, f"doc long, {schema}, carried {types['carried']}").select(
-        F.nullif("doc", F.lit(LAST)).alias("doc_id"), *names[1:], *(F.col("carried")[c].alias(c) for c in carried))
+    return _map(_texts(docs, "carried").join(by_doc, "doc", "left"), run, f"{schema}, carried {dict(docs.dtypes)['carried']}").select(
+        "carried.doc_id", *names, *(F.col("carried")[c].alias(c) for c in carried))
 
 
 def covered(n_elements: int, own: list[dict] | None, size: int) -> np.ndarray:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 
-from streamrelay.llm.repeats import Windows, covered, cut_documents, repeated_windows
+from streamrelay.llm.repeats import Windows, covered, cut_documents, numbered, repeated_windows
 from streamrelay.llm.sequences import word_spans, word_values
 
 SIZE = 13
@@ -22,9 +22,11 @@ def remove_repeated_passages(docs: DataFrame, size: int = SIZE, carried: tuple[s
 
     A word goes if a window around it also occurs in a document with a smaller
     ``doc_id``, so the first document keeps its text. A removed span takes the
-    white space behind it along. Null texts come back empty. Repeated rows
-    share a ``doc_id`` and do not count against each other; a null ``doc_id``
-    comes after all others. The ``carried`` columns of ``docs`` are passed on.
+    white space behind it along. Null texts come back empty. A null
+    ``doc_id`` comes after all others. Rows that share a ``doc_id`` are documents
+    of their own, in an order that depends on their texts; of repeated rows one
+    keeps its text. The ``carried`` columns of ``docs`` are passed on. An empty
+    table gives no rows.
     """
     windows = Windows(size, max(1, size // 3), word_values, word_spans)
 
@@ -38,5 +40,6 @@ def remove_repeated_passages(docs: DataFrame, size: int = SIZE, carried: tuple[s
         kept = b"".join(text[a:b] for a, b in zip([0, *at[1::2]], [*at[::2], len(text)]))
         return kept.decode("utf-8", "replace"), len(begin), int(gone.sum())
 
+    docs = numbered(docs, *carried)
     return cut_documents(docs, repeated_windows(docs, windows, anywhere=False), cut,
                          "text string, n_words long, n_removed long", carried)

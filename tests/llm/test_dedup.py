@@ -111,6 +111,17 @@ def test_null_ids_and_empty_tables(spark):
     assert simhash.near_duplicates(none).count() == 0
 
 
+def test_rows_that_share_an_id_lose_only_their_own_repeats(spark):
+    rng = random.Random(7)
+    shared, own = prose(rng, 30), [prose(rng, 40) for _ in range(4)]
+    texts = [shared + " " + own[0], own[1] + " " + shared, own[2], own[3], own[3]]
+    ids = [1, 7, 7, None, None]
+    rows = substring_dedup.remove_repeated_passages(documents(spark, texts, ids)).collect()
+    assert sorted((r["doc_id"] or 99, r["text"].strip()) for r in rows) == sorted([(1, texts[0]), (7, own[1]), (7, own[2]), (99, own[3]), (99, "")])
+    expected = Counter((i, kept) for i, (kept, _) in zip(ids, cut_bytes(texts, 60)))
+    assert Counter((r["doc_id"], bytes(r["kept"])) for r in byte_dedup.remove_repeated_bytes(documents(spark, texts, ids), 60).collect()) == expected
+
+
 def groups(prints: dict[int, int], radius: int) -> dict[int, int]:
     """Smallest id reachable over links, by trying all pairs."""
     of = {i: i for i in prints}
