@@ -3,6 +3,10 @@
 Each stage takes the documents that the one before it kept, as ``(spark, docs,
 tables_dir)``, and all but the last return them with the same columns.
 ``tables_dir`` also holds the ``labels`` and ``benchmark`` tables.
+
+In every stage a null text counts as empty, and rows without a ``doc_id`` stay,
+as no decision can name them. Rows that share a ``doc_id`` share decisions. An empty
+table gives no rows, and columns other than those of ``documents`` are dropped.
 """
 
 from __future__ import annotations
@@ -22,18 +26,29 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that are more likely toxic than not."""
+    """Drop documents that are more likely toxic than not.
+
+    Without labels of both kinds every document has the same score, and all or
+    none of them stay.
+    """
     labels = table(spark, tables_dir, "labels").filter(~held_out(F.col("doc_id")))
     return _without(docs, toxicity.score(docs, toxicity.fit(docs, labels)).filter("score >= 0.5"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    return _without(docs, simhash.near_duplicates(docs, shingle=4, radius=4).filter("doc_id != component_id"))
+    """Keep the document with the smallest id of each near-duplicate group, and repeated rows once.
+
+    Texts without words form one group.
+    """
+    groups = simhash.near_duplicates(docs, shingle=4, radius=4)
+    return _without(docs, groups.filter("doc_id != component_id")).dropDuplicates(["doc_id", "text"])
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages that an earlier document holds; a document that consists of them goes."""
+    """Cut passages that an earlier document holds; a document that consists of them goes.
+
+    Texts without words have nothing to cut and stay.
+    """
     return (
         substring_dedup.remove_repeated_passages(docs, carried=("lang", "source"))
         .filter("n_removed = 0 or n_removed < n_words")
@@ -43,12 +58,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item, question and answer. Empty items match nothing."""
     return _without(docs, decontamination.find_leaks(docs, table(spark, tables_dir, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack what is left into training sequences."""
+    """Pack what is left into training sequences; an empty text is one closing token."""
     return packing.pack(docs, tokenizer_file("word_bpe_49k.json"))
 
 
