@@ -3,20 +3,15 @@
 from streamrelay.functions.text import (
     is_not_blank,
     java_trim,
-    lower_uuid,
     normalize_enum,
 )
 from streamrelay.functions.numbers import integer_from_variant
 from streamrelay.functions.topics import is_valid_topic
-from streamrelay.functions.timecols import epoch_ms, ms_to_ts
 
 __all__ = [
     "is_not_blank",
     "java_trim",
-    "lower_uuid",
     "normalize_enum",
     "integer_from_variant",
     "is_valid_topic",
-    "epoch_ms",
-    "ms_to_ts",
 ]

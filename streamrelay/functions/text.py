@@ -42,11 +42,3 @@ def is_not_blank(col: Column) -> Column:
 def is_uuid_text(col: Column) -> Column:
     """True when the text is a UUID in the 8-4-4-4-12 hex form (any case)."""
     return col.rlike(_UUID)
-
-
-def lower_uuid(col: Column) -> Column:
-    """The lower-case UUID for valid text, null for null; invalid text gives null too.
-
-    Callers that must reject invalid ids test :func:`is_uuid_text` first.
-    """
-    return F.when(is_uuid_text(col), F.lower(col))

@@ -6,21 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def epoch_ms(col: Column) -> Column:
-    """Epoch milliseconds of a timestamp (sub-millisecond digits dropped toward -inf)."""
-    return F.unix_millis(col.cast("timestamp"))
-
-
 def epoch_us(col: Column) -> Column:
     """Epoch microseconds of a timestamp."""
     return F.unix_micros(col.cast("timestamp"))
 
 
-def ms_to_ts(col: Column) -> Column:
-    """A timestamp from epoch milliseconds."""
-    return F.timestamp_millis(col)
-
-
 def us_to_ts(col: Column) -> Column:
     """A timestamp from epoch microseconds."""
     return F.timestamp_micros(col)

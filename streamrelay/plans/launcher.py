@@ -49,10 +49,10 @@ def start_jobs(spark: SparkSession, tables_dir: str, settings: JobSettings = Job
     jobs: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
     if settings.click_to_product:
         jobs["click_to_product"] = lambda session, folder: products_of_replay(
-            session, tables_dir, folder, settings.dedup_ttl_ms)
+            session, tables_dir, folder, ttl_ms=settings.dedup_ttl_ms)
     if settings.trigger_to_alert:
         jobs["trigger_to_alert"] = lambda session, folder: alerts_of_replay(
-            session, tables_dir, folder, settings.alert_wait_ms)
+            session, tables_dir, folder, wait_ms=settings.alert_wait_ms)
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
         written = {name: pool.submit(lambda name=name, job=job: job(_own_session(spark), f"{run}/{name}").count())
                    for name, job in jobs.items()}

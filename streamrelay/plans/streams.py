@@ -1,14 +1,14 @@
 """Streaming jobs over a replay of the landed tables; each takes ``(spark, tables_dir)``.
 
 Each job replays its topic table in arrival order through a streaming query
-with state in a checkpoint below ``spark.checkpoint.dir``, appends to a file
-destination, and returns what the destination holds at the end.
+with state in a checkpoint below ``spark.checkpoint.dir``. Each micro-batch writes
+its results to their destinations and the records that the job rejects to a
+quarantine; a job returns what its destination holds at the end.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +19,12 @@ from streamrelay.plans import clicks as click_job
 from streamrelay.plans import inputs
 from streamrelay.plans import triggers as trigger_job
 from streamrelay.session import new_run_dir
+from streamrelay.sinks import encode, files
+from streamrelay.sources import offsets
+from streamrelay.sources.records import columns
 from streamrelay.streaming import pipelines
 from streamrelay.streaming.replay import ReplayFeed
-from streamrelay.streaming.runner import append_available, replay
+from streamrelay.streaming.runner import replay
 
 # Chunks the replay cuts a table into (one or more micro-batches each).
 CHUNKS = 4
@@ -36,34 +39,31 @@ LIVE_WAIT_MS = 2_000
 LONG_WAIT_MS = 30 * 60 * 1000
 
 
-def _read(spark: SparkSession, path: str, schema, partition_by: str | None = None) -> DataFrame:
-    reader = spark.read.schema(schema)
-    if partition_by:
-        reader = reader.option("basePath", path)
-    return reader.parquet(path).select(*schema.fieldNames())
+def _keep(run: str, results: str, pick, *by: str):
+    """Write each micro-batch's results and rejected records below ``run``."""
+    def deliver(outcomes: DataFrame, batch_id: int) -> None:
+        files.write_batch(pick(outcomes), f"{run}/{results}", batch_id, *by)
+        files.write_batch(pipelines.rejects(outcomes), f"{run}/quarantine", batch_id)
 
+    return deliver
 
-def _keep_rejects(feed: ReplayFeed, run: str, rejects: Callable[[DataFrame], DataFrame]) -> None:
-    """Write the rejected records of a replayed table to the run's quarantine."""
-    landed = feed.stream().where("offset >= 0")  # the closing ticks have negative offsets
-    append_available(rejects(landed), f"{run}/quarantine", f"{run}/quarantine-checkpoint")
-
-
-def products_of_replay(spark: SparkSession, tables_dir: str, run: str, ttl_ms: int = config.DEDUP_TTL_MS,
-                       segments=(), time_mode: str = "EventTime", initial: DataFrame | None = None) -> DataFrame:
-    """Replay the click table through the click stream, with all its files below ``run``."""
-    feed = ReplayFeed(spark, inputs.click_records(spark, tables_dir), run, CHUNKS)
-    out = f"{run}/products"
 
+def _replay_clicks(spark: SparkSession, feed: ReplayFeed, run: str, deliver, ttl_ms: int = config.DEDUP_TTL_MS,
+                   segments=(), time_mode: str = "EventTime", initial: DataFrame | None = None) -> None:
+    """Replay click records through the click stream, with its checkpoint below ``run``."""
     def build(stream: DataFrame, segment: int) -> DataFrame:
         # Restored state is loaded by the query's first run only.
-        return pipelines.click_products_stream(stream, ttl_ms, time_mode, initial if segment == 0 else None)
+        return pipelines.click_outcomes(stream, ttl_ms, time_mode, initial if segment == 0 else None)
 
-    replay(spark, feed, build, out,
-           f"{run}/checkpoint", partition_by=["topic"], segments=segments, tail=TAIL,
-           wall_clock=time_mode == "ProcessingTime")
-    _keep_rejects(feed, run, pipelines.rejected_clicks_stream)
-    return _read(spark, out, pipelines.PRODUCT_SCHEMA, "topic")
+    replay(spark, feed, build, deliver, f"{run}/checkpoint",
+           segments=segments, tail=TAIL, wall_clock=time_mode == "ProcessingTime")
+
+
+def products_of_replay(spark: SparkSession, tables_dir: str, run: str, **options) -> DataFrame:
+    """Replay the click table through the click stream, with all its files below ``run``."""
+    feed = ReplayFeed(spark, inputs.click_records(spark, tables_dir), run, CHUNKS)
+    _replay_clicks(spark, feed, run, _keep(run, "products", pipelines.products, "topic"), **options)
+    return files.read_batches(spark, f"{run}/products", pipelines.PRODUCT_SCHEMA)
 
 
 def _products(spark: SparkSession, tables_dir: str, name: str, **options) -> DataFrame:
@@ -84,31 +84,30 @@ def dedup_ttl_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The APP dedup on the click table replayed as a stream; state expires after the TTL."""
     run = new_run_dir(spark, "dedup-stream")
     feed = ReplayFeed(spark, inputs.click_records(spark, tables_dir), run, CHUNKS)
-    out = f"{run}/emitted"
-    replay(spark, feed, lambda s, _: pipelines.dedup_stream(s), out, f"{run}/checkpoint", tail=TAIL)
-    schema = "partition INT, offset BIGINT, userId STRING, timestamp BIGINT, arrival_ts TIMESTAMP"
-    return spark.read.schema(schema).parquet(out)
+    _replay_clicks(spark, feed, run, _keep(run, "emitted", pipelines.emitted_app_clicks))
+    schema = columns(partition="integer", offset="long", userId="string", timestamp="long", arrival_ts="timestamp")
+    return files.read_batches(spark, f"{run}/emitted", schema)
 
 
-def alerts_of_replay(spark: SparkSession, tables_dir: str, run: str, wait_ms: int = config.ALERT_WAIT_MS,
-                     segments=(), versions=(1,), time_mode: str = "EventTime",
-                     initial: DataFrame | None = None) -> DataFrame:
-    """Replay the trigger table through the alert stream, with all its files below ``run``."""
-    feed = ReplayFeed(spark, inputs.trigger_records(spark, tables_dir), run, CHUNKS)
-    out = f"{run}/alerts"
-
+def _replay_triggers(spark: SparkSession, feed: ReplayFeed, run: str, deliver, wait_ms: int = config.ALERT_WAIT_MS,
+                     segments=(), versions=(1,), time_mode: str = "EventTime", initial: DataFrame | None = None) -> None:
+    """Replay trigger records through the alert stream, with its checkpoint below ``run``."""
     def build(stream: DataFrame, segment: int) -> DataFrame:
         version = versions[min(segment, len(versions) - 1)]
         # Restored state is loaded by the query's first run only.
-        return pipelines.alerts_stream(stream, wait_ms, state_version=version, time_mode=time_mode,
-                                       initial=initial if segment == 0 else None)
+        return pipelines.trigger_outcomes(stream, wait_ms, version, time_mode, initial if segment == 0 else None)
 
     # Avro state lets the pending-alert record change version across restarts.
-    replay(spark, feed, build, out, f"{run}/checkpoint", segments=segments, tail=TAIL,
+    replay(spark, feed, build, deliver, f"{run}/checkpoint", segments=segments, tail=TAIL,
            state_encoding="avro", wall_clock=time_mode == "ProcessingTime",
            settle_s=2 * wait_ms / 1000 + 3 if time_mode == "ProcessingTime" else 0)
-    _keep_rejects(feed, run, pipelines.rejected_triggers_stream)
-    return _read(spark, out, pipelines.ALERT_OUTPUT)
+
+
+def alerts_of_replay(spark: SparkSession, tables_dir: str, run: str, **options) -> DataFrame:
+    """Replay the trigger table through the alert stream, with all its files below ``run``."""
+    feed = ReplayFeed(spark, inputs.trigger_records(spark, tables_dir), run, CHUNKS)
+    _replay_triggers(spark, feed, run, _keep(run, "alerts", pipelines.alerts), **options)
+    return files.read_batches(spark, f"{run}/alerts", pipelines.ALERT_SCHEMA)
 
 
 def _alerts(spark: SparkSession, tables_dir: str, name: str, **options) -> DataFrame:
@@ -174,6 +173,70 @@ def resume_evolved_state(spark: SparkSession, tables_dir: str) -> DataFrame:
                    versions=(1, 2, 1))
 
 
+MESSAGE_SCHEMA = columns(job="string", partition="integer", offset="long", topic="string", value="string")
+
+
+def _product_messages(outcomes: DataFrame) -> DataFrame:
+    return encode.encode_products(pipelines.products(outcomes))
+
+
+def _alert_messages(outcomes: DataFrame) -> DataFrame:
+    found = outcomes.where(F.col("reason").isNull()).withColumn("topic", F.lit(config.ALERT_TOPIC))
+    return encode.encode_alerts(found, keep=("partition", "offset", "topic"))
+
+
+def _deliver_and_commit(feed: ReplayFeed, run: str, job: str, messages, commits_dir: str):
+    """One repeatable step for a micro-batch: write its messages to their topics, then commit its offsets.
+
+    A crash before the end of the step repeats all of it: the messages replace
+    themselves, and the same commit once more changes nothing.
+    """
+    keep = _keep(run, "topics", lambda outcomes: messages(outcomes).select(F.lit(job).alias("job"), "partition", "offset", "topic", "value"), "topic")
+
+    def deliver(outcomes: DataFrame, batch_id: int) -> None:
+        keep(outcomes, batch_id)
+        files.append_commits(offsets.commit_rows(feed.next_offsets()), commits_dir)
+
+    return deliver
+
+
+def resume_consumer_group(spark: SparkSession, tables_dir: str, commits_dir: str | None = None) -> DataFrame:
+    """Both jobs as streams from where the consumer group left off; every message they delivered.
+
+    Each micro-batch writes its messages to one destination per topic and then
+    commits its offsets to ``commits_dir``, by default a new folder. A run with
+    the commits of an earlier one goes on behind the records that it read. An
+    alert is named by the START that fired.
+    """
+    run = new_run_dir(spark, "group")
+    commits = commits_dir or f"{run}/commits"
+    jobs = {
+        "click_to_product": (inputs.click_records, _replay_clicks, _product_messages),
+        "trigger_to_alert": (inputs.trigger_records, _replay_triggers, _alert_messages),
+    }
+    delivered = spark.createDataFrame([], MESSAGE_SCHEMA)
+    for job, (read, replay_records, messages) in jobs.items():
+        committed = inputs.consumer_offsets(spark, tables_dir, commits_dir)
+        records = offsets.select_from_offsets(read(spark, tables_dir), committed)
+        folder = f"{run}/{job}"
+        feed = ReplayFeed(spark, records, folder, CHUNKS)
+        replay_records(spark, feed, folder, _deliver_and_commit(feed, folder, job, messages, commits))
+        delivered = delivered.unionByName(files.read_batches(spark, f"{folder}/topics", MESSAGE_SCHEMA))
+    return delivered
+
+
+def stream_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records that the two streaming jobs reject, with the reason, kept while the streams go on.
+
+    The click stream is stopped halfway and restarted, and each record is there once.
+    """
+    run = new_run_dir(spark, "dead-letters")
+    products_of_replay(spark, tables_dir, f"{run}/clicks", segments=[CHUNKS // 2])
+    alerts_of_replay(spark, tables_dir, f"{run}/triggers", segments=[CHUNKS // 2])
+    kept = [files.read_batches(spark, f"{run}/{job}/quarantine", pipelines.REJECT_SCHEMA) for job in ("clicks", "triggers")]
+    return kept[0].unionByName(kept[1])
+
+
 def click_job_on_kafka(spark: SparkSession, bootstrap: str, checkpoint: str,
                        starting_offsets: str = "earliest", live: bool = False):
     """Start the click job from the click topic to per-row product topics.
@@ -182,27 +245,25 @@ def click_job_on_kafka(spark: SparkSession, bootstrap: str, checkpoint: str,
     deployment does; otherwise the record time drives it, as in a replay.
     Returns the running query.
     """
-    from streamrelay.sinks import encode
     from streamrelay.sinks import kafka as kafka_sink
     from streamrelay.sources.kafka import read_topic
     from streamrelay.session import apply_streaming_conf
 
     apply_streaming_conf(spark, "unsaferow")
     records = read_topic(spark, bootstrap, config.CLICK_TOPIC, starting_offsets)
-    products = pipelines.click_products_stream(records, time_mode="ProcessingTime" if live else "EventTime")
+    products = pipelines.products(pipelines.click_outcomes(records, time_mode="ProcessingTime" if live else "EventTime"))
     return kafka_sink.write_routed(encode.encode_products(products, keep=("topic",)), bootstrap, checkpoint)
 
 
 def alert_job_on_kafka(spark: SparkSession, bootstrap: str, checkpoint: str,
                        starting_offsets: str = "earliest", live: bool = False):
     """Start the alert job from the trigger topic to the alert topic; returns the query."""
-    from streamrelay.sinks import encode
     from streamrelay.sinks import kafka as kafka_sink
     from streamrelay.sources.kafka import read_topic
     from streamrelay.session import apply_streaming_conf
 
     apply_streaming_conf(spark, "avro")
     records = read_topic(spark, bootstrap, config.TRIGGER_TOPIC, starting_offsets)
-    alerts = pipelines.alerts_stream(records, time_mode="ProcessingTime" if live else "EventTime")
+    alerts = pipelines.alerts(pipelines.trigger_outcomes(records, time_mode="ProcessingTime" if live else "EventTime"))
     encoded = encode.encode_alerts(alerts, keep=())
     return kafka_sink.write_fixed(encoded, bootstrap, config.ALERT_TOPIC, checkpoint)

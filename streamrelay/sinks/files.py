@@ -45,6 +45,28 @@ def read_routed(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def write_batch(rows: DataFrame, path: str, batch_id: int, *by: str) -> None:
+    """Make ``rows`` all that micro-batch ``batch_id`` has written to ``path``, in one folder per value of ``by``.
+
+    A micro-batch that runs again after a crash holds the same rows, so it
+    replaces its own folders and nothing is there twice.
+    """
+    (
+        rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*by, "batch").parquet(path)
+    )
+
+
+def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
+    """All rows that micro-batches have written to ``path``; none if none has run."""
+    names = schema.fieldNames()
+    try:
+        return spark.read.schema(schema).option("basePath", path).parquet(path).select(*names)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def write_fixed(encoded: DataFrame, path: str, topic: str) -> None:
     """Write every row to the single destination ``topic``."""
     encoded.select(F.lit(topic).alias("topic"), "value").write.mode("append").parquet(f"{path}/{topic}")

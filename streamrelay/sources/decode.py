@@ -23,12 +23,11 @@ from streamrelay import config
 from streamrelay.functions.numbers import integer_from_variant
 from streamrelay.functions.text import is_uuid_text, normalize_enum
 
-# Parse options: reject single-quoted text and NaN; keep malformed text aside.
+# Parse options: reject single-quoted text and NaN.
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_corrupt",
 }
 
 # Click members as read from JSON; timestamp stays VARIANT to check its type.
@@ -55,8 +54,8 @@ TRIGGER_COLUMNS = [
 
 SKIPPED = "json_null"
 
-# A JSON parser stops after the first value it finds. Each text is parsed as a member that
-# this one follows: it is read only if nothing but the one value stands before it.
+# A JSON parser stops after the first value it finds. Each text is therefore parsed as the first
+# item of an array that ends with a mark: it is one value only if the mark is the second item and the last.
 _END = "end-of-record"
 
 
@@ -71,18 +70,20 @@ def _decode(records: DataFrame, json_schema: str, members: list[tuple[str, Colum
     """
     text = F.col("value").cast("string")
     parsed = F.from_json(
-        F.concat(F.lit('{"record-value":'), text, F.lit(f'\n,"{_END}":"{_END}"}}')),
-        f"`record-value` STRUCT<{json_schema}>, `{_END}` STRING, _corrupt STRING", _JSON_OPTIONS,
+        F.concat(F.lit("["), text, F.lit(f'\n,{{"{_END}":"{_END}"}}]')),
+        f"ARRAY<STRUCT<{json_schema}, `{_END}` STRING>>", _JSON_OPTIONS,
     )
     staged = records.select(
         "topic", "partition", "offset", F.col("record_ts").alias("arrival_ts"), "key", "value",
         F.explode(F.array(parsed)).alias("_p"),
-    ).withColumn("_j", F.col("_p")["record-value"])
+    ).withColumn("_j", F.try_element_at("_p", F.lit(1)))
     value = F.col("value")
-    no_object = F.col("_p")["_corrupt"].isNotNull() | F.col("_j").isNull() | F.col("_p")[_END].isNull()
+    ended = (F.size("_p") == 2) & (F.try_element_at("_p", F.lit(2))[_END] == F.lit(_END))
+    no_object = F.col("_j").isNull() | ~F.coalesce(ended, F.lit(False))
     # Valid JSON that is not an object is no_object too; tell the two apart.
     loose = F.try_parse_json(F.concat(F.lit("["), value.cast("string"), F.lit(f'\n,"{_END}"]')))
-    one_value = F.coalesce(F.try_variant_get(loose, "$[1]", "string") == F.lit(_END), F.lit(False))
+    one_value = F.coalesce(
+        (F.try_variant_get(loose, "$[1]", "string") == F.lit(_END)) & F.try_variant_get(loose, "$[2]", "variant").isNull(), F.lit(False))
     reason = (
         F.when(value.isNull(), F.lit("null_value"))
         .when(~F.is_valid_utf8(value), F.lit("not_utf8"))

@@ -8,21 +8,18 @@ twice appears as two identical rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-RECORD_SCHEMA = T.StructType(
-    [
-        T.StructField("topic", T.StringType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("record_ts", T.TimestampType()),
-        T.StructField("key", T.BinaryType()),
-        T.StructField("value", T.BinaryType()),
-    ]
-)
+def columns(**types: str) -> T.StructType:
+    """A schema from the type name of each column."""
+    schema = T.StructType()
+    for name, kind in types.items():
+        schema.add(name, kind)
+    return schema
 
-RECORD_ID = ["topic", "partition", "offset"]
+
+RECORD_SCHEMA = columns(
+    topic="string", partition="integer", offset="long", record_ts="timestamp", key="binary", value="binary")
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -56,13 +53,3 @@ def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
-
-
-def with_arrival(records: DataFrame) -> DataFrame:
-    """Add ``arrival_ts``, the record time that serves as the jobs' clock."""
-    return records.withColumn("arrival_ts", F.col("record_ts"))
-
-
-def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per ``(topic, partition, offset)``; copies of a record are identical."""
-    return records.dropDuplicates(RECORD_ID)

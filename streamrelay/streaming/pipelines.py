@@ -1,174 +1,146 @@
 """Streaming forms of the two jobs, from a stream of landed records to outputs.
 
 The same decode, filters and projections as the batch jobs are applied to a
-streaming DataFrame; the keyed state runs in ``transformWithState``
-with the arrival time (``record_ts``) as event time. The watermark is set on
-the raw records, so records that decode to nothing still move time forward.
+streaming DataFrame. Each job reads and decodes a record once. One
+``transformWithState`` step then lets it count once and applies the job's rule,
+with the arrival time (``record_ts``) as event time or the wall clock. Its output
+holds the results, whose ``reason`` is null, and the records that the job rejects.
+The watermark is set on the raw records, so records that decode to nothing still
+move time forward.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from streamrelay import config
 from streamrelay.functions.timecols import epoch_us
 from streamrelay.functions.topics import is_valid_topic
-from streamrelay.operators.filters import filter_triggers
-from streamrelay.plans import clicks as click_job
+from streamrelay.operators.filters import valid_trigger
 from streamrelay.sources import decode
-from streamrelay.streaming.processors import TimeoutAlertRowProcessor, TtlDedupRowProcessor
-
-PRODUCT_SCHEMA = T.StructType([
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-    T.StructField("topic", T.StringType()),
-    T.StructField("userId", T.StringType()),
-    T.StructField("productName", T.StringType()),
-    T.StructField("object", T.StringType()),
-    T.StructField("platform", T.StringType()),
-    T.StructField("timestamp", T.LongType()),
-])
-
-APP_OUTPUT = T.StructType([
-    T.StructField("topic", T.StringType()),
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-    T.StructField("arrival_ts", T.TimestampType()),
-    T.StructField("userId", T.StringType()),
-    T.StructField("timestamp", T.LongType()),
-    T.StructField("object", T.StringType()),
-    T.StructField("platform", T.StringType()),
-    T.StructField("productName", T.StringType()),
-    T.StructField("productTopic", T.StringType()),
-])
-
-ALERT_OUTPUT = T.StructType([
-    T.StructField("userId", T.StringType()),
-    T.StructField("triggerName", T.StringType()),
-    T.StructField("timestamp", T.LongType()),
-    T.StructField("due_at", T.TimestampType()),
-])
+from streamrelay.sources.records import columns
+from streamrelay.streaming.processors import SLICE_BITS, TimeoutAlertProcessor, TtlDedupProcessor
+
+PRODUCT_SCHEMA = columns(
+    partition="integer", offset="long", topic="string", userId="string", productName="string", object="string",
+    platform="string", timestamp="long")
+ALERT_SCHEMA = columns(userId="string", triggerName="string", timestamp="long", due_at="timestamp")
+REJECT_SCHEMA = columns(topic="string", partition="integer", offset="long", reason="string", raw="binary")
+
+CLICK_OUTCOME = columns(
+    topic="string", partition="integer", offset="long", arrival_ts="timestamp", userId="string", timestamp="long",
+    object="string", platform="string", productName="string", productTopic="string", reason="string", raw="binary")
+TRIGGER_OUTCOME = columns(
+    topic="string", partition="integer", offset="long", userId="string", triggerName="string", timestamp="long",
+    due_at="timestamp", reason="string", raw="binary")
 
 # Lateness allowed for records of one instant split across micro-batches.
 WATERMARK_DELAY = "1 second"
 
-# How long a live stream remembers record ids, to drop records that were landed twice.
-COPY_MS = 60 * 60 * 1000
-
 
 def with_clock(records: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Declare the record time as event time, with a small allowance for ties."""
     return records.withWatermark("record_ts", delay)
 
 
-def dedup_app_stream(tagged: DataFrame, ttl_ms: int = config.DEDUP_TTL_MS,
-                     time_mode: str = "EventTime", initial: DataFrame | None = None) -> DataFrame:
-    """Emitted APP clicks of a tagged click stream, with per-key state in the checkpoint.
+def _clocked(records: DataFrame, time_mode: str) -> DataFrame:
+    return records if time_mode == "ProcessingTime" else with_clock(records)
 
-    ``initial`` holds restored dedup state (``userId, timestamp, emitted_at``),
-    loaded before the first micro-batch.
-    """
-    app = click_job.app_candidates(tagged).select(
-        *APP_OUTPUT.fieldNames(),
-        epoch_us(F.col("arrival_ts")).alias("t_us"),
-        F.col("timestamp").isNull().alias("ts_missing"),
-        F.coalesce(F.col("timestamp"), F.lit(0)).alias("ts_key"),
-    )
-    clock = "arrival" if time_mode == "EventTime" else "processing"
-    processor = TtlDedupRowProcessor(ttl_ms, APP_OUTPUT.fieldNames(), clock=clock)
-    # State keys must be non-null: a null payload timestamp is its own key via ts_missing.
-    init = None
-    if initial is not None:
-        init = initial.select(
-            "userId",
-            F.col("timestamp").isNull().alias("ts_missing"),
-            F.coalesce(F.col("timestamp"), F.lit(0)).alias("ts_key"),
-            epoch_us(F.col("emitted_at")).alias("at_us"),
-        ).groupBy("userId", "ts_missing", "ts_key")
-    return app.groupBy("userId", "ts_missing", "ts_key").transformWithState(
-        processor, APP_OUTPUT, "Append", time_mode, init
-    )
 
+def _clock(time_mode: str) -> str:
+    return "arrival" if time_mode == "EventTime" else "processing"
 
-def click_products_stream(records: DataFrame, ttl_ms: int = config.DEDUP_TTL_MS,
-                          time_mode: str = "EventTime", initial: DataFrame | None = None) -> DataFrame:
-    """The click job on a stream of click records: product rows with their topic.
 
-    WEB clicks pass through; only copies of one record are dropped. On the
-    record clock that is a watermark-bounded dedup on the record id. On the
-    wall clock there is no watermark, so late rows are never lost, and record
-    ids are remembered for ``COPY_MS``. APP clicks go through the TTL dedup
-    state. Rows with an illegal destination are left out.
-    """
-    live = time_mode == "ProcessingTime"
-    clocked = records if live else with_clock(records)
-    tagged = click_job.routed_branches(decode.decoded(decode.decode_clicks_with_reason(clocked)))
-    web = tagged.where(F.col("route") == "WEB")
-    if live:
-        web = web.select(*APP_OUTPUT.fieldNames(), epoch_us(F.col("arrival_ts")).alias("t_us")).groupBy(
-            "partition", "offset").transformWithState(
-            TtlDedupRowProcessor(COPY_MS, APP_OUTPUT.fieldNames(), clock="processing"), APP_OUTPUT, "Append", time_mode)
-    else:
-        web = web.dropDuplicatesWithinWatermark(["topic", "partition", "offset"]).select(*APP_OUTPUT.fieldNames())
-    app = dedup_app_stream(tagged, ttl_ms, time_mode, initial)
-    kept = web.unionByName(app)
-    return kept.where(is_valid_topic(F.col("productTopic"))).select(
-        "partition", "offset", F.col("productTopic").alias("topic"), "userId",
-        "productName", "object", "platform", "timestamp",
-    )
+def _slice_of_offsets() -> Column:
+    """A number for each slice of each partition."""
+    return F.shiftleft(F.col("partition").cast("bigint"), 44) + F.shiftright("offset", SLICE_BITS)
 
 
-def rejected_clicks_stream(records: DataFrame) -> DataFrame:
-    """Click records that cannot be routed: ``topic, partition, offset, reason, raw``.
+def _is_rejected() -> Column:
+    """Records that cannot be decoded; the skipped literal ``null`` and the ticks of a replay are none."""
+    return F.col("reject").isNotNull() & (F.col("reject") != F.lit(decode.SKIPPED)) & (F.col("offset") >= 0)
 
-    The reasons are those of the batch job. A repeat that names an illegal
-    destination is kept as well, since no dedup state is consulted, and a
-    record that was landed twice is kept twice.
+
+def click_outcomes(records: DataFrame, ttl_ms: int = config.DEDUP_TTL_MS, time_mode: str = "EventTime",
+                   initial: DataFrame | None = None) -> DataFrame:
+    """What the click job makes of a stream of click records: routed clicks and rejected records.
+
+    APP clicks with a user are grouped by their dedup key, all others by a slice
+    of offsets. ``initial`` holds restored dedup state (``userId, timestamp,
+    emitted_at``), loaded before the first micro-batch.
     """
-    rows = decode.decode_clicks_with_reason(records)
-    routed = F.col("platform").isin(*config.ROUTED_PLATFORMS)
+    rows = decode.decode_clicks_with_reason(_clocked(records, time_mode))
+    decodes = F.col("reject").isNull()
+    is_app = decodes & (F.col("platform") == F.lit("APP"))
+    routed = decodes & F.coalesce(F.col("platform").isin(*config.ROUTED_PLATFORMS), F.lit(False))
     reason = (
-        F.when(F.col("reject").isNotNull(), F.col("reject"))
-        .when((F.col("platform") == F.lit("APP")) & F.col("userId").isNull(), F.lit("null_user"))
-        .when(routed & ~is_valid_topic(F.col("productTopic")), F.lit("bad_topic"))
+        F.when(~decodes, F.col("reject"))
+        .when(is_app & F.col("userId").isNull(), F.lit("null_user"))
+        .when(~is_valid_topic(F.col("productTopic")), F.lit("bad_topic"))
+    )
+    keyed = F.coalesce(is_app & F.col("userId").isNotNull(), F.lit(False))
+    rows = rows.where(routed | _is_rejected()).withColumn("reason", reason).select(
+        *(c for c in CLICK_OUTCOME.fieldNames() if c != "raw"),
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("raw"),
+        epoch_us(F.col("arrival_ts")).alias("t_us"),
+        F.when(keyed, F.col("userId")).otherwise(F.lit("")).alias("user_key"),
+        (keyed & F.col("timestamp").isNull()).alias("ts_missing"),
+        F.when(keyed, F.coalesce("timestamp", F.lit(0))).otherwise(_slice_of_offsets()).alias("number_key"),
     )
-    return _rejects(rows.withColumn("reject", reason))
+    # State keys are never null: a null payload timestamp is its own key via ts_missing.
+    keys = ["user_key", "ts_missing", "number_key"]
+    if initial is not None:
+        initial = initial.select(
+            F.col("userId").alias("user_key"), F.col("timestamp").isNull().alias("ts_missing"),
+            F.coalesce("timestamp", F.lit(0)).alias("number_key"), epoch_us(F.col("emitted_at")).alias("at_us"),
+        ).groupBy(*keys)
+    processor = TtlDedupProcessor(ttl_ms, CLICK_OUTCOME.fieldNames(), _clock(time_mode))
+    return rows.groupBy(*keys).transformWithState(processor, CLICK_OUTCOME, "Append", time_mode, initial)
 
 
-def rejected_triggers_stream(records: DataFrame) -> DataFrame:
-    """Trigger records that cannot be decoded: ``topic, partition, offset, reason, raw``."""
-    return _rejects(decode.decode_triggers_with_reason(records))
+def products(outcomes: DataFrame) -> DataFrame:
+    """Product rows with their topic among the outcomes of clicks."""
+    return outcomes.where(F.col("reason").isNull()).withColumn("topic", F.col("productTopic")).select(
+        *PRODUCT_SCHEMA.fieldNames())
 
 
-def _rejects(with_reason: DataFrame) -> DataFrame:
-    return decode.rejected(with_reason).select(
-        "topic", "partition", "offset", F.col("reject").alias("reason"), F.col("value").alias("raw"))
+def emitted_app_clicks(outcomes: DataFrame) -> DataFrame:
+    """APP clicks that the dedup let through, whatever their destination."""
+    passed = F.coalesce(F.col("reason") == F.lit("bad_topic"), F.lit(True))
+    return outcomes.where((F.col("platform") == F.lit("APP")) & passed).select(
+        "partition", "offset", "userId", "timestamp", "arrival_ts")
 
 
-def dedup_stream(records: DataFrame, ttl_ms: int = config.DEDUP_TTL_MS) -> DataFrame:
-    """Emitted APP clicks of a click record stream: ``partition, offset, userId, timestamp, arrival_ts``."""
-    decoded = decode.decoded(decode.decode_clicks_with_reason(with_clock(records)))
-    tagged = click_job.routed_branches(decoded)
-    return dedup_app_stream(tagged, ttl_ms).select("partition", "offset", "userId", "timestamp", "arrival_ts")
+def rejects(outcomes: DataFrame) -> DataFrame:
+    """Rejected records among the outcomes of either job: ``topic, partition, offset, reason, raw``."""
+    return outcomes.where(F.col("reason").isNotNull()).select(*REJECT_SCHEMA.fieldNames())
 
 
-def alerts_stream(records: DataFrame, wait_ms: int = config.ALERT_WAIT_MS, state_version: int = 1,
-                  time_mode: str = "EventTime", initial: DataFrame | None = None) -> DataFrame:
-    """The alert job on a stream of trigger records: ``userId, triggerName, timestamp, due_at``.
+def trigger_outcomes(records: DataFrame, wait_ms: int = config.ALERT_WAIT_MS, state_version: int = 1,
+                     time_mode: str = "EventTime", initial: DataFrame | None = None) -> DataFrame:
+    """What the alert job makes of a stream of trigger records: alerts and rejected records.
 
-    ``initial`` holds restored pending alerts (``userId, triggerName,
-    timestamp, due_us``) loaded into the state before the first batch.
+    An alert carries the partition and offset of the START that fired.
+    ``initial`` holds restored pending alerts (``userId, triggerName, timestamp,
+    due_us``), loaded into the state before the first micro-batch.
     """
-    clocked = records if time_mode == "ProcessingTime" else with_clock(records)
-    decoded = decode.decoded(decode.decode_triggers_with_reason(clocked))
-    valid = filter_triggers(decoded).select(
-        "userId", "triggerName", "partition", "offset", "status", "timestamp",
+    rows = decode.decode_triggers_with_reason(_clocked(records, time_mode))
+    rejected = _is_rejected()
+    valid = F.col("reject").isNull()
+    rows = rows.where(rejected | (valid & valid_trigger())).select(
+        "topic", "partition", "offset", "status", "timestamp",
+        F.when(rejected, F.col("reject")).alias("reason"), F.when(rejected, F.col("value")).alias("raw"),
         epoch_us(F.col("arrival_ts")).alias("t_us"),
+        F.lit(None).cast("timestamp").alias("due_at"),
+        F.when(valid, F.col("userId")).otherwise(F.lit("")).alias("userId"),
+        F.when(valid, F.col("triggerName")).otherwise(_slice_of_offsets().cast("string")).alias("triggerName"),
     )
-    clock = "arrival" if time_mode == "EventTime" else "processing"
-    processor = TimeoutAlertRowProcessor(wait_ms, state_version, clock)
-    grouped = valid.groupBy("userId", "triggerName")
-    init = initial.groupBy("userId", "triggerName") if initial is not None else None
-    return grouped.transformWithState(processor, ALERT_OUTPUT, "Append", time_mode, init)
+    processor = TimeoutAlertProcessor(wait_ms, TRIGGER_OUTCOME.fieldNames(), state_version, _clock(time_mode))
+    initial = initial.groupBy("userId", "triggerName") if initial is not None else None
+    return rows.groupBy("userId", "triggerName").transformWithState(processor, TRIGGER_OUTCOME, "Append", time_mode, initial)
+
+
+def alerts(outcomes: DataFrame) -> DataFrame:
+    """Alert rows among the outcomes of triggers."""
+    return outcomes.where(F.col("reason").isNull()).select(*ALERT_SCHEMA.fieldNames())

@@ -1,22 +1,28 @@
-"""Stateful processors for ``transformWithState`` (Row classes) and ``transformWithStateInPandas``.
-
-Both processors receive each key's rows of one micro-batch, sort them by
-``(arrival, partition, offset)`` and apply the same rule as the batch
-operators, so a stream replayed in arrival order ends with the batch result.
-Time is the ``t_us`` column (arrival in epoch microseconds); timers are in
-epoch milliseconds, rounded up so that they never fire early.
-
-The module needs only pandas and pyspark, and it is pickled by value: Python
-workers, including the driver-side one that reads the state schema, run the
-processors without this package being installed where they run.
+"""Stateful processors of the two jobs, for ``transformWithState``.
+
+Each processor lets every record count once, however often and however late it
+is landed again. Records that belong to no key of the job are grouped by
+partition and a slice of offsets, and one bit per offset remembers which were
+seen. So a stream has one stateful step, which passes on both its results and
+the records that it rejects.
+
+Rows of a key are applied in order of ``(arrival, partition, offset)`` within a
+micro-batch, as in the batch operators, so a stream replayed in arrival order
+ends with the batch result. Time is the ``t_us`` column (arrival in epoch
+microseconds) or the wall clock; timers are in epoch milliseconds, rounded up so
+that they never fire early.
+
+The module needs only pyspark, and it is pickled by value: Python workers,
+including the driver-side one that reads the state schema, run the processors
+without this package being installed where they run.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import sys
 from collections.abc import Iterator
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Row
 from pyspark.sql.streaming.stateful_processor import (
@@ -25,10 +31,18 @@ from pyspark.sql.streaming.stateful_processor import (
     StatefulProcessorHandle,
     TimerValues,
 )
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
+
+#: Offsets of one slice of a partition are two to the power of this.
+SLICE_BITS = 12
+#: How long a key on the wall clock remembers the records that it applied.
+APPLIED_MS = 7 * 24 * 60 * 60 * 1000
 
 LAST_EMITTED = StructType([StructField("at_us", LongType())])
-# Due time of the pending alert (null when idle) and the last record applied.
+SEEN = StructType([StructField("offsets", BinaryType())])
+RECORD = StructType([StructField("partition", IntegerType()), StructField("offset", LongType())])
+APPLIED = StructType([StructField("applied", BooleanType())])
+# Due time of the pending alert and the START that set it.
 PROGRESS = StructType([
     StructField("due_us", LongType()),
     StructField("t", LongType()),
@@ -50,34 +64,59 @@ def _ceil_ms(t_us: int) -> int:
     return -((-int(t_us)) // 1000)
 
 
-def _sorted(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    frames = [f for f in rows if len(f)]
-    if not frames:
-        return pd.DataFrame()
-    pdf = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-    return pdf.sort_values(["t_us", "partition", "offset"], kind="stable", ignore_index=True)
+def _in_order(rows: Iterator[Row]) -> list[Row]:
+    return sorted(rows, key=lambda r: (r["t_us"], r["partition"], r["offset"]))
+
+
+class _OnceProcessor(StatefulProcessor):
+    """What both processors share: the clock, the output and the records without a key of the job.
+
+    ``clock`` is ``arrival`` (record time, for replays and backfills) or
+    ``processing`` (the wall clock of a live deployment). Rows whose ``userId``
+    key is empty are grouped by a slice of offsets.
+    """
+
+    def __init__(self, output_columns: list[str], clock: str):
+        self.output_columns = list(output_columns)
+        self.clock = clock
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.seen = handle.getValueState("seen", SEEN)
+
+    def _unseen(self, rows: Iterator[Row]) -> Iterator[Row]:
+        stored = self.seen.get()
+        before = 0 if stored is None else int.from_bytes(stored[0], "little")
+        seen = before
+        for row in rows:
+            bit = 1 << (row["offset"] % (1 << SLICE_BITS))
+            if not seen & bit:
+                seen |= bit
+                yield self._output(row)
+        if seen != before:
+            self.seen.update((seen.to_bytes(-(-seen.bit_length() // 8), "little"),))
+
+    def _output(self, row: Row) -> Row:
+        return Row(**{c: row[c] for c in self.output_columns})
 
+    def close(self) -> None:
+        pass
 
-class TtlDedupProcessor(StatefulProcessor):
+
+class TtlDedupProcessor(_OnceProcessor):
     """Emit a key's row when its last emission is at least ``ttl`` older.
 
     State per key: the arrival of the last emitted row. A timer at that
     arrival plus ``ttl`` removes the state once it can no longer block a row.
-    Seeds given as initial state (``at_us``) count as earlier emissions.
-    ``clock`` is ``arrival`` (record time, for replays and backfills) or
-    ``processing`` (the wall clock of a live deployment).
+    Initial state (``at_us``) counts as earlier emissions.
     """
 
-    def __init__(self, ttl_ms: int, output_columns: list[str], integer_columns: list[str] = (),
-                 clock: str = "arrival"):
+    def __init__(self, ttl_ms: int, output_columns: list[str], clock: str = "arrival"):
+        super().__init__(output_columns, clock)
         self.ttl_us = int(ttl_ms) * 1000
-        self.clock = clock
-        self.output_columns = list(output_columns)
-        # Nullable integer columns arrive as floats in pandas; they leave as Int64.
-        self.integer_columns = list(integer_columns)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
+        super().init(handle)
         self.last = handle.getValueState("last_emitted", LAST_EMITTED)
 
     def _set_last(self, old: int | None, new: int) -> None:
@@ -86,221 +125,119 @@ class TtlDedupProcessor(StatefulProcessor):
         self.last.update((int(new),))
         self.handle.registerTimer(_ceil_ms(new + self.ttl_us))
 
-    def _keep(self, times: list, timerValues: TimerValues) -> list[int]:
-        """Positions of the emitted rows among sorted arrival ``times``; updates the state."""
+    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[Row]:
+        if not key[0]:
+            yield from self._unseen(rows)
+            return
         stored = self.last.get()
-        start = None if stored is None else int(stored[0])
-        last = start
-        keep = []
-        if self.clock == "processing":
-            times = [timerValues.getCurrentProcessingTimeInMs() * 1000] * len(times)
-        for i, t in enumerate(times):
+        start = last = None if stored is None else int(stored[0])
+        for row in _in_order(rows):
+            t = row["t_us"] if self.clock == "arrival" else timerValues.getCurrentProcessingTimeInMs() * 1000
             if last is None or t >= last + self.ttl_us:
                 last = int(t)
-                keep.append(i)
-        if keep:
+                yield self._output(row)
+        if last != start:
             self._set_last(start, last)
-        return keep
 
-    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        pdf = _sorted(rows)
-        if pdf.empty:
-            return
-        keep = self._keep(pdf["t_us"].tolist(), timerValues)
-        if keep:
-            out = pdf.iloc[keep][self.output_columns].copy()
-            for name in self.integer_columns:
-                out[name] = out[name].astype("Int64")
-            yield out
-
-    def handleExpiredTimer(self, key, timerValues: TimerValues,
-                           expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
+    def handleExpiredTimer(self, key, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
         stored = self.last.get()
         if stored is not None and int(stored[0]) + self.ttl_us <= expiredTimerInfo.getExpiryTimeInMs() * 1000:
             self.last.clear()
         return iter([])
 
-    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues: TimerValues) -> None:
-        at = int(initialState["at_us"].max())
+    def handleInitialState(self, key, initialState: Row, timerValues: TimerValues) -> None:
+        at = int(initialState["at_us"])
         stored = self.last.get()
         old = None if stored is None else int(stored[0])
         if old is None or at > old:
             self._set_last(old, at)
 
-    def close(self) -> None:
-        pass
 
-
-class TimeoutAlertProcessor(StatefulProcessor):
+class TimeoutAlertProcessor(_OnceProcessor):
     """Alert when a START is followed by neither a STOP nor a START within ``wait``.
 
-    State per key: the pending-alert record (version 1 or 2), its due time,
-    and the last record applied (to skip copies of a record). A timer at the
-    due time fires the alert when no row of the key comes first; a row at or
-    after the due time first fires the pending alert and is then applied.
-    ``clock`` is ``arrival`` or ``processing``, as for :class:`TtlDedupProcessor`.
+    State per key: the pending-alert record (version 1 or 2), and its due time
+    and START. A timer at the due time fires the alert when no row of the key
+    comes first; a row at or after the due time first fires the pending alert
+    and is then applied. On the record clock, rows up to the pending START were
+    applied before. On the wall clock rows count in the order in which they come,
+    whatever their offset; the key remembers for ``APPLIED_MS`` which it applied.
     """
 
-    ALERT_COLUMNS = ["userId", "triggerName", "timestamp", "due_at"]
-
-    def __init__(self, wait_ms: int, state_version: int = 1, clock: str = "arrival"):
+    def __init__(self, wait_ms: int, output_columns: list[str], state_version: int = 1, clock: str = "arrival"):
+        super().__init__(output_columns, clock)
         self.wait_us = int(wait_ms) * 1000
-        self.clock = clock
         self.pending_schema = PENDING_BY_VERSION[state_version]
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
+        super().init(handle)
         self.pending = handle.getValueState("pending", self.pending_schema)
         self.progress = handle.getValueState("progress", PROGRESS)
-
-    def _alert(self, record, due_us: int) -> dict:
-        return {
-            "userId": record[0],
-            "triggerName": record[1],
-            "timestamp": None if record[2] is None or pd.isna(record[2]) else int(record[2]),
-            "due_at": pd.Timestamp(int(due_us), unit="us", tz="UTC"),
+        self.applied = None
+        if self.clock == "processing":
+            self.applied = handle.getMapState("applied", RECORD, APPLIED, APPLIED_MS)
+
+    def _alert(self, record, progress) -> Row:
+        """The alert of a pending record; restored ones have no START among the records."""
+        known = progress[2] is not None and progress[2] >= 0
+        alert = dict.fromkeys(self.output_columns) | {
+            "userId": record[0], "triggerName": record[1], "timestamp": record[2],
+            "due_at": dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=int(progress[0])),
+            "partition": progress[2] if known else None, "offset": progress[3] if known else None,
         }
-
-    def _frame(self, alerts: list[dict]) -> pd.DataFrame:
-        pdf = pd.DataFrame(alerts, columns=self.ALERT_COLUMNS)
-        pdf["timestamp"] = pdf["timestamp"].astype("Int64")
-        return pdf
+        return Row(**alert)
 
     def _record(self, key, timestamp) -> tuple:
-        extra = (None,) * (len(self.pending_schema) - 3)
-        return (key[0], key[1], timestamp) + extra
+        return (key[0], key[1], timestamp) + (None,) * (len(self.pending_schema) - 3)
 
-    def _seen(self, here: tuple, last: tuple) -> bool:
-        """Whether a row was applied before: on the processing clock only copies are, late rows are not."""
-        if self.clock == "arrival":
-            return here <= last
-        return here[1] == last[1] and here[2] <= last[2]
+    def _new(self, row: Row, progress) -> bool:
+        if self.applied is None:
+            return progress is None or (row["t_us"], row["partition"], row["offset"]) > tuple(progress[1:])
+        record = (row["partition"], row["offset"])
+        if self.applied.containsKey(record):
+            return False
+        self.applied.updateValue(record, (True,))
+        return True
 
-    def _apply(self, key, rows: list, timerValues: TimerValues) -> list[dict]:
-        """Apply sorted ``(t_us, partition, offset, status, timestamp)`` rows; return alerts."""
-        progress = self.progress.get()
-        due = None if progress is None or progress[0] is None else int(progress[0])
-        pending = self.pending.get() if due is not None else None
-        last_seen = None if progress is None else (int(progress[1]), int(progress[2]), int(progress[3]))
-        first_due = due
-        alerts = []
-        now_us = timerValues.getCurrentProcessingTimeInMs() * 1000
-        for t_us, partition, offset, status, timestamp in rows:
-            here = (int(t_us), int(partition), int(offset))
-            if last_seen is not None and self._seen(here, last_seen):
+    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[Row]:
+        if not key[0]:
+            yield from self._unseen(rows)
+            return
+        before = last = progress = self.progress.get()
+        pending = None if progress is None else self.pending.get()
+        for row in _in_order(rows):
+            if not self._new(row, last):
                 continue
-            last_seen = here
-            now = here[0] if self.clock == "arrival" else now_us
-            if pending is not None and due <= now:
-                alerts.append(self._alert(pending, due))
+            now = row["t_us"] if self.clock == "arrival" else timerValues.getCurrentProcessingTimeInMs() * 1000
+            if pending is not None and progress[0] <= now:
+                yield self._alert(pending, progress)
             # Any valid row ends the pending alert: it fired above, or is cancelled or replaced.
-            pending, due = None, None
-            if status == "START":
-                ts = None if timestamp is None or pd.isna(timestamp) else int(timestamp)
-                pending = self._record(key, ts)
-                due = now + self.wait_us
-        if last_seen is None:
-            return alerts
-        if due != first_due:
-            if first_due is not None:
-                self.handle.deleteTimer(_ceil_ms(first_due))
-            if due is not None:
-                self.handle.registerTimer(_ceil_ms(due))
-        if pending is not None:
-            self.pending.update(pending)
-        elif first_due is not None:
+            last = (now + self.wait_us, row["t_us"], row["partition"], row["offset"])
+            starts = row["status"] == "START"
+            pending, progress = (self._record(key, row["timestamp"]), last) if starts else (None, None)
+        if last is before:  # nothing new came
+            return
+        if before is not None:
+            self.handle.deleteTimer(_ceil_ms(before[0]))
             self.pending.clear()
-        if due is not None:
-            self.progress.update((due,) + last_seen)
-        elif progress is not None:
             self.progress.clear()  # an idle key keeps no state
-        return alerts
+        if progress is not None:
+            self.pending.update(pending)
+            self.progress.update(tuple(progress))
+            self.handle.registerTimer(_ceil_ms(progress[0]))
 
-    def _fire(self, expiredTimerInfo: ExpiredTimerInfo) -> list[dict]:
+    def handleExpiredTimer(self, key, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
         progress = self.progress.get()
-        if progress is None or progress[0] is None:
-            return []
-        due = int(progress[0])
-        if _ceil_ms(due) > expiredTimerInfo.getExpiryTimeInMs():
-            return []
+        if progress is None or _ceil_ms(progress[0]) > expiredTimerInfo.getExpiryTimeInMs():
+            return
         record = self.pending.get()
         self.pending.clear()
         self.progress.clear()
-        return [] if record is None else [self._alert(record, due)]
-
-    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        pdf = _sorted(rows)
-        if pdf.empty:
-            return
-        tuples = list(zip(pdf["t_us"].tolist(), pdf["partition"].tolist(), pdf["offset"].tolist(),
-                          pdf["status"].tolist(), pdf["timestamp"].tolist()))
-        alerts = self._apply(key, tuples, timerValues)
-        if alerts:
-            yield self._frame(alerts)
-
-    def handleExpiredTimer(self, key, timerValues: TimerValues,
-                           expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
-        alerts = self._fire(expiredTimerInfo)
-        if alerts:
-            yield self._frame(alerts)
-
-    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues: TimerValues) -> None:
-        row = initialState.iloc[-1]
-        ts = None if pd.isna(row["timestamp"]) else int(row["timestamp"])
-        due = int(row["due_us"])
-        self.pending.update(self._record(key, ts))
-        self.progress.update((due, -(2**62), -1, -1))
-        self.handle.registerTimer(_ceil_ms(due))
-
-    def close(self) -> None:
-        pass
-
-
-class TtlDedupRowProcessor(TtlDedupProcessor):
-    """:class:`TtlDedupProcessor` for ``transformWithState``: rows in and out as Rows."""
-
-    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[Row]:
-        ordered = sorted(rows, key=lambda r: (r["t_us"], r["partition"], r["offset"]))
-        for i in self._keep([r["t_us"] for r in ordered], timerValues):
-            r = ordered[i]
-            yield Row(**{c: r[c] for c in self.output_columns})
-
-    def handleInitialState(self, key, initialState: Row, timerValues: TimerValues) -> None:
-        at = int(initialState["at_us"])
-        stored = self.last.get()
-        old = None if stored is None else int(stored[0])
-        if old is None or at > old:
-            self._set_last(old, at)
-
-
-class TimeoutAlertRowProcessor(TimeoutAlertProcessor):
-    """:class:`TimeoutAlertProcessor` for ``transformWithState``: rows in and out as Rows.
-
-    Keys hold few rows per micro-batch, so plain rows spare building a pandas
-    frame per key.
-    """
-
-    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[Row]:
-        order = (lambda r: r[:3]) if self.clock == "arrival" else (lambda r: r[1:3])
-        tuples = sorted(((r["t_us"], r["partition"], r["offset"], r["status"], r["timestamp"]) for r in rows), key=order)
-        for alert in self._apply(key, tuples, timerValues):
-            yield self._row(alert)
-
-    def handleExpiredTimer(self, key, timerValues: TimerValues,
-                           expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
-        for alert in self._fire(expiredTimerInfo):
-            yield self._row(alert)
-
-    @staticmethod
-    def _row(alert: dict) -> Row:
-        return Row(userId=alert["userId"], triggerName=alert["triggerName"],
-                   timestamp=alert["timestamp"], due_at=alert["due_at"].to_pydatetime())
+        yield self._alert(record, progress)
 
     def handleInitialState(self, key, initialState: Row, timerValues: TimerValues) -> None:
-        ts = initialState["timestamp"]
-        record = self._record(key, None if ts is None else int(ts))
         due = int(initialState["due_us"])
-        self.pending.update(record)
+        self.pending.update(self._record(key, initialState["timestamp"]))
         self.progress.update((due, -(2**62), -1, -1))
         self.handle.registerTimer(_ceil_ms(due))
 

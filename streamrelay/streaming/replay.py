@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,7 +79,8 @@ class ReplayFeed:
             F.first("topic").alias("topic"),
         ).first()
         cuts = sorted(set(int(c) for c in (bounds["cuts"] or []))) if chunks > 1 else []
-        self._last_ts = bounds["hi"]
+        # Without records the clock only has to pass the timers of restored state.
+        self._last_ts = bounds["hi"] or dt.datetime.now(dt.timezone.utc)
         self._topic = bounds["topic"]
         chunk = F.size(F.filter(F.lit(cuts), lambda c: c < t)) if cuts else F.lit(0)
         self.chunks = len(cuts) + 1
@@ -92,6 +93,18 @@ class ReplayFeed:
             .write.partitionBy("chunk")
             .parquet(self.staging_dir)
         )
+        self._positions = self._next_by_chunk().checkpoint()
+
+    def _next_by_chunk(self) -> DataFrame:
+        """The offset at which each partition goes on after each chunk."""
+        parts = ["topic", "partition"]
+        staged = self.spark.read.schema(SOURCE_SCHEMA).parquet(self.staging_dir)
+        own = staged.groupBy(*parts, "chunk").agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
+        every = own.select(*parts).distinct().withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(self.chunks - 1))))
+        by_chunk = Window.partitionBy(*parts).orderBy("chunk")
+        to_come = F.min("low").over(by_chunk.rowsBetween(1, Window.unboundedFollowing))
+        done = F.max("high").over(Window.partitionBy(*parts)) + 1
+        return every.join(own, [*parts, "chunk"], "left").select(*parts, "chunk", F.coalesce(to_come, done).alias("next_offset"))
 
     def stream(self) -> DataFrame:
         """The streaming DataFrame over the source folder, with the record columns."""
@@ -101,6 +114,14 @@ class ReplayFeed:
             .drop("chunk")
         )
 
+    def next_offsets(self) -> DataFrame:
+        """Where each partition goes on after the chunks staged so far: ``topic, partition, next_offset``.
+
+        Records are staged by their time, so a later chunk may hold lower
+        offsets; the next offset never lies beyond one that is still to come.
+        """
+        return self._positions.where(F.col("chunk") == min(self.staged, self.chunks) - 1).drop("chunk")
+
     def _move(self, index: int) -> None:
         _rename(self.spark, f"{self.staging_dir}/chunk={index}", f"{self.source_dir}/chunk={index}")
 

@@ -1,9 +1,8 @@
 """Run a streaming job over a replayed table to the end, with stops and restarts.
 
-A run stages the replay chunks one by one and lets the query process each
-before the next; the query writes to a file sink whose commit log makes
-every micro-batch land exactly once, so a stop and restart from the same
-checkpoint neither loses nor repeats output.
+A run stages the replay chunks one by one and lets the query process each before
+the next. Every micro-batch is handed to a function that can repeat its writes,
+so a stop and restart from the same checkpoint neither loses nor repeats output.
 """
 
 from __future__ import annotations
@@ -19,29 +18,27 @@ from pyspark.sql.streaming import StreamingQuery
 from streamrelay.session import apply_streaming_conf
 from streamrelay.streaming.replay import ReplayFeed
 
+#: Takes the rows of a micro-batch and its number.
+Deliver = Callable[[DataFrame, int], None]
 
-def start_query(stream: DataFrame, out_dir: str, checkpoint: str,
-                partition_by: Sequence[str] = (), interval: str = "0 seconds") -> StreamingQuery:
-    """Append a stream to a Parquet file sink with its own checkpoint."""
-    writer = (
-        stream.writeStream.format("parquet")
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(processingTime=interval)
-    )
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    return writer.start()
 
+def start_query(stream: DataFrame, deliver: Deliver, checkpoint: str, interval: str = "0 seconds") -> StreamingQuery:
+    """Start a stream that hands every micro-batch to ``deliver``.
 
-def append_available(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Append what the source holds now to a Parquet file sink, then stop."""
-    query = (
-        stream.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True).start()
+    The rows are kept while ``deliver`` runs, so it may use them for several
+    destinations without running the stateful step again.
+    """
+    def keep_and_deliver(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.persist()
+        try:
+            deliver(kept, batch_id)
+        finally:
+            kept.unpersist()
+
+    return (
+        stream.writeStream.foreachBatch(keep_and_deliver).option("checkpointLocation", checkpoint)
+        .outputMode("append").trigger(processingTime=interval).start()
     )
-    query.awaitTermination()
 
 
 def _drain(query: StreamingQuery) -> None:
@@ -77,13 +74,13 @@ def _drain_clocked(query: StreamingQuery, before: int) -> int:
 
 
 def replay(spark: SparkSession, feed: ReplayFeed, build: Callable[[DataFrame, int], DataFrame],
-           out_dir: str, checkpoint: str, partition_by: Sequence[str] = (),
-           segments: Sequence[int] = (), tail: dt.timedelta | None = None,
+           deliver: Deliver, checkpoint: str, segments: Sequence[int] = (), tail: dt.timedelta | None = None,
            state_encoding: str = "unsaferow", wall_clock: bool = False,
            settle_s: float = 0.0) -> None:
     """Replay every chunk of ``feed`` through the query ``build`` makes, then stop.
 
-    ``build(stream, segment)`` returns the streaming result; ``segments``
+    ``build(stream, segment)`` returns the streaming result, whose micro-batches
+    ``deliver`` takes; ``segments``
     lists chunk counts after which the query is stopped and started again
     from the same checkpoint (the segment number lets a restart change the
     query, e.g. its state schema). ``tail`` stages two tick records that far
@@ -105,7 +102,7 @@ def replay(spark: SparkSession, feed: ReplayFeed, build: Callable[[DataFrame, in
     offset = -1
 
     def start(seg: int) -> StreamingQuery:
-        return start_query(build(feed.stream(), seg), out_dir, checkpoint, partition_by, interval)
+        return start_query(build(feed.stream(), seg), deliver, checkpoint, interval)
 
     def drain(q: StreamingQuery) -> None:
         nonlocal offset

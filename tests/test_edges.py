@@ -36,7 +36,9 @@ def test_text_around_the_object_is_not_json(spark, topic):
         good: None, f" {good}\n": None, f"{good} trailing": "not_json", good + "}": "not_json", good + '{"a":2}': "not_json",
         good + "] x": "not_json", good + "]} x": "not_json", "null x": "not_json", "null": "json_null", "[1]": "not_object",
         f"[{good}]": "not_object", "7": "not_object", '"x"': "not_object", "": "not_json", good[:-1]: "not_json",
-        good[:-1] + ', "z": NaN}': "not_json", good + "," + good: "not_json",
+        good[:-1] + ', "z": NaN}': "not_json", good + "," + good: "not_json", good + ',"x":1': "not_json",
+        good + ',"record-value":{"platform":"APP"}': "not_json", good + '],"x":[{}': "not_json", good + '],[{}': "not_json",
+        good + ',{"end-of-record":"end-of-record"}': "not_json", "7,8": "not_json", good[:-1] + ', "end-of-record": 1}': None,
     }
     rows = records(spark, topic, [(0, v) for v in cases])
     with_reason = decode.decode_clicks_with_reason if topic == "click-topic" else decode.decode_triggers_with_reason
@@ -79,16 +81,16 @@ def run_live(spark, parts, build, wanted: int) -> list:
     apply_streaming_conf(spark, "unsaferow")
     source = spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{run}/in")
     stream = build(source)
-    query = start_query(stream, f"{run}/out", f"{run}/checkpoint", interval="1 second")
+    query = start_query(stream, lambda rows, n: files.write_batch(rows, f"{run}/out", n), f"{run}/checkpoint", "1 second")
     try:
         found: list = []
         deadline = time.time() + 90
         while len(found) < wanted and time.time() < deadline and query.exception() is None:
             time.sleep(1)
             if query.lastProgress:
-                found = spark.read.schema(stream.schema).parquet(f"{run}/out").collect()
+                found = files.read_batches(spark, f"{run}/out", stream.schema).collect()
         time.sleep(3)
-        return spark.read.schema(stream.schema).parquet(f"{run}/out").collect()
+        return files.read_batches(spark, f"{run}/out", stream.schema).collect()
     finally:
         query.stop()
 
@@ -99,17 +101,19 @@ def test_live_clicks_may_be_late(spark):
 
     first = records(spark, "click-topic", [(600, click("WEB", 1)), (600, click("APP", 2))])
     late = records(spark, "click-topic", [(300, click("WEB", 3)), (300, click("APP", 4)), (0, click("APP", 2))], 2)
-    found = run_live(spark, [first, late, first], lambda s: pipelines.click_products_stream(s, time_mode="ProcessingTime"), 4)
+    found = run_live(spark, [first, late, first], lambda s: pipelines.products(pipelines.click_outcomes(s, time_mode="ProcessingTime")), 4)
     assert sorted(r["timestamp"] for r in found) == [1, 2, 3, 4]
 
 
-def test_live_alerts_fire_without_new_input_and_late_stops_count(spark):
+def test_live_alerts_fire_without_new_input_and_late_rows_count_once(spark):
     def trigger(user: int, status: str) -> str:
         return json.dumps({"userId": str(uuid.UUID(int=user)), "triggerName": "n", "status": status, "timestamp": user})
 
-    rows = records(spark, "trigger-topic", [(60, trigger(1, "START")), (60, trigger(2, "START")), (55, trigger(2, "STOP"))])
-    found = run_live(spark, [rows], lambda s: pipelines.alerts_stream(s, 2000, time_mode="ProcessingTime"), 1)
-    assert [r["timestamp"] for r in found] == [1]
+    first = records(spark, "trigger-topic", [(60, trigger(1, "START")), (60, trigger(2, "START")), (60, trigger(3, "START"))], 10)
+    # Lower offsets come later: a STOP still counts, and the copies of a START change nothing.
+    late = records(spark, "trigger-topic", [(50, trigger(2, "STOP"))], 5).union(first.where("offset < 12"))
+    found = run_live(spark, [first, late], lambda s: pipelines.trigger_outcomes(s, 6000, time_mode="ProcessingTime"), 2)
+    assert sorted((r["timestamp"], r["partition"], r["offset"]) for r in found) == [(1, 0, 10), (3, 0, 12)]
 
 
 def test_backfills_replace_exactly_their_window(spark):

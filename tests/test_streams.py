@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from streamrelay.plans import click_tables, streams, trigger_tables
 from conftest import data_dir
+from streamrelay.plans import click_tables, clicks, inputs, streams, trigger_tables
+from streamrelay.session import new_run_dir
+from streamrelay.sinks import encode, files
+from streamrelay.sources.records import RECORD_SCHEMA
 
 
 @pytest.fixture(scope="module")
@@ -62,3 +65,44 @@ def test_seeded_click_stream_equals_batch(spark, tiny):
     batch = click_tables.click_to_product_seeded(spark, tiny)
     assert out.count() == batch.count()
     assert as_set(out) == as_set(batch.select(*out.columns))
+
+
+def test_group_goes_on_behind_its_commits(spark, tiny):
+    commits = new_run_dir(spark, "commits")
+    out = streams.resume_consumer_group(spark, tiny, commits)
+    clicks_sent = encode.encode_products(click_tables.click_to_product_from_offsets(spark, tiny))
+    alerts_sent = encode.encode_alerts(trigger_tables.trigger_to_alert_from_offsets(spark, tiny))
+    sent = out.where("job = 'click_to_product'").select("partition", "offset", "topic", "value")
+    assert sorted(sent.collect()) == sorted(clicks_sent.collect())
+    sent = out.where("job = 'trigger_to_alert'")
+    assert sorted(r["value"] for r in sent.collect()) == sorted(r["value"] for r in alerts_sent.collect())
+    starts = trigger_tables.normalize_status(spark, tiny).where("status = 'START'")
+    assert sent.join(starts, ["partition", "offset"], "left_semi").count() == sent.count()
+    assert {r["topic"] for r in sent.collect()} == {"alert-topic"}
+    assert streams.resume_consumer_group(spark, tiny, commits).count() == 0
+
+
+def test_a_repeated_micro_batch_adds_no_row(spark):
+    path = new_run_dir(spark, "batches")
+    rows = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "topic STRING, n INT")
+    for batch in (0, 1, 1, 0):
+        files.write_batch(rows, path, batch, "topic")
+    assert sorted(r["n"] for r in files.read_batches(spark, path, rows.schema).collect()) == [1, 1, 2, 2, 3, 3]
+
+
+def test_dead_letters_are_those_of_the_batch_jobs(spark, tiny):
+    marked = clicks.mark_records(inputs.clicks_with_reason(inputs.click_records(spark, tiny)))
+    expected = clicks.quarantined(marked).collect() + trigger_tables.quarantine_trigger_records(spark, tiny).collect()
+    assert sorted(map(str, streams.stream_dead_letters(spark, tiny).collect())) == sorted(map(str, expected))
+
+
+def test_topics_without_records(spark, tiny):
+    """Saved alerts still fall due."""
+    folder = new_run_dir(spark, "empty-topics")
+    for name in ("click_records", "trigger_records"):
+        spark.createDataFrame([], RECORD_SCHEMA).write.parquet(f"{folder}/{name}.parquet")
+    for name in ("dedup_snapshot", "alert_snapshot"):
+        spark.read.parquet(f"{tiny}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    assert streams.click_to_product_stream(spark, folder).count() == 0
+    saved = spark.read.parquet(f"{tiny}/alert_snapshot.parquet").count()
+    assert streams.trigger_to_alert_seeded_stream(spark, folder).count() == saved
