@@ -107,9 +107,21 @@ def _nonnull_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.select("*", *cols, mask.alias("_k_null"))
 
 
-def hot_keys_of(rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Keys with more than ``hot_rows`` rows, by an exact count that every task reduces first."""
-    return rows.groupBy(*keys).agg(F.count("*").alias("n")).where(F.col("n") > hot_rows).select(*keys)
+def hot_keys_of(rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame | None:
+    """Keys with more than ``hot_rows`` rows, or None if there can be none.
+
+    Most keys have few rows, so counting them all would shuffle nearly every
+    row. Keys are first counted in groups by their hash, which every task
+    reduces to a few rows. Only groups that are large enough to hold such a key are
+    then counted key by key.
+    """
+    total = rows.count()
+    if total <= hot_rows:
+        return None
+    group = F.pmod(F.xxhash64(*keys), F.lit(max(1024, 8 * total // max(hot_rows, 1))))
+    large = rows.groupBy(group.alias("_group")).agg(F.count("*").alias("n")).where(F.col("n") > hot_rows)
+    counted = join_small(rows.select(*keys, group.alias("_group")), large.select("_group"), ["_group"], "left_semi")
+    return counted.groupBy(*keys).agg(F.count("*").alias("n")).where(F.col("n") > hot_rows).select(*keys)
 
 
 def _walk_marked(rows: DataFrame, keys: list[str], ttl_ms: int, carry: Sequence[str],
@@ -252,14 +264,17 @@ def ttl_dedup(rows: DataFrame, keys: Sequence[str], ttl_ms: int = config.DEDUP_T
 
 
 def dedup_state_at(rows: DataFrame, keys: Sequence[str], as_of, ttl_ms: int = config.DEDUP_TTL_MS,
-                   hot_keys: DataFrame | None = None) -> DataFrame:
+                   seeds: DataFrame | None = None, hot_keys: DataFrame | None = None) -> DataFrame:
     """Keys whose last emission at ``as_of`` still suppresses repeats.
 
     Only rows that arrived at or before ``as_of`` count. One row per live key
-    with ``emitted_at``, the arrival of its last emitted row.
+    with ``emitted_at``, the arrival of its last emitted row, or that of its
+    saved state in ``seeds`` if none was emitted since.
     """
     cut = rows.where(F.col("arrival_ts") <= F.lit(as_of).cast("timestamp"))
-    marked = ttl_dedup_marked(cut, keys, ttl_ms, hot_keys=hot_keys)
-    last = marked.where("emitted").groupBy(*keys).agg(F.max("emitted_at").alias("emitted_at"))
+    emitted = ttl_dedup_marked(cut, keys, ttl_ms, seeds=seeds, hot_keys=hot_keys).where("emitted").select(*keys, "emitted_at")
+    if seeds is not None:
+        emitted = emitted.unionByName(seeds.select(*keys, "emitted_at"))
+    last = emitted.groupBy(*keys).agg(F.max("emitted_at").alias("emitted_at"))
     horizon = F.lit(as_of).cast("timestamp") - F.expr(f"INTERVAL {int(ttl_ms)} MILLISECONDS")
     return last.where(F.col("emitted_at") > horizon)

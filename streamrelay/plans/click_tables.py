@@ -15,12 +15,11 @@ from streamrelay import config
 from streamrelay.functions.timecols import epoch_us
 from streamrelay.functions.topics import is_valid_topic
 from streamrelay.operators.dedup import HOT_KEY_ROWS
-from streamrelay.operators.dedup import dedup_state_at as live_dedup_state
 from streamrelay.operators.filters import filter_clicks
 from streamrelay.operators.split import platform_routes, split_by_predicates
 from streamrelay.plans import clicks as job
 from streamrelay.plans import inputs
-from streamrelay.session import new_run_dir
+from streamrelay.session import new_run_dir, written
 from streamrelay.sinks import encode, files
 from streamrelay.sources import decode
 from streamrelay.sources.offsets import commit_rows, next_offsets, select_from_offsets
@@ -43,11 +42,6 @@ def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode.decoded(inputs.clicks_with_reason(inputs.click_records(spark, tables_dir)))
 
 
-def _hot(spark: SparkSession, tables_dir: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Dedup keys too large for one task."""
-    return job.hot_dedup_keys(inputs.click_records(spark, tables_dir), hot_rows)
-
-
 def _distinct(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
     with_reason = inputs.clicks_with_reason(inputs.click_records(spark, tables_dir))
     return inputs.distinct_decoded(with_reason, columns).select(*columns)
@@ -90,7 +84,7 @@ def split_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _app_marked(spark: SparkSession, tables_dir: str, hot_rows: int) -> DataFrame:
     tagged = job.routed_branches(_decoded(spark, tables_dir))
-    return job.app_marked(tagged, config.DEDUP_TTL_MS, hot_keys=_hot(spark, tables_dir, hot_rows))
+    return job.app_marked(tagged, config.DEDUP_TTL_MS, hot_rows=hot_rows)
 
 
 def dedup_ttl(spark: SparkSession, tables_dir: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
@@ -112,42 +106,38 @@ def dedup_state_at(spark: SparkSession, tables_dir: str, as_of: str = STATE_AS_O
                    hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Dedup keys still live at ``as_of`` and when each was last emitted."""
     tagged = job.routed_branches(_decoded(spark, tables_dir))
-    rows = job.app_candidates(tagged)
-    return live_dedup_state(rows, job.DEDUP_KEYS, as_of, hot_keys=_hot(spark, tables_dir, hot_rows)).select(
-        "userId", "timestamp", "emitted_at")
+    return job.app_state_at(tagged, as_of, hot_rows=hot_rows).select("userId", "timestamp", "emitted_at")
 
 
 def union_branches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """WEB clicks plus emitted APP clicks, each with its branch; repeats kept."""
-    kept = job.kept_clicks(_decoded(spark, tables_dir), hot_keys=_hot(spark, tables_dir))
+    kept = job.kept_clicks(_decoded(spark, tables_dir))
     return kept.select("partition", "offset", "branch")
 
 
 def attach_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept clicks with their own destination, unchecked."""
-    kept = job.kept_clicks(_decoded(spark, tables_dir), hot_keys=_hot(spark, tables_dir))
+    kept = job.kept_clicks(_decoded(spark, tables_dir))
     return kept.select("partition", "offset", F.col("productTopic").alias("topic"))
 
 
 def _products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routed product rows of the whole click table (no destinations written)."""
-    return job.click_to_product(_decoded(spark, tables_dir), hot_keys=_hot(spark, tables_dir))
+    return job.click_to_product(_decoded(spark, tables_dir))
 
 
 def click_to_product(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The click job over the whole click table; returns the routed product rows.
 
     One decode of the table marks every record (routed, or dropped with a
-    reason); the narrow marked rows are checkpointed to the shared folder.
+    reason); the marked rows are written to the shared folder.
     From them the job writes each product's JSON to the destination named by
     its topic, and the undecodable and rejected records, with their reason
     and raw value, to a quarantine destination (``out_dir``, by default a
     fresh folder below the shared checkpoint folder).
     """
     records = inputs.click_records(spark, tables_dir)
-    marked = job.mark_records(
-        inputs.clicks_with_reason(records), hot_keys=job.hot_dedup_keys(records)
-    ).checkpoint()
+    marked = written(job.mark_records(inputs.clicks_with_reason(records)), "marked-clicks")
     out = out_dir or new_run_dir(spark, "click-job")
     products = job.routed_products(marked)
     files.write_routed(encode.encode_products(products), f"{out}/topics")
@@ -163,8 +153,7 @@ def project_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 def click_to_product_seeded(spark: SparkSession, tables_dir: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """The click job with dedup state restored from the saved snapshot."""
     seeds = job.seeds_from_snapshot(inputs.dedup_snapshot(spark, tables_dir))
-    return job.click_to_product(_decoded(spark, tables_dir), seeds=seeds,
-                                hot_keys=_hot(spark, tables_dir, hot_rows))
+    return job.click_to_product(_decoded(spark, tables_dir), seeds=seeds, hot_rows=hot_rows)
 
 
 def click_to_product_backfill(spark: SparkSession, tables_dir: str,
@@ -179,7 +168,7 @@ def click_to_product_backfill(spark: SparkSession, tables_dir: str,
     lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
     # Arrivals after the window cannot change it; they are not read.
     history = _decoded(spark, tables_dir).where(F.col("arrival_ts") < hi)
-    kept = job.kept_clicks(history, hot_keys=_hot(spark, tables_dir))
+    kept = job.kept_clicks(history)
     window = kept.where((F.col("arrival_ts") >= lo) & (F.col("arrival_ts") < hi))
     rows = _window_products(window).drop("day")
     path = out_dir or new_run_dir(spark, "click-backfill")
@@ -205,8 +194,7 @@ def click_to_product_from_offsets(spark: SparkSession, tables_dir: str, commits_
     """
     records = inputs.click_records(spark, tables_dir)
     selected = select_from_offsets(records, inputs.consumer_offsets(spark, tables_dir, commits_dir))
-    products = job.click_to_product(decode.decoded(inputs.clicks_with_reason(selected)),
-                                    hot_keys=job.hot_dedup_keys(records))
+    products = job.click_to_product(decode.decoded(inputs.clicks_with_reason(selected)))
     path = new_run_dir(spark, "click-from-offsets")
     products.write.parquet(f"{path}/products")
     files.append_commits(commit_rows(next_offsets(selected)), commits_dir or f"{path}/consumer_offsets")
@@ -230,7 +218,7 @@ def routed_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_topic_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routed products per topic and UTC day of arrival, split by platform, with users."""
-    kept = job.kept_clicks(_decoded(spark, tables_dir), hot_keys=_hot(spark, tables_dir))
+    kept = job.kept_clicks(_decoded(spark, tables_dir))
     rows = _window_products(kept)
     return rows.groupBy("topic", "day").agg(
         F.count(F.lit(1)).alias("records"),

@@ -22,12 +22,14 @@ from streamrelay import config
 from streamrelay.functions.topics import is_valid_topic
 from streamrelay.operators.dedup import (
     HOT_KEY_ROWS,
+    dedup_state_at,
     hot_keys_of,
     ttl_dedup,
     ttl_dedup_marked,
 )
 from streamrelay.operators.filters import filter_clicks
 from streamrelay.operators.split import branch, platform_routes, split_by_predicates
+from streamrelay.session import written
 from streamrelay.sources import decode
 
 DEDUP_KEYS = ["userId", "timestamp"]
@@ -51,25 +53,27 @@ def app_candidates(tagged: DataFrame) -> DataFrame:
     return branch(tagged, "APP").drop("route").where(F.col("userId").isNotNull())
 
 
-def hot_dedup_keys(records: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """APP dedup keys with more than ``hot_rows`` rows; they take the dedup's bucket walk.
+def app_marked(tagged: DataFrame, ttl_ms: int = config.DEDUP_TTL_MS,
+               seeds: DataFrame | None = None, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Every APP click with a user, marked ``emitted`` or not, with ``emitted_at``.
 
-    Counted over all records. The count reads only the members that make up
-    the key, and tasks reduce it before the shuffle.
+    Here and below, dedup keys with more than ``hot_rows`` rows take the dedup's
+    bucket walk. They are counted in the decoded rows, which are written first,
+    so that no record is decoded twice.
     """
-    clicks = decode.decoded(decode.decode_clicks_with_reason(records))
-    return hot_keys_of(app_candidates(routed_branches(clicks)), DEDUP_KEYS, hot_rows)
+    carry = ["topic", "object", "platform", "productName", "productTopic"]
+    rows = written(app_candidates(tagged), "app-clicks")
+    return ttl_dedup_marked(rows, DEDUP_KEYS, ttl_ms, carry, seeds, hot_keys_of(rows, DEDUP_KEYS, hot_rows))
 
 
-def app_marked(tagged: DataFrame, ttl_ms: int = config.DEDUP_TTL_MS,
-               seeds: DataFrame | None = None, hot_keys: DataFrame | None = None) -> DataFrame:
-    """Every APP click with a user, marked ``emitted`` or not, with ``emitted_at``."""
-    carry = ["topic", "object", "platform", "productName", "productTopic"]
-    return ttl_dedup_marked(app_candidates(tagged), DEDUP_KEYS, ttl_ms, carry, seeds, hot_keys)
+def app_state_at(tagged: DataFrame, as_of: str, seeds: DataFrame | None = None, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Dedup keys that still suppress repeats at ``as_of``, and when each was last emitted."""
+    rows = written(app_candidates(tagged).select(*DEDUP_KEYS, "arrival_ts", "partition", "offset"), "app-clicks")
+    return dedup_state_at(rows, DEDUP_KEYS, as_of, seeds=seeds, hot_keys=hot_keys_of(rows, DEDUP_KEYS, hot_rows))
 
 
 def kept_clicks(clicks: DataFrame, ttl_ms: int = config.DEDUP_TTL_MS,
-                seeds: DataFrame | None = None, hot_keys: DataFrame | None = None) -> DataFrame:
+                seeds: DataFrame | None = None, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """WEB clicks plus emitted APP clicks, before the destination check.
 
     Both branches go through one grouping, so the source is scanned and
@@ -103,16 +107,8 @@ def kept_clicks(clicks: DataFrame, ttl_ms: int = config.DEDUP_TTL_MS,
             F.lit(None).cast("bigint").alias("_k_offset"),
             "emitted_at",
         )
-    hot_groups = None
-    if hot_keys is not None:
-        hot_groups = hot_keys.select(
-            F.lit("APP").alias("route"),
-            F.col("userId").alias("_k_user"),
-            F.col("timestamp").alias("_k_ts"),
-            F.lit(None).cast("string").alias("_k_topic"),
-            F.lit(None).cast("int").alias("_k_partition"),
-            F.lit(None).cast("bigint").alias("_k_offset"),
-        )
+    grouped = written(grouped, "routed-clicks")
+    hot_groups = hot_keys_of(grouped.where(F.col("route") == F.lit("APP")), key_cols, hot_rows)
     kept = ttl_dedup(grouped, key_cols, ttl_ms, carry, seed_rows, hot_groups)
     return kept.select("topic", *CLICK_FIELDS, F.col("route").alias("branch"))
 
@@ -126,9 +122,9 @@ def products(kept: DataFrame) -> DataFrame:
 
 
 def click_to_product(clicks: DataFrame, ttl_ms: int = config.DEDUP_TTL_MS,
-                     seeds: DataFrame | None = None, hot_keys: DataFrame | None = None) -> DataFrame:
+                     seeds: DataFrame | None = None, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """The click job on decoded clicks: one product row per routed click."""
-    return products(kept_clicks(clicks, ttl_ms, seeds, hot_keys))
+    return products(kept_clicks(clicks, ttl_ms, seeds, hot_rows))
 
 
 def seeds_from_snapshot(snapshot: DataFrame) -> DataFrame:
@@ -141,7 +137,7 @@ def seeds_from_snapshot(snapshot: DataFrame) -> DataFrame:
 
 
 def mark_records(with_reason: DataFrame, ttl_ms: int = config.DEDUP_TTL_MS,
-                 seeds: DataFrame | None = None, hot_keys: DataFrame | None = None) -> DataFrame:
+                 seeds: DataFrame | None = None, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Every distinct click record with its ``outcome`` in one scan and one keyed shuffle.
 
     ``with_reason`` is the output of the decode (copies allowed). Outcomes:
@@ -166,13 +162,8 @@ def mark_records(with_reason: DataFrame, ttl_ms: int = config.DEDUP_TTL_MS,
         F.when(~deduped, F.col("offset")).alias("_k_offset"),
     )
     key_cols = ["_group", "_k_user", "_k_ts", "_k_topic", "_k_partition", "_k_offset"]
-    hot_groups = None
-    if hot_keys is not None:
-        hot_groups = hot_keys.select(
-            F.lit("APP").alias("_group"), F.col("userId").alias("_k_user"), F.col("timestamp").alias("_k_ts"),
-            F.lit(None).cast("string").alias("_k_topic"), F.lit(None).cast("int").alias("_k_partition"),
-            F.lit(None).cast("bigint").alias("_k_offset"),
-        )
+    keyed = written(keyed, "click-records")
+    hot_groups = hot_keys_of(keyed.where(F.col("_group") == F.lit("APP")), key_cols, hot_rows)
     seed_rows = None
     if seeds is not None:
         seed_rows = seeds.select(

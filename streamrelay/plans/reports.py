@@ -38,8 +38,7 @@ def _report(records: DataFrame, outcomes: DataFrame) -> DataFrame:
 def click_outcomes(records: DataFrame) -> DataFrame:
     """One outcome per distinct click record: undecodable, platform, null_user,
     duplicate, bad_topic or routed (see :func:`streamrelay.plans.clicks.mark_records`)."""
-    marked = click_job.mark_records(inputs.clicks_with_reason(records),
-                                    hot_keys=click_job.hot_dedup_keys(records))
+    marked = click_job.mark_records(inputs.clicks_with_reason(records))
     return marked.select("partition", "offset", "outcome")
 
 

@@ -111,9 +111,8 @@ def test_click_job_with_every_key_hot(spark, case):
     from streamrelay.plans import clicks as job
     tables, _ = case
     decoded = q._decoded(spark, tables)
-    every_key = job.app_candidates(job.routed_branches(decoded)).select(*job.DEDUP_KEYS).distinct()
     cols = ["partition", "offset", "topic"]
-    assert rows_of(job.click_to_product(decoded, hot_keys=every_key), cols) == \
+    assert rows_of(job.click_to_product(decoded, hot_rows=0), cols) == \
         rows_of(job.click_to_product(decoded), cols)
 
 
