@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from streamrelay.llm.text import record_batch, stored
 
-#: Words whose ids a Python worker remembers.
+#: Words, and parts of words, whose ids a Python worker remembers.
 REMEMBERED = 1_000_000
 #: Words that are encoded as one text.
 TOGETHER = 2_000
@@ -79,6 +79,7 @@ class WordIds:
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
             self.known.clear()
+        if len(self.parts) > REMEMBERED:
             self.parts = {"": b""}
         split = [t.split() for t in texts]
         new = {w for words in split for w in words}.difference(self.known)
