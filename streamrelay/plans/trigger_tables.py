@@ -14,7 +14,7 @@ from streamrelay.functions.timecols import epoch_us
 from streamrelay.operators.filters import filter_triggers
 from streamrelay.plans import inputs
 from streamrelay.plans import triggers as job
-from streamrelay.session import new_run_dir
+from streamrelay.session import new_run_dir, written
 from streamrelay.sinks import encode, files
 from streamrelay.sources import decode
 from streamrelay.sources.offsets import commit_rows, next_offsets, select_from_offsets
@@ -91,20 +91,20 @@ def _alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trigger_to_alert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The alert job over the whole trigger table, every timer run out at the end.
 
-    One decode of the table is checkpointed to the shared folder as narrow
-    rows; from them the job writes the undecodable records, with their reason
+    One decode of the table is written to the shared folder as narrow rows, and
+    the alerts found in them once; from these the job writes the undecodable records, with their reason
     and raw value, to a quarantine destination and every alert's JSON to the
     alert destination (below ``out_dir``, by default a fresh folder below the
     shared checkpoint folder). Returns the alert rows.
     """
     with_reason = inputs.triggers_with_reason(inputs.trigger_records(spark, tables_dir))
-    narrow = with_reason.select(
+    narrow = written(with_reason.select(
         *job.TRIGGER_FIELDS, "reject",
         F.when(F.col("reject").isNotNull(), F.col("value")).alias("raw"),
-    ).checkpoint()
+    ), "trigger-rows")
     rejects = narrow.where(F.col("reject").isNotNull() & (F.col("reject") != F.lit(decode.SKIPPED))).select(
         "topic", "partition", "offset", F.col("reject").alias("reason"), "raw").distinct()
-    alerts = job.trigger_to_alert(narrow.where(F.col("reject").isNull()))
+    alerts = written(job.trigger_to_alert(narrow.where(F.col("reject").isNull())), "alerts")
     out = out_dir or new_run_dir(spark, "alert-job")
     files.write_quarantine(rejects, f"{out}/quarantine")
     files.write_fixed(encode.encode_alerts(alerts), out, config.ALERT_TOPIC)
