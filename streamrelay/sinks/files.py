@@ -88,6 +88,10 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     ).parquet(path)
 
 
+def _utc_day(time: Column) -> Column:
+    return F.date_from_unix_date(F.floor(epoch_us(time) / 86_400_000_000).cast("int"))
+
+
 def replace_window(rows: DataFrame, path: str, time_column: str, start: Column, end: Column) -> None:
     """Make ``rows`` all that the output holds for ``time_column`` from ``start`` to before ``end``.
 
@@ -98,9 +102,8 @@ def replace_window(rows: DataFrame, path: str, time_column: str, start: Column,
     :func:`read_window` leaves such rows out.
     """
     spark = rows.sparkSession
-    day = F.date_from_unix_date(F.floor(epoch_us(F.col(time_column)) / 86_400_000_000).cast("int"))
-    first, last = F.to_date(start), F.to_date(end - F.expr("INTERVAL 1 MICROSECOND"))
-    new = rows.withColumn("day", day)
+    first, last = _utc_day(start), _utc_day(end - F.expr("INTERVAL 1 MICROSECOND"))
+    new = rows.withColumn("day", _utc_day(F.col(time_column)))
     days = spark.range(1).select(F.explode(F.sequence(first, last)).alias("day"))
     empty = days.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema], "day")
     parts = new.unionByName(empty)
@@ -126,7 +129,7 @@ def read_window(spark: SparkSession, path: str, schema, time_column: str, start:
     """Rows of a windowed output from ``start`` to before ``end``."""
     rows = spark.read.schema(schema).parquet(path)
     inside = (F.col(time_column) >= start) & (F.col(time_column) < end)
-    return rows.where(F.col("day").between(F.to_date(start), F.to_date(end)) & inside)
+    return rows.where(F.col("day").between(_utc_day(start), _utc_day(end)) & inside)
 
 
 def append_commits(commits: DataFrame, path: str) -> None:

@@ -116,8 +116,18 @@ def test_live_alerts_fire_without_new_input_and_late_rows_count_once(spark):
     assert sorted((r["timestamp"], r["partition"], r["offset"]) for r in found) == [(1, 0, 10), (3, 0, 12)]
 
 
-def test_backfills_replace_exactly_their_window(spark):
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo"])
+def test_backfills_replace_exactly_their_window(spark, zone):
     """Rows ``n`` at hours after the first midnight."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        _check_backfills(spark)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def _check_backfills(spark):
     def at(*hours: int):
         return spark.createDataFrame([(h, START + dt.timedelta(hours=h)) for h in hours], "n int, at timestamp")
 
@@ -136,3 +146,5 @@ def test_backfills_replace_exactly_their_window(spark):
     assert held() == [1, 6, 70]
     files.replace_window(at(6).limit(0), path, "at", hour(0), hour(24))
     assert held() == [70]
+    files.replace_window(at(71), path, "at", hour(71), hour(72))
+    assert held() == [70, 71]
