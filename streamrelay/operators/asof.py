@@ -1,4 +1,4 @@
-"""As-of joins: the last event of a key at or before a time."""
+"""As-of joins: the last event of a key at or before a time, or the first one at or after it."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamrelay.functions.timecols import epoch_us
+from streamrelay.functions.timecols import epoch_us, us_to_ts
 
 # Width of the time slices that a key's rows are ordered in.
 SLICE_US = 3_600 * 1_000_000
@@ -44,3 +44,17 @@ def last_before(left: DataFrame, events: DataFrame, key: str, at: str, event_ord
     so_far = Window.partitionBy("_key", "_slice").orderBy("_at", F.col("_row").isNotNull(), "_event").rowsBetween(Window.unboundedPreceding, 0)
     found = together.withColumn("_found", F.coalesce(F.last("_event", ignorenulls=True).over(so_far), F.col("_carried")))
     return found.where("_row is not null").select("_row.*", *(F.col("_found")[c].alias(c) for c in values))
+
+
+def first_after(left: DataFrame, events: DataFrame, key: str, at: str, event_order: Sequence[str],
+                values: Sequence[str], slice_us: int = SLICE_US) -> DataFrame:
+    """Every row of ``left`` with the ``values`` of its key's first event at or after ``at``.
+
+    ``event_order`` starts with the events' time; numbers may follow it. With all
+    of them negated, the first event after is the last one before, so
+    :func:`last_before` finds it and busy keys are split in the same way.
+    """
+    back = lambda column: us_to_ts(-epoch_us(F.col(column)))
+    order = {f"_back_{i}": -F.col(c) if i else back(c) for i, c in enumerate(event_order)}
+    found = last_before(left.withColumn("_back", back(at)), events.withColumns(order), key, "_back", list(order), values, slice_us)
+    return found.drop("_back")

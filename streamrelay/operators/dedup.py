@@ -16,7 +16,7 @@ collapsed by ``collect_set`` on the map side, so even a record landed very
 many times costs one element per map task.
 
 A key too large for one task (one user's clicks without a payload
-timestamp, say) takes the bucket walk instead; see :func:`ttl_dedup_marked`.
+timestamp, say) is not gathered; see :func:`ttl_dedup_marked`.
 
 A saved state (one row per key with the arrival of its last emission) is
 folded in as a forced emission ahead of the key's rows.
@@ -26,13 +26,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamrelay import config
 from streamrelay.functions.timecols import epoch_us, us_to_ts
 from streamrelay.operators.joins import join_small
-from streamrelay.session import new_run_dir
+from streamrelay.operators.spacing import spaced_times
+from streamrelay.session import written
 
 # Rows of one key beyond which it is not gathered into one task.
 HOT_KEY_ROWS = 200_000
@@ -74,27 +75,28 @@ def ttl_dedup_marked(rows: DataFrame, keys: Sequence[str], ttl_ms: int = config.
     ``emitted_at`` is the row's own arrival when it is emitted.
 
     ``hot_keys`` lists keys too large to gather in one task (see
-    :func:`hot_keys_of`); their rows take the bucket walk of
-    :func:`_walk_marked`, all other keys the fold. Both give the same rows.
+    :func:`hot_keys_of`); their emissions are found by the doubling jumps of
+    :func:`_jump_marked`, those of all other keys by the fold. Both give the same rows.
     """
     if hot_keys is None:
         return _fold_marked(rows, keys, ttl_ms, carry, seeds)
     keys = list(keys)
-    tagged_keys = _nonnull_keys(hot_keys.select(*keys), keys).checkpoint()
+    # The checkpoint fixes the number that names each hot key from here on.
+    tagged_keys = _nonnull_keys(hot_keys.select(*keys).distinct(), keys).withColumn("_id", F.monotonically_increasing_id()).checkpoint()
     if tagged_keys.isEmpty():
         return _fold_marked(rows, keys, ttl_ms, carry, seeds)
     tagged_rows = _nonnull_keys(rows, keys)
     kid = ["_k_" + k for k in keys] + ["_k_null"]
-    hot = join_small(tagged_rows, tagged_keys.select(*kid), kid, "left_semi").drop(*kid)
+    hot = join_small(tagged_rows, tagged_keys.select(*kid, "_id"), kid).drop(*kid)
     cold = join_small(tagged_rows, tagged_keys.select(*kid), kid, "left_anti").drop(*kid)
     hot_seeds = cold_seeds = None
     if seeds is not None:
         tagged_seeds = _nonnull_keys(seeds, keys)
-        hot_seeds = join_small(tagged_seeds, tagged_keys.select(*kid), kid, "left_semi").drop(*kid)
+        hot_seeds = join_small(tagged_seeds, tagged_keys.select(*kid, "_id"), kid).drop(*kid)
         cold_seeds = join_small(tagged_seeds, tagged_keys.select(*kid), kid, "left_anti").drop(*kid)
     out = _fold_marked(cold, keys, ttl_ms, carry, cold_seeds)
-    walked = _walk_marked(hot, keys, ttl_ms, carry, hot_seeds)
-    return out.unionByName(walked.select(*out.columns))
+    jumped = _jump_marked(hot, keys, ttl_ms, carry, hot_seeds)
+    return out.unionByName(jumped.select(*out.columns))
 
 
 def _nonnull_keys(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -124,86 +126,43 @@ def hot_keys_of(rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_RO
     return counted.groupBy(*keys).agg(F.count("*").alias("n")).where(F.col("n") > hot_rows).select(*keys)
 
 
-def _walk_marked(rows: DataFrame, keys: list[str], ttl_ms: int, carry: Sequence[str],
+def _jump_marked(rows: DataFrame, keys: list[str], ttl_ms: int, carry: Sequence[str],
                  seeds: DataFrame | None) -> DataFrame:
-    """The bucket walk for keys too large for one task; same output as the fold.
-
-    Time is cut into buckets one TTL wide. A key emits at most once per
-    bucket, and its emission in bucket b is the first row at or after
-    ``max(start of b, previous emission + ttl)`` when the previous emission
-    fell in bucket b - 1, else the first row of b. So the walk visits the
-    non-empty buckets in order, and each step is one ``min`` per key over
-    that bucket's rows: a partial aggregate, so a key's rows are reduced by
-    every task that holds some. The narrow rows are first written to the
-    shared checkpoint folder, one partition per bucket, so each step reads
-    only its bucket. A seed comes before all rows of its key, older ones too:
-    it suppresses every row until one TTL after it.
+    """The form for keys too large for one task, named by ``_id``; same output as the fold.
+
+    A key emits at a chain of times, each the first that is free one TTL after
+    the one before; :func:`streamrelay.operators.spacing.spaced_times` finds it
+    without ordering a key's rows in one task. A seed comes before all rows of
+    its key, older ones too: it suppresses every row until one TTL after it.
+
+    Time is then cut into buckets one TTL wide. A key emits at most once per
+    bucket, so a row's last emission is that of its bucket or the one before.
     """
     ttl_us = int(ttl_ms) * 1000
     carry = [c for c in carry if c not in keys and c not in ("arrival_ts", "partition", "offset")]
     t = epoch_us(F.col("arrival_ts"))
-    kid = ["_k_" + k for k in keys] + ["_k_null"]
-    narrow = _nonnull_keys(rows.select(
-        *keys, t.alias("_t"), "partition", "offset", *[F.col(c) for c in carry],
-    ).distinct(), keys)  # copies of a record are identical rows: one of each is kept
+    bucket = F.floor(F.col("_t") / F.lit(ttl_us)).cast("bigint")
+    # Copies of a record are identical rows: one of each is kept.
+    narrow = rows.select("_id", *keys, t.alias("_t"), "partition", "offset", *carry).distinct().withColumn("_b", bucket)
     if seeds is None:
         narrow = narrow.withColumn("_seed", F.lit(None).cast("bigint"))
     else:
-        saved = _nonnull_keys(seeds, keys).groupBy(*kid).agg(F.max(epoch_us(F.col("emitted_at"))).alias("_seed"))
-        narrow = join_small(narrow, saved, kid, "left")
-    path = new_run_dir(rows.sparkSession, "hot-keys")
-    bucket = F.floor(F.col("_t") / F.lit(ttl_us)).cast("bigint")
-    narrow = narrow.withColumn("_b", bucket)
-    narrow.write.partitionBy("_b").parquet(path)
-    narrow = rows.sparkSession.read.schema(narrow.schema).parquet(path)
+        saved = seeds.groupBy("_id").agg(F.max(epoch_us(F.col("emitted_at"))).alias("_seed"))
+        narrow = join_small(narrow, saved, ["_id"], "left")
+    narrow = written(narrow, "hot-keys")
     free = F.col("_seed").isNull() | (F.col("_t") >= F.col("_seed") + F.lit(ttl_us))
-    # Bucket numbers: at most span / ttl + 1 values reach the driver.
-    buckets = [r["_b"] for r in narrow.select("_b").distinct().orderBy("_b").collect()]
-    latest = None    # per key: the latest emission so far
-    frontier = None  # per key: the emission of the previous bucket
-    previous = None
-    table = None     # per key and bucket: the bucket's emission and the one before it
-    for b in buckets:
-        rows_b = narrow.where(F.col("_b") == F.lit(b))
-        start = F.lit(b * ttl_us)
-        if frontier is not None and previous == b - 1:
-            rows_b = join_small(rows_b, frontier, kid, "left")
-            threshold = F.coalesce(F.col("_last") + F.lit(ttl_us), start)
-        else:
-            threshold = start
-        e_b = rows_b.where(free & (F.col("_t") >= threshold)).groupBy(*kid).agg(
-            F.min(F.struct("_t", "partition", "offset")).alias("_e")
-        ).select(*kid, F.col("_e._t").alias("_e_t"), F.col("_e.partition").alias("_e_partition"),
-                 F.col("_e.offset").alias("_e_offset"))
-        present = narrow.where(F.col("_b") == F.lit(b)).select(*kid).distinct()
-        info = present.join(e_b, kid, "left")
-        if latest is not None:
-            info = info.join(latest, kid, "left").withColumnRenamed("_latest", "_prev_t")
-        else:
-            info = info.withColumn("_prev_t", F.lit(None).cast("bigint"))
-        info = info.withColumn("_b", F.lit(b).cast("bigint")).checkpoint()
-        table = info if table is None else table.unionByName(info)
-        emitted_now = e_b.select(*kid, F.col("_e_t").alias("_now"))
-        if latest is None:
-            latest = emitted_now.select(*kid, F.col("_now").alias("_latest"))
-        else:
-            latest = latest.join(emitted_now, kid, "full").select(
-                *kid, F.coalesce(F.col("_now"), F.col("_latest")).alias("_latest"))
-        latest = latest.checkpoint()
-        frontier = e_b.select(*kid, F.col("_e_t").alias("_last")).checkpoint()
-        previous = b
-    if table is None:
-        return _fold_marked(rows, keys, ttl_ms, carry, seeds)
-    marked = join_small(narrow, table, [*kid, "_b"], "left")
-    emitted = (
-        (F.col("_t") == F.col("_e_t"))
-        & F.col("partition").eqNullSafe(F.col("_e_partition"))
-        & F.col("offset").eqNullSafe(F.col("_e_offset"))
-    )
+    # Of the rows that arrive at one time, the first record is the one to emit.
+    firsts = written(narrow.where(free).groupBy("_id", "_t").agg(F.min(F.struct("partition", "offset")).alias("_first")), "hot-times")
+    emissions = spaced_times(firsts.select("_id", "_t"), ttl_us).join(firsts, ["_id", "_t"]).select(
+        "_id", bucket.alias("_b"), F.col("_t").alias("_e_t"), "_first")
+    earlier = Window.partitionBy("_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    table = narrow.select("_id", "_b").distinct().join(emissions, ["_id", "_b"], "left").withColumn(
+        "_prev_t", F.last("_e_t", ignorenulls=True).over(earlier))
+    marked = join_small(narrow, written(table, "hot-emissions"), ["_id", "_b"], "left")
+    emitted = (F.col("_t") == F.col("_e_t")) & (F.struct("partition", "offset") == F.col("_first"))
     emitted_at = F.when(F.col("_e_t") <= F.col("_t"), F.col("_e_t")).otherwise(F.coalesce("_prev_t", "_seed"))
     return marked.select(
-        *keys, "partition", "offset", us_to_ts(F.col("_t")).alias("arrival_ts"),
-        *[F.col(c) for c in carry],
+        *keys, "partition", "offset", us_to_ts(F.col("_t")).alias("arrival_ts"), *carry,
         F.coalesce(emitted, F.lit(False)).alias("emitted"),
         us_to_ts(emitted_at).alias("emitted_at"),
     )

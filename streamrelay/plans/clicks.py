@@ -57,8 +57,8 @@ def app_marked(tagged: DataFrame, ttl_ms: int = config.DEDUP_TTL_MS,
                seeds: DataFrame | None = None, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Every APP click with a user, marked ``emitted`` or not, with ``emitted_at``.
 
-    Here and below, dedup keys with more than ``hot_rows`` rows take the dedup's
-    bucket walk. They are counted in the decoded rows, which are written first,
+    Here and below, dedup keys with more than ``hot_rows`` rows are spread over
+    tasks by the dedup. They are counted in the decoded rows, which are written first,
     so that no record is decoded twice.
     """
     carry = ["topic", "object", "platform", "productName", "productTopic"]

@@ -2,8 +2,8 @@
 
 The two stateful operators keep state per key: the click dedup per
 ``(userId, timestamp)`` and the alert logic per ``(userId, triggerName)``.
-A key with a large share of the rows is a hot key (the dedup walks such keys
-bucket by bucket; the alert logic bounds every task by a time slice). This
+A key with a large share of the rows is a hot key (the dedup spreads such keys
+over all tasks; the alert logic bounds every task by a time slice). This
 report lists the busiest keys of each kind with their share of the valid
 rows, so that thresholds can be sized before a run.
 """

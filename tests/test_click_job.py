@@ -76,8 +76,8 @@ def test_click_to_product_seeded(spark, case):
     assert got == expected
 
 
-def test_hot_key_walk_matches_fold(spark, case):
-    """Routing every key through the bucket walk gives the fold's rows."""
+def test_hot_keys_match_fold(spark, case):
+    """Treating every key as too large for one task gives the fold's rows."""
     from streamrelay.operators.dedup import ttl_dedup_marked
     from streamrelay.plans import clicks as job
     tables, _ = case
@@ -86,12 +86,12 @@ def test_hot_key_walk_matches_fold(spark, case):
     cols = ["partition", "offset", "emitted", "emitted_at"]
     fold = rows_of(ttl_dedup_marked(rows, job.DEDUP_KEYS, carry=["productTopic"]), cols)
     every_key = rows.select(*job.DEDUP_KEYS).distinct()
-    walk = ttl_dedup_marked(rows, job.DEDUP_KEYS, carry=["productTopic"], hot_keys=every_key)
-    assert rows_of(walk, cols) == fold
-    assert walk.count() == len(fold)
+    jumped = ttl_dedup_marked(rows, job.DEDUP_KEYS, carry=["productTopic"], hot_keys=every_key)
+    assert rows_of(jumped, cols) == fold
+    assert jumped.count() == len(fold)
 
 
-def test_hot_key_walk_with_seeds(spark, case):
+def test_hot_keys_with_seeds(spark, case):
     from streamrelay.operators.dedup import ttl_dedup_marked
     from streamrelay.plans import clicks as job
     from streamrelay.plans import inputs
@@ -107,7 +107,7 @@ def test_hot_key_walk_with_seeds(spark, case):
 
 
 def test_click_job_with_every_key_hot(spark, case):
-    """The click job gives the same products when every APP key takes the bucket walk."""
+    """The click job gives the same products when every APP key counts as hot."""
     from streamrelay.plans import clicks as job
     tables, _ = case
     decoded = q._decoded(spark, tables)

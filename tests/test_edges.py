@@ -54,8 +54,8 @@ def test_hot_keys_give_the_same_rows(spark):
         "k", F.timestamp_seconds("t").alias("emitted_at"))
     for saved in (None, seeds):
         folded = ttl_dedup_marked(rows, ["k"], 10_000, seeds=saved)
-        walked = ttl_dedup_marked(rows, ["k"], 10_000, seeds=saved, hot_keys=rows.select("k").distinct())
-        assert sorted(folded.collect()) == sorted(walked.select(*folded.columns).collect())
+        jumped = ttl_dedup_marked(rows, ["k"], 10_000, seeds=saved, hot_keys=rows.select("k").distinct())
+        assert sorted(folded.collect()) == sorted(jumped.select(*folded.columns).collect())
 
 
 def test_a_large_key_is_marked(spark):
