@@ -33,6 +33,19 @@ FROM batches LEFT JOIN held USING (job, batch_id)
 """
 
 
+def held_records(records: DataFrame, log: DataFrame) -> DataFrame:
+    """Every record with the ``job`` and ``batch_id`` of each micro-batch in ``log`` that read it."""
+    slices = F.sequence(F.floor(F.col("start_offset") / SLICE), F.floor((F.col("end_offset") - 1) / SLICE))
+    reads = log.where("end_offset > start_offset").select(
+        "job", "batch_id", "topic", "partition", "start_offset", "end_offset", F.explode(slices).alias("slice"))
+    return (
+        records.withColumn("slice", F.floor(F.col("offset") / SLICE))
+        .join(reads, ["topic", "partition", "slice"])
+        .where((F.col("offset") >= F.col("start_offset")) & (F.col("offset") < F.col("end_offset")))
+        .select("job", "batch_id", *records.columns)
+    )
+
+
 def stream_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per committed micro-batch: its records, the newest one's time, and the gap to the commit."""
     log = read_table(spark, tables_dir, "stream_batches")
@@ -40,15 +53,8 @@ def stream_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     columns = ["topic", "partition", "offset", "record_ts"]
     landed = inputs.click_records(spark, tables_dir).select(columns).unionByName(
         inputs.trigger_records(spark, tables_dir).select(columns)).distinct()
-    slices = F.sequence(F.floor(F.col("start_offset") / SLICE), F.floor((F.col("end_offset") - 1) / SLICE))
-    reads = log.where("end_offset > start_offset").select(
-        "job", "batch_id", "topic", "partition", "start_offset", "end_offset", F.explode(slices).alias("slice"))
-    held = (
-        landed.withColumn("slice", F.floor(F.col("offset") / SLICE))
-        .join(reads, ["topic", "partition", "slice"])
-        .where((F.col("offset") >= F.col("start_offset")) & (F.col("offset") < F.col("end_offset")))
-        .groupBy("job", "batch_id").agg(F.count("*").alias("records"), F.max("record_ts").alias("newest_ts"))
-    )
+    held = held_records(landed, log).groupBy("job", "batch_id").agg(
+        F.count("*").alias("records"), F.max("record_ts").alias("newest_ts"))
     lag = F.floor((epoch_us(F.col("committed_at")) - epoch_us(F.col("newest_ts"))) / 1000).cast("bigint")
     return committed.join(held, ["job", "batch_id"], "left").select(
         "job", "batch_id", F.coalesce("records", F.lit(0)).alias("records"), "newest_ts", "committed_at", lag.alias("lag_ms"))
