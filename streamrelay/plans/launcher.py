@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streamrelay import config
 from streamrelay.plans.streams import alerts_of_replay, products_of_replay
-from streamrelay.session import new_run_dir
+from streamrelay.session import new_run_dir, own_session
 
 
 @dataclass(frozen=True)
@@ -29,15 +29,6 @@ class JobSettings:
     alert_wait_ms: int = config.ALERT_WAIT_MS
 
 
-def _own_session(spark: SparkSession) -> SparkSession:
-    """A session with the settings of ``spark`` that can change them for itself."""
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if session.conf.isModifiable(key):
-            session.conf.set(key, value)
-    return session
-
-
 def start_jobs(spark: SparkSession, tables_dir: str, settings: JobSettings = JobSettings(),
                run_dir: str | None = None) -> DataFrame:
     """Run the enabled jobs together; one row per job run: ``job, rows`` written.
@@ -54,7 +45,7 @@ def start_jobs(spark: SparkSession, tables_dir: str, settings: JobSettings = Job
         jobs["trigger_to_alert"] = lambda session, folder: alerts_of_replay(
             session, tables_dir, folder, wait_ms=settings.alert_wait_ms)
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        written = {name: pool.submit(lambda name=name, job=job: job(_own_session(spark), f"{run}/{name}").count())
+        written = {name: pool.submit(lambda name=name, job=job: job(own_session(spark), f"{run}/{name}").count())
                    for name, job in jobs.items()}
     return spark.createDataFrame([(name, rows.result()) for name, rows in written.items()], "job STRING, rows BIGINT")
 

@@ -54,6 +54,9 @@ TRIGGER_COLUMNS = [
 
 SKIPPED = "json_null"
 
+# JSON's names of the VARIANT types that are not numbers.
+_TYPE_NAMES = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array", "VOID": "null"}
+
 # A JSON parser stops after the first value it finds. Each text is therefore parsed as the first
 # item of an array that ends with a mark: it is one value only if the mark is the second item and the last.
 _END = "end-of-record"
@@ -153,6 +156,27 @@ def decode_triggers_with_reason(records: DataFrame) -> DataFrame:
     return _decode(records, TRIGGER_JSON, members, checks)
 
 
+def json_members(records: DataFrame) -> DataFrame:
+    """The record columns and ``members`` (``member, type``) of every record whose value is a JSON object.
+
+    A member that is repeated in the outermost object has the type of its last value.
+    A record that repeats one further inside needs a session that allows
+    ``spark.sql.variant.allowDuplicateKeys``; without it, the record is left out.
+    """
+    text = F.concat(F.lit("["), F.col("value").cast("string"), F.lit(f'\n,{{"{_END}":"{_END}"}}]'))
+    parsed = records.where(F.is_valid_utf8("value")).select("*", F.explode(F.array(
+        F.from_json(text, "ARRAY<MAP<STRING, VARIANT>>", _JSON_OPTIONS))).alias("_p"))
+    one_object = (F.size("_p") == 2) & F.col("_p")[0].isNotNull() & (
+        F.try_variant_get(F.element_at(F.col("_p")[1], _END), "$", "string") == _END)
+    entries = F.map_entries(F.col("_p")[0])
+    names = F.map_keys(F.col("_p")[0])
+    last = F.filter(entries, lambda e, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), e["key"]))
+    types = F.create_map(*[F.lit(name) for pair in _TYPE_NAMES.items() for name in pair])
+    kind = lambda v: F.coalesce(F.try_element_at(types, F.regexp_extract(F.schema_of_variant(v), "^[A-Z]+", 0)), F.lit("number"))
+    return parsed.where(one_object).select(
+        *records.columns, F.transform(last, lambda e: F.struct(e["key"].alias("member"), kind(e["value"]).alias("type"))).alias("members"))
+
+
 def decoded(with_reason: DataFrame) -> DataFrame:
     """Keep the records that decode."""
     return with_reason.where(F.col("reject").isNull())
