@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from streamrelay.functions.text import is_not_blank, normalize_enum
 from streamrelay.operators.dedup import ttl_dedup, ttl_dedup_marked
+from streamrelay.operators.joins import join_small
 from streamrelay.operators.split import route_column
 from streamrelay.operators.timeout import timeout_alerts, timeout_marked
 
@@ -132,3 +134,12 @@ def test_first_matching_route(spark):
     routes = [("web", F.col("p") == "web"), ("mobile", F.col("p") == "mobile"), ("any", F.col("p").isNotNull())]
     got = [r.route for r in df.select(route_column(routes, "default").alias("route")).collect()]
     assert got == ["web", "mobile", "any", "web", "default"]
+
+
+@pytest.mark.parametrize("limits, broadcast", [({}, True), ({"row_limit": 2}, False), ({"byte_limit": 3_000}, False)])
+def test_small_side_is_broadcast_within_its_limits(spark, limits, broadcast):
+    big = spark.range(10).select((F.col("id") % 4).alias("k"), "id")
+    small = spark.createDataFrame([(0, "x" * 1_000, None), (1, "y" * 2_000, [1]), (None, None, None)], "k long, name string, parts array<int>")
+    joined = join_small(big, small, ["k"], "left", **limits)
+    assert joined._jdf.queryExecution().optimizedPlan().toString().count("strategy=broadcast") == int(broadcast)
+    assert sorted((r["id"], (r["name"] or "")[:1]) for r in joined.collect()) == [(i, "xy"[i % 4] if i % 4 < 2 else "") for i in range(10)]
