@@ -155,3 +155,13 @@ def test_backfill_replaces_only_its_week(spark, case, tmp_path):
     assert rows_of(week, ["partition", "offset"]) == expected
     left = {r.offset for r in spark.read.parquet(out).where("topic = 'marker'").collect()}
     assert left == {-1}
+
+
+def test_outcomes_with_keys_too_large_for_a_task(spark, small):
+    """Every record has the same outcome whether or not its key is spread over tasks."""
+    from streamrelay.plans import clicks as job
+    from streamrelay.plans import inputs
+    with_reason = inputs.clicks_with_reason(inputs.click_records(spark, small))
+    cols = ["partition", "offset", "outcome"]
+    gathered = rows_of(job.mark_records(with_reason), cols)
+    assert rows_of(job.mark_records(with_reason, hot_rows=3), cols) == gathered
