@@ -20,7 +20,7 @@ from streamrelay.functions.topics import is_valid_topic
 from streamrelay.operators.filters import valid_trigger
 from streamrelay.sources import decode
 from streamrelay.sources.records import columns
-from streamrelay.streaming.processors import SLICE_BITS, TimeoutAlertProcessor, TtlDedupProcessor
+from streamrelay.streaming.processors import GROUPS, SLICE_BITS, TimeoutAlertProcessor, TtlDedupProcessor
 
 PRODUCT_SCHEMA = columns(
     partition="integer", offset="long", topic="string", userId="string", productName="string", object="string",
@@ -57,6 +57,18 @@ def _slice_of_offsets() -> Column:
     return F.shiftleft(F.col("partition").cast("bigint"), 44) + F.shiftright("offset", SLICE_BITS)
 
 
+def _group_of(*keys: str) -> Column:
+    """The number of the group that a key of a job belongs to."""
+    return F.pmod(F.xxhash64(*keys), F.lit(GROUPS).cast("bigint"))
+
+
+def _restored(initial: DataFrame, *keys: str):
+    """Restored state with one row per group, whose columns hold an array each."""
+    entries = initial.groupBy(F.lit(True).alias("by_key"), _group_of(*keys).alias("number")).agg(
+        F.collect_list(F.struct(*initial.columns)).alias("_all"))
+    return entries.select("by_key", "number", *[F.col("_all")[c].alias(c) for c in initial.columns]).groupBy("by_key", "number")
+
+
 def _is_rejected() -> Column:
     """Records that cannot be decoded; the skipped literal ``null`` and the ticks of a replay are none."""
     return F.col("reject").isNotNull() & (F.col("reject") != F.lit(decode.SKIPPED)) & (F.col("offset") >= 0)
@@ -66,7 +78,7 @@ def click_outcomes(records: DataFrame, ttl_ms: int = config.DEDUP_TTL_MS, time_m
                    initial: DataFrame | None = None) -> DataFrame:
     """What the click job makes of a stream of click records: routed clicks and rejected records.
 
-    APP clicks with a user are grouped by their dedup key, all others by a slice
+    APP clicks with a user are in the group of their dedup key, all others in a slice
     of offsets. ``initial`` holds restored dedup state (``userId, timestamp,
     emitted_at``), loaded before the first micro-batch.
     """
@@ -84,19 +96,13 @@ def click_outcomes(records: DataFrame, ttl_ms: int = config.DEDUP_TTL_MS, time_m
         *(c for c in CLICK_OUTCOME.fieldNames() if c != "raw"),
         F.when(F.col("reason").isNotNull(), F.col("value")).alias("raw"),
         epoch_us(F.col("arrival_ts")).alias("t_us"),
-        F.when(keyed, F.col("userId")).otherwise(F.lit("")).alias("user_key"),
-        (keyed & F.col("timestamp").isNull()).alias("ts_missing"),
-        F.when(keyed, F.coalesce("timestamp", F.lit(0))).otherwise(_slice_of_offsets()).alias("number_key"),
+        keyed.alias("by_key"),
+        F.when(keyed, _group_of("userId", "timestamp")).otherwise(_slice_of_offsets()).alias("number"),
     )
-    # State keys are never null: a null payload timestamp is its own key via ts_missing.
-    keys = ["user_key", "ts_missing", "number_key"]
     if initial is not None:
-        initial = initial.select(
-            F.col("userId").alias("user_key"), F.col("timestamp").isNull().alias("ts_missing"),
-            F.coalesce("timestamp", F.lit(0)).alias("number_key"), epoch_us(F.col("emitted_at")).alias("at_us"),
-        ).groupBy(*keys)
+        initial = _restored(initial.select("userId", "timestamp", epoch_us(F.col("emitted_at")).alias("at_us")), "userId", "timestamp")
     processor = TtlDedupProcessor(ttl_ms, CLICK_OUTCOME.fieldNames(), _clock(time_mode))
-    return rows.groupBy(*keys).transformWithState(processor, CLICK_OUTCOME, "Append", time_mode, initial)
+    return rows.groupBy("by_key", "number").transformWithState(processor, CLICK_OUTCOME, "Append", time_mode, initial)
 
 
 def products(outcomes: DataFrame) -> DataFrame:
@@ -133,12 +139,12 @@ def trigger_outcomes(records: DataFrame, wait_ms: int = config.ALERT_WAIT_MS, st
         F.when(rejected, F.col("reject")).alias("reason"), F.when(rejected, F.col("value")).alias("raw"),
         epoch_us(F.col("arrival_ts")).alias("t_us"),
         F.lit(None).cast("timestamp").alias("due_at"),
-        F.when(valid, F.col("userId")).otherwise(F.lit("")).alias("userId"),
-        F.when(valid, F.col("triggerName")).otherwise(_slice_of_offsets().cast("string")).alias("triggerName"),
+        "userId", "triggerName", valid.alias("by_key"),
+        F.when(valid, _group_of("userId", "triggerName")).otherwise(_slice_of_offsets()).alias("number"),
     )
     processor = TimeoutAlertProcessor(wait_ms, TRIGGER_OUTCOME.fieldNames(), state_version, _clock(time_mode))
-    initial = initial.groupBy("userId", "triggerName") if initial is not None else None
-    return rows.groupBy("userId", "triggerName").transformWithState(processor, TRIGGER_OUTCOME, "Append", time_mode, initial)
+    initial = _restored(initial, "userId", "triggerName") if initial is not None else None
+    return rows.groupBy("by_key", "number").transformWithState(processor, TRIGGER_OUTCOME, "Append", time_mode, initial)
 
 
 def alerts(outcomes: DataFrame) -> DataFrame:

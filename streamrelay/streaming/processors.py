@@ -1,12 +1,17 @@
 """Stateful processors of the two jobs, for ``transformWithState``.
 
+A state store call costs far more than a row, so keys do not have their own calls:
+they are dealt by hash into ``GROUPS`` groups. A group's state holds the entry of each of its
+keys and is read and written once per micro-batch, and one timer stands at the time at
+which the first of its entries falls due.
+
 Each processor lets every record count once, however often and however late it
 is landed again. Records that belong to no key of the job are grouped by
 partition and a slice of offsets, and one bit per offset remembers which were
 seen. So a stream has one stateful step, which passes on both its results and
 the records that it rejects.
 
-Rows of a key are applied in order of ``(arrival, partition, offset)`` within a
+Rows of a group are applied in order of ``(arrival, partition, offset)`` within a
 micro-batch, as in the batch operators, so a stream replayed in arrival order
 ends with the batch result. Time is the ``t_us`` column (arrival in epoch
 microseconds) or the wall clock; timers are in epoch milliseconds, rounded up so
@@ -22,6 +27,7 @@ from __future__ import annotations
 import datetime as dt
 import sys
 from collections.abc import Iterator
+from operator import itemgetter
 
 from pyspark import cloudpickle
 from pyspark.sql import Row
@@ -31,18 +37,30 @@ from pyspark.sql.streaming.stateful_processor import (
     StatefulProcessorHandle,
     TimerValues,
 )
-from pyspark.sql.types import BinaryType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
+#: Groups that the keys of a job are dealt into. A checkpoint keeps it for its life.
+GROUPS = 4096
 #: Offsets of one slice of a partition are two to the power of this.
 SLICE_BITS = 12
-#: How long a key on the wall clock remembers the records that it applied.
+#: How long a group on the wall clock remembers the records that it applied.
 APPLIED_MS = 7 * 24 * 60 * 60 * 1000
+HOUR_MS = 60 * 60 * 1000
 
-LAST_EMITTED = StructType([StructField("at_us", LongType())])
+# The last emission of each key of a group: three arrays of one length.
+EMITTED = StructType([
+    StructField("userId", ArrayType(StringType())),
+    StructField("timestamp", ArrayType(LongType())),
+    StructField("at_us", ArrayType(LongType())),
+])
 SEEN = StructType([StructField("offsets", BinaryType())])
-RECORD = StructType([StructField("partition", IntegerType()), StructField("offset", LongType())])
-APPLIED = StructType([StructField("applied", BooleanType())])
-# Due time of the pending alert and the START that set it.
+HOUR = StructType([StructField("hour", LongType())])
+# The records applied in one hour: two arrays of one length.
+APPLIED = StructType([
+    StructField("partition", ArrayType(IntegerType())),
+    StructField("offset", ArrayType(LongType())),
+])
+# Due time of a pending alert and the START that set it.
 PROGRESS = StructType([
     StructField("due_us", LongType()),
     StructField("t", LongType()),
@@ -69,11 +87,12 @@ def _in_order(rows: Iterator[Row]) -> list[Row]:
 
 
 class _OnceProcessor(StatefulProcessor):
-    """What both processors share: the clock, the output and the records without a key of the job.
+    """What both processors share: the clock, the timer, the output and the records without a key of the job.
 
     ``clock`` is ``arrival`` (record time, for replays and backfills) or
-    ``processing`` (the wall clock of a live deployment). Rows whose ``userId``
-    key is empty are grouped by a slice of offsets.
+    ``processing`` (the wall clock of a live deployment). The grouping key is
+    ``by_key`` and a number: that of a group of keys or, if ``by_key`` is false,
+    of a slice of offsets.
     """
 
     def __init__(self, output_columns: list[str], clock: str):
@@ -83,6 +102,8 @@ class _OnceProcessor(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.seen = handle.getValueState("seen", SEEN)
+        self.pick = None
+        self.as_output = Row(*self.output_columns)
 
     def _unseen(self, rows: Iterator[Row]) -> Iterator[Row]:
         stored = self.seen.get()
@@ -97,7 +118,24 @@ class _OnceProcessor(StatefulProcessor):
             self.seen.update((seen.to_bytes(-(-seen.bit_length() // 8), "little"),))
 
     def _output(self, row: Row) -> Row:
-        return Row(**{c: row[c] for c in self.output_columns})
+        if self.pick is None:
+            self.pick = itemgetter(*[row.__fields__.index(c) for c in self.output_columns])
+        return self.as_output(*self.pick(row))
+
+    def _now_ms(self, timerValues: TimerValues) -> int:
+        """The time up to which timers run out."""
+        if self.clock == "arrival":
+            return timerValues.getCurrentWatermarkInMs()
+        return timerValues.getCurrentProcessingTimeInMs()
+
+    def _move_timer(self, old_us: int | None, new_us: int | None) -> None:
+        old, new = (None if t is None else _ceil_ms(t) for t in (old_us, new_us))
+        if old == new:
+            return
+        if old is not None:
+            self.handle.deleteTimer(old)
+        if new is not None:
+            self.handle.registerTimer(new)
 
     def close(self) -> None:
         pass
@@ -106,9 +144,9 @@ class _OnceProcessor(StatefulProcessor):
 class TtlDedupProcessor(_OnceProcessor):
     """Emit a key's row when its last emission is at least ``ttl`` older.
 
-    State per key: the arrival of the last emitted row. A timer at that
-    arrival plus ``ttl`` removes the state once it can no longer block a row.
-    Initial state (``at_us``) counts as earlier emissions.
+    State per key: the arrival of the last emitted row, until it can no longer
+    block a row. Initial state (arrays like those of ``EMITTED``) counts as
+    earlier emissions.
     """
 
     def __init__(self, ttl_ms: int, output_columns: list[str], clock: str = "arrival"):
@@ -117,51 +155,65 @@ class TtlDedupProcessor(_OnceProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         super().init(handle)
-        self.last = handle.getValueState("last_emitted", LAST_EMITTED)
+        self.emitted = handle.getValueState("emitted", EMITTED)
 
-    def _set_last(self, old: int | None, new: int) -> None:
-        if old is not None:
-            self.handle.deleteTimer(_ceil_ms(old + self.ttl_us))
-        self.last.update((int(new),))
-        self.handle.registerTimer(_ceil_ms(new + self.ttl_us))
+    def _load(self) -> dict[tuple, int]:
+        stored = self.emitted.get()
+        return {} if stored is None else dict(zip(zip(stored[0], stored[1]), stored[2]))
+
+    def _due(self, last: dict[tuple, int]) -> int | None:
+        return min(last.values()) + self.ttl_us if last else None
+
+    def _store(self, last: dict[tuple, int], due_before: int | None, now_ms: int) -> None:
+        """Keep the emissions that may still block a row."""
+        last = {key: at for key, at in last.items() if at + self.ttl_us > now_ms * 1000}
+        if last:
+            self.emitted.update(([user for user, _ in last], [time for _, time in last], list(last.values())))
+        else:
+            self.emitted.clear()
+        self._move_timer(due_before, self._due(last))
 
     def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[Row]:
         if not key[0]:
             yield from self._unseen(rows)
             return
-        stored = self.last.get()
-        start = last = None if stored is None else int(stored[0])
+        last = self._load()
+        due = self._due(last)
+        now = None if self.clock == "arrival" else timerValues.getCurrentProcessingTimeInMs() * 1000
+        changed = False
         for row in _in_order(rows):
-            t = row["t_us"] if self.clock == "arrival" else timerValues.getCurrentProcessingTimeInMs() * 1000
-            if last is None or t >= last + self.ttl_us:
-                last = int(t)
+            name = (row["userId"], row["timestamp"])
+            t = row["t_us"] if now is None else now
+            before = last.get(name)
+            if before is None or t >= before + self.ttl_us:
+                last[name] = t
+                changed = True
                 yield self._output(row)
-        if last != start:
-            self._set_last(start, last)
+        if changed:
+            self._store(last, due, self._now_ms(timerValues))
 
     def handleExpiredTimer(self, key, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
-        stored = self.last.get()
-        if stored is not None and int(stored[0]) + self.ttl_us <= expiredTimerInfo.getExpiryTimeInMs() * 1000:
-            self.last.clear()
+        now = max(self._now_ms(timerValues), expiredTimerInfo.getExpiryTimeInMs())
+        self._store(self._load(), None, now)
         return iter([])
 
     def handleInitialState(self, key, initialState: Row, timerValues: TimerValues) -> None:
-        at = int(initialState["at_us"])
-        stored = self.last.get()
-        old = None if stored is None else int(stored[0])
-        if old is None or at > old:
-            self._set_last(old, at)
+        last = self._load()
+        due = self._due(last)
+        for user, time, at in zip(initialState["userId"], initialState["timestamp"], initialState["at_us"]):
+            last[user, time] = max(at, last.get((user, time), at))
+        self._store(last, due, self._now_ms(timerValues))
 
 
 class TimeoutAlertProcessor(_OnceProcessor):
     """Alert when a START is followed by neither a STOP nor a START within ``wait``.
 
-    State per key: the pending-alert record (version 1 or 2), and its due time
-    and START. A timer at the due time fires the alert when no row of the key
+    State per key with a pending alert: its record (version 1 or 2), and its due
+    time and START. The timer fires the alerts that are due when no row of their key
     comes first; a row at or after the due time first fires the pending alert
     and is then applied. On the record clock, rows up to the pending START were
     applied before. On the wall clock rows count in the order in which they come,
-    whatever their offset; the key remembers for ``APPLIED_MS`` which it applied.
+    whatever their offset; the group remembers for ``APPLIED_MS`` which it applied.
     """
 
     def __init__(self, wait_ms: int, output_columns: list[str], state_version: int = 1, clock: str = "arrival"):
@@ -171,11 +223,27 @@ class TimeoutAlertProcessor(_OnceProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         super().init(handle)
-        self.pending = handle.getValueState("pending", self.pending_schema)
-        self.progress = handle.getValueState("progress", PROGRESS)
+        # Two lists in the same order.
+        self.pending = handle.getListState("pending", self.pending_schema)
+        self.progress = handle.getListState("progress", PROGRESS)
         self.applied = None
         if self.clock == "processing":
-            self.applied = handle.getMapState("applied", RECORD, APPLIED, APPLIED_MS)
+            self.applied = handle.getMapState("applied", HOUR, APPLIED, APPLIED_MS)
+
+    def _load(self) -> dict[tuple, tuple]:
+        """The record and progress of each key with a pending alert."""
+        return {(record[0], record[1]): (record, progress) for record, progress in zip(self.pending.get(), self.progress.get())}
+
+    def _due(self, waiting: dict[tuple, tuple]) -> int | None:
+        return min((progress[0] for _, progress in waiting.values()), default=None)
+
+    def _store(self, waiting: dict[tuple, tuple], due_before: int | None) -> None:
+        if waiting:
+            self.pending.put([tuple(record) for record, _ in waiting.values()])
+            self.progress.put([tuple(progress) for _, progress in waiting.values()])
+        elif due_before is not None:
+            self.pending.clear()
+            self.progress.clear()
 
     def _alert(self, record, progress) -> Row:
         """The alert of a pending record; restored ones have no START among the records."""
@@ -187,59 +255,73 @@ class TimeoutAlertProcessor(_OnceProcessor):
         }
         return Row(**alert)
 
-    def _record(self, key, timestamp) -> tuple:
-        return (key[0], key[1], timestamp) + (None,) * (len(self.pending_schema) - 3)
+    def _record(self, name, timestamp) -> tuple:
+        return (*name, timestamp) + (None,) * (len(self.pending_schema) - 3)
 
-    def _new(self, row: Row, progress) -> bool:
-        if self.applied is None:
-            return progress is None or (row["t_us"], row["partition"], row["offset"]) > tuple(progress[1:])
-        record = (row["partition"], row["offset"])
-        if self.applied.containsKey(record):
-            return False
-        self.applied.updateValue(record, (True,))
-        return True
+    def _new_rows(self, rows: list[Row], now_ms: int) -> Iterator[Row]:
+        """On the wall clock, the rows that were not applied before."""
+        hour = (now_ms // HOUR_MS,)
+        known = {(p, o) for _, (parts, offsets) in self.applied.iterator() for p, o in zip(parts, offsets)}
+        fresh = []
+        for row in rows:
+            record = (row["partition"], row["offset"])
+            if record not in known:
+                known.add(record)
+                fresh.append(record)
+                yield row
+        if fresh:
+            parts, offsets = self.applied.getValue(hour) or ([], [])
+            self.applied.updateValue(hour, ([*parts, *(p for p, _ in fresh)], [*offsets, *(o for _, o in fresh)]))
 
     def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[Row]:
         if not key[0]:
             yield from self._unseen(rows)
             return
-        before = last = progress = self.progress.get()
-        pending = None if progress is None else self.pending.get()
-        for row in _in_order(rows):
-            if not self._new(row, last):
+        waiting = self._load()
+        due = self._due(waiting)
+        now = None if self.clock == "arrival" else timerValues.getCurrentProcessingTimeInMs()
+        rows = _in_order(rows)
+        last = {name: tuple(progress[1:]) for name, (_, progress) in waiting.items()}
+        changed = False
+        for row in rows if now is None else self._new_rows(rows, now):
+            name = (row["userId"], row["triggerName"])
+            place = (row["t_us"], row["partition"], row["offset"])
+            if now is None and name in last and place <= last[name]:
                 continue
-            now = row["t_us"] if self.clock == "arrival" else timerValues.getCurrentProcessingTimeInMs() * 1000
-            if pending is not None and progress[0] <= now:
-                yield self._alert(pending, progress)
-            # Any valid row ends the pending alert: it fired above, or is cancelled or replaced.
-            last = (now + self.wait_us, row["t_us"], row["partition"], row["offset"])
-            starts = row["status"] == "START"
-            pending, progress = (self._record(key, row["timestamp"]), last) if starts else (None, None)
-        if last is before:  # nothing new came
-            return
-        if before is not None:
-            self.handle.deleteTimer(_ceil_ms(before[0]))
-            self.pending.clear()
-            self.progress.clear()  # an idle key keeps no state
-        if progress is not None:
-            self.pending.update(pending)
-            self.progress.update(tuple(progress))
-            self.handle.registerTimer(_ceil_ms(progress[0]))
+            t = row["t_us"] if now is None else now * 1000
+            # Any valid row ends the pending alert: it fires first if it is due, or is cancelled or replaced.
+            pending = waiting.pop(name, None)
+            if pending is not None and pending[1][0] <= t:
+                yield self._alert(*pending)
+            if row["status"] == "START":
+                waiting[name] = (self._record(name, row["timestamp"]), (t + self.wait_us, *place))
+            last[name] = place
+            changed = True
+        if changed:
+            self._store(waiting, due)
+            self._move_timer(due, self._due(waiting))
 
     def handleExpiredTimer(self, key, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
-        progress = self.progress.get()
-        if progress is None or _ceil_ms(progress[0]) > expiredTimerInfo.getExpiryTimeInMs():
-            return
-        record = self.pending.get()
-        self.pending.clear()
-        self.progress.clear()
-        yield self._alert(record, progress)
+        now = max(self._now_ms(timerValues), expiredTimerInfo.getExpiryTimeInMs())
+        waiting = self._load()
+        due = self._due(waiting)
+        later = {}
+        for name, pending in waiting.items():
+            if _ceil_ms(pending[1][0]) <= now:
+                yield self._alert(*pending)
+            else:
+                later[name] = pending
+        self._store(later, due)
+        self._move_timer(None, self._due(later))
 
     def handleInitialState(self, key, initialState: Row, timerValues: TimerValues) -> None:
-        due = int(initialState["due_us"])
-        self.pending.update(self._record(key, initialState["timestamp"]))
-        self.progress.update((due, -(2**62), -1, -1))
-        self.handle.registerTimer(_ceil_ms(due))
+        waiting = self._load()
+        before = self._due(waiting)
+        columns = (initialState[c] for c in ("userId", "triggerName", "timestamp", "due_us"))
+        for user, trigger, timestamp, due in zip(*columns):
+            waiting[user, trigger] = (self._record((user, trigger), timestamp), (due, -(2**62), -1, -1))
+        self._store(waiting, before)
+        self._move_timer(before, self._due(waiting))
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
