@@ -10,7 +10,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from folders import data_dir
 from streamrelay.operators.dedup import ttl_dedup_marked
 from streamrelay.plans import click_tables
 from streamrelay.session import apply_streaming_conf, new_run_dir

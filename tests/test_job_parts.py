@@ -10,7 +10,7 @@ from collections import defaultdict
 import pytest
 
 import model
-from conftest import data_dir
+from folders import data_dir
 from streamrelay.plans import click_tables, inputs, record_tables, state_tables, streams, trigger_tables
 from streamrelay.plans.launcher import JobSettings, start_jobs
 from streamrelay.session import new_run_dir

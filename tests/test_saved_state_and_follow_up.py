@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from folders import data_dir
 from streamrelay.operators.asof import last_before
 from streamrelay.plans import click_tables, follow_up, state_tables, trigger_tables
 from streamrelay.session import new_run_dir

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from folders import data_dir
 from streamrelay.plans import click_tables, clicks, inputs, streams, trigger_tables
 from streamrelay.session import new_run_dir
 from streamrelay.sinks import encode, files
