@@ -13,13 +13,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor
+from pyspark.sql.types import StructType
 
 from streamrelay import config
-from streamrelay.functions.timecols import epoch_us
+from streamrelay.functions.timecols import epoch_us, us_to_ts
 from streamrelay.functions.topics import is_valid_topic
 from streamrelay.operators.filters import valid_trigger
 from streamrelay.sources import decode
 from streamrelay.sources.records import columns
+from streamrelay.streaming.packs import PackedProcessor, arrow_schema, packing, unpacking
 from streamrelay.streaming.processors import GROUPS, SLICE_BITS, TimeoutAlertProcessor, TtlDedupProcessor
 
 PRODUCT_SCHEMA = columns(
@@ -29,11 +32,14 @@ ALERT_SCHEMA = columns(userId="string", triggerName="string", timestamp="long",
 REJECT_SCHEMA = columns(topic="string", partition="integer", offset="long", reason="string", raw="binary")
 
 CLICK_OUTCOME = columns(
-    topic="string", partition="integer", offset="long", arrival_ts="timestamp", userId="string", timestamp="long",
+    topic="string", partition="integer", offset="long", t_us="long", userId="string", timestamp="long",
     object="string", platform="string", productName="string", productTopic="string", reason="string", raw="binary")
 TRIGGER_OUTCOME = columns(
     topic="string", partition="integer", offset="long", userId="string", triggerName="string", timestamp="long",
-    due_at="timestamp", reason="string", raw="binary")
+    due_us="long", reason="string", raw="binary")
+
+GROUP = columns(by_key="boolean", number="long")
+PACK = columns(pack="binary")
 
 # Lateness allowed for records of one instant split across micro-batches.
 WATERMARK_DELAY = "1 second"
@@ -74,6 +80,21 @@ def _is_rejected() -> Column:
     return F.col("reject").isNotNull() & (F.col("reject") != F.lit(decode.SKIPPED)) & (F.col("offset") >= 0)
 
 
+def _stateful(rows: DataFrame, processor: StatefulProcessor, reads: list[str], outcome: StructType,
+              time_mode: str, initial) -> DataFrame:
+    """The ``outcome`` rows that ``processor`` makes of ``rows``, of which it reads the columns ``reads``.
+
+    Records go through the stateful step in packs: a task makes one or a few of each group's records.
+    """
+    group = GROUP.fieldNames()
+    record = arrow_schema(StructType([field for field in rows.schema if field.name not in group]))
+    result = arrow_schema(outcome)
+    packed = rows.mapInArrow(packing(group, record), StructType(GROUP.fields + PACK.fields))
+    packs = packed.groupBy(*group).transformWithState(
+        PackedProcessor(processor, reads, record, result), PACK, "Append", time_mode, initial)
+    return packs.mapInArrow(unpacking(result), outcome)
+
+
 def click_outcomes(records: DataFrame, ttl_ms: int = config.DEDUP_TTL_MS, time_mode: str = "EventTime",
                    initial: DataFrame | None = None) -> DataFrame:
     """What the click job makes of a stream of click records: routed clicks and rejected records.
@@ -93,7 +114,7 @@ def click_outcomes(records: DataFrame, ttl_ms: int = config.DEDUP_TTL_MS, time_m
     )
     keyed = F.coalesce(is_app & F.col("userId").isNotNull(), F.lit(False))
     rows = rows.where(routed | _is_rejected()).withColumn("reason", reason).select(
-        *(c for c in CLICK_OUTCOME.fieldNames() if c != "raw"),
+        *(c for c in CLICK_OUTCOME.fieldNames() if c not in ("t_us", "raw")),
         F.when(F.col("reason").isNotNull(), F.col("value")).alias("raw"),
         epoch_us(F.col("arrival_ts")).alias("t_us"),
         keyed.alias("by_key"),
@@ -101,8 +122,8 @@ def click_outcomes(records: DataFrame, ttl_ms: int = config.DEDUP_TTL_MS, time_m
     )
     if initial is not None:
         initial = _restored(initial.select("userId", "timestamp", epoch_us(F.col("emitted_at")).alias("at_us")), "userId", "timestamp")
-    processor = TtlDedupProcessor(ttl_ms, CLICK_OUTCOME.fieldNames(), _clock(time_mode))
-    return rows.groupBy("by_key", "number").transformWithState(processor, CLICK_OUTCOME, "Append", time_mode, initial)
+    processor = TtlDedupProcessor(ttl_ms, ["place"], _clock(time_mode))
+    return _stateful(rows, processor, ["partition", "offset", "t_us", "userId", "timestamp"], CLICK_OUTCOME, time_mode, initial)
 
 
 def products(outcomes: DataFrame) -> DataFrame:
@@ -115,7 +136,7 @@ def emitted_app_clicks(outcomes: DataFrame) -> DataFrame:
     """APP clicks that the dedup let through, whatever their destination."""
     passed = F.coalesce(F.col("reason") == F.lit("bad_topic"), F.lit(True))
     return outcomes.where((F.col("platform") == F.lit("APP")) & passed).select(
-        "partition", "offset", "userId", "timestamp", "arrival_ts")
+        "partition", "offset", "userId", "timestamp", us_to_ts(F.col("t_us")).alias("arrival_ts"))
 
 
 def rejects(outcomes: DataFrame) -> DataFrame:
@@ -138,15 +159,17 @@ def trigger_outcomes(records: DataFrame, wait_ms: int = config.ALERT_WAIT_MS, st
         "topic", "partition", "offset", "status", "timestamp",
         F.when(rejected, F.col("reject")).alias("reason"), F.when(rejected, F.col("value")).alias("raw"),
         epoch_us(F.col("arrival_ts")).alias("t_us"),
-        F.lit(None).cast("timestamp").alias("due_at"),
+        F.lit(None).cast("bigint").alias("due_us"),
         "userId", "triggerName", valid.alias("by_key"),
         F.when(valid, _group_of("userId", "triggerName")).otherwise(_slice_of_offsets()).alias("number"),
     )
-    processor = TimeoutAlertProcessor(wait_ms, TRIGGER_OUTCOME.fieldNames(), state_version, _clock(time_mode))
+    processor = TimeoutAlertProcessor(wait_ms, ["place"], state_version, _clock(time_mode))
     initial = _restored(initial, "userId", "triggerName") if initial is not None else None
-    return rows.groupBy("by_key", "number").transformWithState(processor, TRIGGER_OUTCOME, "Append", time_mode, initial)
+    reads = ["partition", "offset", "t_us", "userId", "triggerName", "timestamp", "status"]
+    return _stateful(rows, processor, reads, TRIGGER_OUTCOME, time_mode, initial)
 
 
 def alerts(outcomes: DataFrame) -> DataFrame:
     """Alert rows among the outcomes of triggers."""
-    return outcomes.where(F.col("reason").isNull()).select(*ALERT_SCHEMA.fieldNames())
+    return outcomes.where(F.col("reason").isNull()).withColumn("due_at", us_to_ts(F.col("due_us"))).select(
+        *ALERT_SCHEMA.fieldNames())

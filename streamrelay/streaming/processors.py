@@ -15,7 +15,7 @@ Rows of a group are applied in order of ``(arrival, partition, offset)`` within
 micro-batch, as in the batch operators, so a stream replayed in arrival order
 ends with the batch result. Time is the ``t_us`` column (arrival in epoch
 microseconds) or the wall clock; timers are in epoch milliseconds, rounded up so
-that they never fire early.
+that they never fire early. A row is anything that gives its cells by name.
 
 The module needs only pyspark, and it is pickled by value: Python workers,
 including the driver-side one that reads the state schema, run the processors
@@ -24,7 +24,6 @@ without this package being installed where they run.
 
 from __future__ import annotations
 
-import datetime as dt
 import sys
 from collections.abc import Iterator
 from operator import itemgetter
@@ -83,7 +82,7 @@ def _ceil_ms(t_us: int) -> int:
 
 
 def _in_order(rows: Iterator[Row]) -> list[Row]:
-    return sorted(rows, key=lambda r: (r["t_us"], r["partition"], r["offset"]))
+    return sorted(rows, key=itemgetter("t_us", "partition", "offset"))
 
 
 class _OnceProcessor(StatefulProcessor):
@@ -102,7 +101,6 @@ class _OnceProcessor(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.seen = handle.getValueState("seen", SEEN)
-        self.pick = None
         self.as_output = Row(*self.output_columns)
 
     def _unseen(self, rows: Iterator[Row]) -> Iterator[Row]:
@@ -118,9 +116,7 @@ class _OnceProcessor(StatefulProcessor):
             self.seen.update((seen.to_bytes(-(-seen.bit_length() // 8), "little"),))
 
     def _output(self, row: Row) -> Row:
-        if self.pick is None:
-            self.pick = itemgetter(*[row.__fields__.index(c) for c in self.output_columns])
-        return self.as_output(*self.pick(row))
+        return self.as_output(*[row[c] for c in self.output_columns])
 
     def _now_ms(self, timerValues: TimerValues) -> int:
         """The time up to which timers run out."""
@@ -250,7 +246,7 @@ class TimeoutAlertProcessor(_OnceProcessor):
         known = progress[2] is not None and progress[2] >= 0
         alert = dict.fromkeys(self.output_columns) | {
             "userId": record[0], "triggerName": record[1], "timestamp": record[2],
-            "due_at": dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=int(progress[0])),
+            "due_us": int(progress[0]),
             "partition": progress[2] if known else None, "offset": progress[3] if known else None,
         }
         return Row(**alert)
