@@ -75,6 +75,15 @@ def _restored(initial: DataFrame, *keys: str):
     return entries.select("by_key", "number", *[F.col("_all")[c].alias(c) for c in initial.columns]).groupBy("by_key", "number")
 
 
+def _decoded_once(rows: DataFrame, *names: str) -> DataFrame:
+    """The columns ``names`` of decoded ``rows``, each worked out once per record.
+
+    The decode is a tree of regular expressions and member checks. Without the one-row
+    ``explode``, each filter and column that uses a part of it would run that part again.
+    """
+    return rows.select(F.explode(F.array(F.struct(*names))).alias("_row")).select("_row.*")
+
+
 def _is_rejected() -> Column:
     """Records that cannot be decoded; the skipped literal ``null`` and the ticks of a replay are none."""
     return F.col("reject").isNotNull() & (F.col("reject") != F.lit(decode.SKIPPED)) & (F.col("offset") >= 0)
@@ -103,7 +112,9 @@ def click_outcomes(records: DataFrame, ttl_ms: int = config.DEDUP_TTL_MS, time_m
     of offsets. ``initial`` holds restored dedup state (``userId, timestamp,
     emitted_at``), loaded before the first micro-batch.
     """
-    rows = decode.decode_clicks_with_reason(_clocked(records, time_mode))
+    rows = _decoded_once(
+        decode.decode_clicks_with_reason(_clocked(records, time_mode)), "topic", "partition", "offset", "arrival_ts", "value",
+        "reject", "userId", "object", "platform", "productName", "productTopic", "timestamp")
     decodes = F.col("reject").isNull()
     is_app = decodes & (F.col("platform") == F.lit("APP"))
     routed = decodes & F.coalesce(F.col("platform").isin(*config.ROUTED_PLATFORMS), F.lit(False))
@@ -152,7 +163,9 @@ def trigger_outcomes(records: DataFrame, wait_ms: int = config.ALERT_WAIT_MS, st
     ``initial`` holds restored pending alerts (``userId, triggerName, timestamp,
     due_us``), loaded into the state before the first micro-batch.
     """
-    rows = decode.decode_triggers_with_reason(_clocked(records, time_mode))
+    rows = _decoded_once(
+        decode.decode_triggers_with_reason(_clocked(records, time_mode)), "topic", "partition", "offset", "arrival_ts", "value",
+        "reject", "userId", "triggerName", "status", "timestamp")
     rejected = _is_rejected()
     valid = F.col("reject").isNull()
     rows = rows.where(rejected | (valid & valid_trigger())).select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from folders import data_dir
@@ -9,6 +11,7 @@ from streamrelay.plans import click_tables, clicks, inputs, streams, trigger_tab
 from streamrelay.session import new_run_dir
 from streamrelay.sinks import encode, files
 from streamrelay.sources.records import RECORD_SCHEMA
+from streamrelay.streaming import pipelines
 
 
 @pytest.fixture(scope="module")
@@ -106,3 +109,24 @@ def test_topics_without_records(spark, tiny):
     assert streams.click_to_product_stream(spark, folder).count() == 0
     saved = spark.read.parquet(f"{tiny}/alert_snapshot.parquet").count()
     assert streams.trigger_to_alert_seeded_stream(spark, folder).count() == saved
+
+
+@pytest.mark.parametrize("outcomes", [pipelines.click_outcomes, pipelines.trigger_outcomes])
+def test_a_stream_checks_each_user_id_once(spark, outcomes):
+    plan = outcomes(spark.createDataFrame([], RECORD_SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("[0-9a-fA-F]{12}") == 1
+
+
+def test_state_has_two_partitions_a_core_at_most(spark, tiny):
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    most = 2 * spark.sparkContext.defaultParallelism
+    spark.conf.set(key, str(most + 5))
+    try:
+        run = new_run_dir(spark, "partitions")
+        streams.alerts_of_replay(spark, tiny, run)
+        assert spark.conf.get(key) == str(most + 5)
+    finally:
+        spark.conf.set(key, before)
+    folders = Path(run.removeprefix("file:"), "checkpoint", "state", "0").iterdir()
+    assert sum(folder.name.isdigit() for folder in folders) == most
