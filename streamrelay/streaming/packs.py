@@ -41,6 +41,28 @@ def _open(pack, schema: pa.Schema) -> pa.RecordBatch:
     return pa.ipc.read_record_batch(pa.py_buffer(pack), schema)
 
 
+def cells(column: pa.Array) -> list:
+    """The values of a text or integer column; many times faster than ``to_pylist``."""
+    if not (column.null_count and pa.types.is_integer(column.type)):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    # A column with nulls would turn into floating point numbers, which are too coarse for 64 bits.
+    values = cells(column.fill_null(0))
+    for place in np.flatnonzero(column.is_null().to_numpy(zero_copy_only=False)).tolist():
+        values[place] = None
+    return values
+
+
+def write_cells(columns: Iterable[Iterable], schema: pa.Schema) -> bytes:
+    """Columns of cells as one value, for a state store, which converts each cell of its own on its own."""
+    arrays = [pa.array(list(column), field.type) for column, field in zip(columns, schema)]
+    return pa.RecordBatch.from_arrays(arrays, schema=schema).serialize().to_pybytes()
+
+
+def read_cells(value, schema: pa.Schema) -> list[list]:
+    """The columns of cells that :func:`write_cells` wrote."""
+    return [cells(column) for column in _open(value, schema).columns]
+
+
 def _one_batch(records: pa.Table) -> pa.RecordBatch:
     return records.combine_chunks().to_batches()[0]
 
@@ -108,11 +130,11 @@ class PackedProcessor(StatefulProcessor):
     def close(self) -> None:
         self.processor.close()
 
-    def _pack(self, results: Iterable[Row], records: pa.Table | None = None) -> Iterator[Row]:
+    def _pack(self, results: Iterable[dict], records: pa.Table | None = None) -> Iterator[Row]:
         places, new = [], []
         for row in results:
             if row["place"] is None:
-                new.append(row.asDict())
+                new.append(row)
             else:
                 places.append(row["place"])
         if places:
@@ -123,8 +145,8 @@ class PackedProcessor(StatefulProcessor):
     def handleInputRows(self, key, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
         records = pa.Table.from_batches([_open(row["pack"], self.taken) for row in rows]).combine_chunks()
         names = [*self.reads, "place"]
-        cells = zip(*(records.column(name).to_pylist() for name in self.reads), range(records.num_rows))
-        single = (dict(zip(names, values)) for values in cells)
+        values = zip(*(cells(records.column(name).chunk(0)) for name in self.reads), range(records.num_rows))
+        single = (dict(zip(names, record)) for record in values)
         yield from self._pack(self.processor.handleInputRows(key, single, timerValues), records)
 
     def handleExpiredTimer(self, key, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:

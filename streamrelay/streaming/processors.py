@@ -15,9 +15,10 @@ Rows of a group are applied in order of ``(arrival, partition, offset)`` within
 micro-batch, as in the batch operators, so a stream replayed in arrival order
 ends with the batch result. Time is the ``t_us`` column (arrival in epoch
 microseconds) or the wall clock; timers are in epoch milliseconds, rounded up so
-that they never fire early. A row is anything that gives its cells by name.
+that they never fire early. A row is anything that gives its cells by name, and a
+result is a dict: the processors work inside a ``PackedProcessor``.
 
-The module needs only pyspark, and it is pickled by value: Python workers,
+The module needs only pyspark and pyarrow, and it is pickled by value: Python workers,
 including the driver-side one that reads the state schema, run the processors
 without this package being installed where they run.
 """
@@ -26,8 +27,10 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from itertools import repeat
 from operator import itemgetter
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Row
 from pyspark.sql.streaming.stateful_processor import (
@@ -36,7 +39,9 @@ from pyspark.sql.streaming.stateful_processor import (
     StatefulProcessorHandle,
     TimerValues,
 )
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+
+from streamrelay.streaming.packs import read_cells, write_cells
 
 #: Groups that the keys of a job are dealt into. A checkpoint keeps it for its life.
 GROUPS = 4096
@@ -46,34 +51,21 @@ SLICE_BITS = 12
 APPLIED_MS = 7 * 24 * 60 * 60 * 1000
 HOUR_MS = 60 * 60 * 1000
 
-# The last emission of each key of a group: three arrays of one length.
-EMITTED = StructType([
-    StructField("userId", ArrayType(StringType())),
-    StructField("timestamp", ArrayType(LongType())),
-    StructField("at_us", ArrayType(LongType())),
-])
+# The last emission of each key of a group, as one Arrow record batch: state cells are converted one by one.
+EMITTED = StructType([StructField("keys", BinaryType())])
+EMITTED_KEYS = pa.schema([("userId", pa.string()), ("timestamp", pa.int64()), ("at_us", pa.int64())])
 SEEN = StructType([StructField("offsets", BinaryType())])
 HOUR = StructType([StructField("hour", LongType())])
-# The records applied in one hour: two arrays of one length.
-APPLIED = StructType([
-    StructField("partition", ArrayType(IntegerType())),
-    StructField("offset", ArrayType(LongType())),
-])
-# Due time of a pending alert and the START that set it.
-PROGRESS = StructType([
-    StructField("due_us", LongType()),
-    StructField("t", LongType()),
-    StructField("partition", IntegerType()),
-    StructField("offset", LongType()),
-])
-
-# Pending-alert records by state version: version 2 adds newField.
-PENDING_V1 = StructType([
-    StructField("userId", StringType()),
-    StructField("triggerName", StringType()),
-    StructField("timestamp", LongType()),
-])
-PENDING_V2 = StructType(PENDING_V1.fields + [StructField("newField", StringType())])
+# The records applied in one hour, as one Arrow record batch.
+APPLIED = StructType([StructField("records", BinaryType())])
+APPLIED_RECORDS = pa.schema([("partition", pa.int32()), ("offset", pa.int64())])
+# Due time of each pending alert of a group and the START that set it, as one Arrow record batch.
+PROGRESS = StructType([StructField("starts", BinaryType())])
+PROGRESS_STARTS = pa.schema([("due_us", pa.int64()), ("t", pa.int64()), ("partition", pa.int32()), ("offset", pa.int64())])
+
+# Pending-alert records of a group by state version: each field is a column of cells, and version 2 adds newField.
+PENDING_V1 = StructType([StructField(name, BinaryType()) for name in ("userId", "triggerName", "timestamp")])
+PENDING_V2 = StructType(PENDING_V1.fields + [StructField("newField", BinaryType())])
 PENDING_BY_VERSION = {1: PENDING_V1, 2: PENDING_V2}
 
 
@@ -101,9 +93,8 @@ class _OnceProcessor(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.seen = handle.getValueState("seen", SEEN)
-        self.as_output = Row(*self.output_columns)
 
-    def _unseen(self, rows: Iterator[Row]) -> Iterator[Row]:
+    def _unseen(self, rows: Iterator[Row]) -> Iterator[dict]:
         stored = self.seen.get()
         before = 0 if stored is None else int.from_bytes(stored[0], "little")
         seen = before
@@ -115,8 +106,8 @@ class _OnceProcessor(StatefulProcessor):
         if seen != before:
             self.seen.update((seen.to_bytes(-(-seen.bit_length() // 8), "little"),))
 
-    def _output(self, row: Row) -> Row:
-        return self.as_output(*[row[c] for c in self.output_columns])
+    def _output(self, row) -> dict:
+        return {c: row[c] for c in self.output_columns}
 
     def _now_ms(self, timerValues: TimerValues) -> int:
         """The time up to which timers run out."""
@@ -141,7 +132,7 @@ class TtlDedupProcessor(_OnceProcessor):
     """Emit a key's row when its last emission is at least ``ttl`` older.
 
     State per key: the arrival of the last emitted row, until it can no longer
-    block a row. Initial state (arrays like those of ``EMITTED``) counts as
+    block a row. Initial state (an array for each column of ``EMITTED_KEYS``) counts as
     earlier emissions.
     """
 
@@ -155,7 +146,10 @@ class TtlDedupProcessor(_OnceProcessor):
 
     def _load(self) -> dict[tuple, int]:
         stored = self.emitted.get()
-        return {} if stored is None else dict(zip(zip(stored[0], stored[1]), stored[2]))
+        if stored is None:
+            return {}
+        users, times, emitted = read_cells(stored[0], EMITTED_KEYS)
+        return dict(zip(zip(users, times), emitted))
 
     def _due(self, last: dict[tuple, int]) -> int | None:
         return min(last.values()) + self.ttl_us if last else None
@@ -164,12 +158,12 @@ class TtlDedupProcessor(_OnceProcessor):
         """Keep the emissions that may still block a row."""
         last = {key: at for key, at in last.items() if at + self.ttl_us > now_ms * 1000}
         if last:
-            self.emitted.update(([user for user, _ in last], [time for _, time in last], list(last.values())))
+            self.emitted.update((write_cells([*zip(*last), last.values()], EMITTED_KEYS),))
         else:
             self.emitted.clear()
         self._move_timer(due_before, self._due(last))
 
-    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[Row]:
+    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[dict]:
         if not key[0]:
             yield from self._unseen(rows)
             return
@@ -188,7 +182,7 @@ class TtlDedupProcessor(_OnceProcessor):
         if changed:
             self._store(last, due, self._now_ms(timerValues))
 
-    def handleExpiredTimer(self, key, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
+    def handleExpiredTimer(self, key, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[dict]:
         now = max(self._now_ms(timerValues), expiredTimerInfo.getExpiryTimeInMs())
         self._store(self._load(), None, now)
         return iter([])
@@ -216,40 +210,47 @@ class TimeoutAlertProcessor(_OnceProcessor):
         super().__init__(output_columns, clock)
         self.wait_us = int(wait_ms) * 1000
         self.pending_schema = PENDING_BY_VERSION[state_version]
+        self.fields = [pa.schema([(name, pa.int64() if name == "timestamp" else pa.string())]) for name in self.pending_schema.names]
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         super().init(handle)
-        # Two lists in the same order.
-        self.pending = handle.getListState("pending", self.pending_schema)
-        self.progress = handle.getListState("progress", PROGRESS)
+        # Both hold the keys in the same order.
+        self.pending = handle.getValueState("pending", self.pending_schema)
+        self.progress = handle.getValueState("progress", PROGRESS)
         self.applied = None
         if self.clock == "processing":
             self.applied = handle.getMapState("applied", HOUR, APPLIED, APPLIED_MS)
 
     def _load(self) -> dict[tuple, tuple]:
         """The record and progress of each key with a pending alert."""
-        return {(record[0], record[1]): (record, progress) for record, progress in zip(self.pending.get(), self.progress.get())}
+        stored = self.pending.get()
+        if stored is None:
+            return {}
+        # A field that the version which stored the records did not have is null.
+        records = zip(*(repeat(None) if cells is None else read_cells(cells, schema)[0] for cells, schema in zip(stored, self.fields)))
+        starts = zip(*read_cells(self.progress.get()[0], PROGRESS_STARTS))
+        return {record[:2]: (record, progress) for record, progress in zip(records, starts)}
 
     def _due(self, waiting: dict[tuple, tuple]) -> int | None:
         return min((progress[0] for _, progress in waiting.values()), default=None)
 
     def _store(self, waiting: dict[tuple, tuple], due_before: int | None) -> None:
         if waiting:
-            self.pending.put([tuple(record) for record, _ in waiting.values()])
-            self.progress.put([tuple(progress) for _, progress in waiting.values()])
+            records, starts = zip(*waiting.values())
+            self.pending.update(tuple(write_cells([column], schema) for column, schema in zip(zip(*records), self.fields)))
+            self.progress.update((write_cells(zip(*starts), PROGRESS_STARTS),))
         elif due_before is not None:
             self.pending.clear()
             self.progress.clear()
 
-    def _alert(self, record, progress) -> Row:
+    def _alert(self, record, progress) -> dict:
         """The alert of a pending record; restored ones have no START among the records."""
         known = progress[2] is not None and progress[2] >= 0
-        alert = dict.fromkeys(self.output_columns) | {
+        return dict.fromkeys(self.output_columns) | {
             "userId": record[0], "triggerName": record[1], "timestamp": record[2],
             "due_us": int(progress[0]),
             "partition": progress[2] if known else None, "offset": progress[3] if known else None,
         }
-        return Row(**alert)
 
     def _record(self, name, timestamp) -> tuple:
         return (*name, timestamp) + (None,) * (len(self.pending_schema) - 3)
@@ -257,7 +258,7 @@ class TimeoutAlertProcessor(_OnceProcessor):
     def _new_rows(self, rows: list[Row], now_ms: int) -> Iterator[Row]:
         """On the wall clock, the rows that were not applied before."""
         hour = (now_ms // HOUR_MS,)
-        known = {(p, o) for _, (parts, offsets) in self.applied.iterator() for p, o in zip(parts, offsets)}
+        known = {record for _, (applied,) in self.applied.iterator() for record in zip(*read_cells(applied, APPLIED_RECORDS))}
         fresh = []
         for row in rows:
             record = (row["partition"], row["offset"])
@@ -266,10 +267,12 @@ class TimeoutAlertProcessor(_OnceProcessor):
                 fresh.append(record)
                 yield row
         if fresh:
-            parts, offsets = self.applied.getValue(hour) or ([], [])
-            self.applied.updateValue(hour, ([*parts, *(p for p, _ in fresh)], [*offsets, *(o for _, o in fresh)]))
+            before = self.applied.getValue(hour)
+            if before is not None:
+                fresh = [*zip(*read_cells(before[0], APPLIED_RECORDS)), *fresh]
+            self.applied.updateValue(hour, (write_cells(zip(*fresh), APPLIED_RECORDS),))
 
-    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[Row]:
+    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[dict]:
         if not key[0]:
             yield from self._unseen(rows)
             return
@@ -297,7 +300,7 @@ class TimeoutAlertProcessor(_OnceProcessor):
             self._store(waiting, due)
             self._move_timer(due, self._due(waiting))
 
-    def handleExpiredTimer(self, key, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
+    def handleExpiredTimer(self, key, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[dict]:
         now = max(self._now_ms(timerValues), expiredTimerInfo.getExpiryTimeInMs())
         waiting = self._load()
         due = self._due(waiting)

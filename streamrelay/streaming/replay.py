@@ -58,6 +58,8 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
 
 # Most rows, about, that one chunk and so one micro-batch of a replay holds.
 CHUNK_ROWS = 5_000_000
+# Most rows of one staged file: small enough that the files of a chunk spread evenly over the cores.
+FILE_ROWS = 100_000
 
 
 class ReplayFeed:
@@ -90,7 +92,7 @@ class ReplayFeed:
         (
             records.select(*RECORD_SCHEMA.fieldNames())
             .withColumn("chunk", chunk.cast("int"))
-            .write.partitionBy("chunk")
+            .write.partitionBy("chunk").option("maxRecordsPerFile", FILE_ROWS)
             .parquet(self.staging_dir)
         )
         self._positions = self._next_by_chunk().checkpoint()

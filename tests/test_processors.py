@@ -51,3 +51,16 @@ def test_keys_of_a_group_share_state_calls():
     assert list(processor.handleInputRows((True, 7), iter(rows), Clock())) == []
     assert sum(state.calls for state in handle.states.values()) == 3
     assert handle.timers == {1_005}
+
+
+def test_a_group_is_one_cell_of_state():
+    """Its keys keep their exact timestamps, null or beyond what a float holds."""
+    handle = Handle()
+    processor = TtlDedupProcessor(1_000, ["offset"])
+    processor.init(handle)
+    times = [None, 2**60 + 1, 2**60 + 2, None]
+    rows = [Row(userId=f"user-{n // 3}", timestamp=time, t_us=5_000, partition=0, offset=n) for n, time in enumerate(times)]
+    assert [r["offset"] for r in processor.handleInputRows((True, 7), iter(rows), Clock())] == [0, 1, 2, 3]
+    (cell,) = handle.states["emitted"].value
+    assert isinstance(cell, bytes)
+    assert processor._load() == {(row["userId"], row["timestamp"]): 5_000 for row in rows}
